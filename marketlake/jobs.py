@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import dashboards as dash
-from marketlake.operators import kpis, quality
+from marketlake.operators import kpis, quality, reports, serving, vendor
 from marketlake.sources import tables
 
 TODAY = dash.DEFAULT_TODAY
@@ -151,3 +151,83 @@ def return_matrix(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
 
 def trailing_period(spark: SparkSession, root: str, today=TODAY, days: int = 7) -> DataFrame:
     return dash.trailing(gold_from_feed(spark, root), today, days=days)
+
+
+# -- Data-quality and delivery reports --------------------------------------------------
+
+def dq_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed, valid, kept and dropped per run date."""
+    return reports.dq_report(tables.bar_feed(spark, root))
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bar keys delivered more than once, with copies, versions and the winner."""
+    return reports.duplicate_report(quality.cast_bars(tables.bar_feed(spark, root)))
+
+
+def late_bar_report(spark: SparkSession, root: str) -> DataFrame:
+    """Valid bars landed after their bar date, per run date."""
+    return reports.late_bar_report(tables.bar_feed(spark, root))
+
+
+def ingest_report(spark: SparkSession, root: str, first=dt.date(2025, 12, 1),
+                  last=dt.date(2025, 12, 31)) -> DataFrame:
+    """Universe tickers delivered and missed per trading day."""
+    return reports.ingest_report(tables.vendor_bars(spark, root), tables.symbols(spark, root),
+                                 tables.market_days(spark, root), first, last)
+
+
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days inside each ticker's clean history without a clean bar."""
+    return reports.missing_bars(silver_from_feed(spark, root), tables.market_days(spark, root))
+
+
+# -- Serving table -------------------------------------------------------------------
+
+def serving_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Gold conformed to the serving table's columns and types."""
+    return serving.to_serving(gold_from_feed(spark, root))
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of conformed Gold breaking each serving-table rule."""
+    return serving.constraint_report(gold_from_feed(spark, root))
+
+
+def serving_insert_missing(spark: SparkSession, root: str) -> DataFrame:
+    """The serving snapshot plus conformed Gold rows for keys it lacks."""
+    return serving.insert_missing(tables.kpi_snapshot(spark, root),
+                                  serving.serving_rows(gold_from_feed(spark, root)))
+
+
+def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed Gold rows replacing or extending the serving snapshot."""
+    return serving.upsert(tables.kpi_snapshot(spark, root),
+                          serving.serving_rows(gold_from_feed(spark, root)))
+
+
+def serving_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each key of the serving snapshot or fresh Gold as current, stale, missing or extra."""
+    return serving.reconcile(tables.kpi_snapshot(spark, root),
+                             serving.serving_rows(gold_from_feed(spark, root)))
+
+
+# -- Vendor extraction and landing shape ---------------------------------------------------
+
+def extract_bars(spark: SparkSession, root: str, start=dt.datetime(2025, 12, 1),
+                 end=dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Tracked symbols' vendor bars in [start, end)."""
+    return vendor.extract_bars(tables.vendor_bars(spark, root), tables.symbols(spark, root),
+                               start, end)
+
+
+def normalize_stamp(spark: SparkSession, root: str, ingest_ts: str = "2026-01-01T18:00:00") -> DataFrame:
+    """Vendor rows in the landing shape with one ingestion stamp."""
+    return vendor.stamp(tables.vendor_bars(spark, root), ingest_ts)
+
+
+def read_bronze_day(spark: SparkSession, root: str, day=dt.date(2024, 3, 15)) -> DataFrame:
+    """Every landed row filed under run date `day`, all columns as text."""
+    feed = tables.bar_feed(spark, root)
+    return feed.where((F.col("year") == f"{day.year:04d}") & (F.col("month") == f"{day.month:02d}")
+                      & (F.col("day") == f"{day.day:02d}"))

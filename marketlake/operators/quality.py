@@ -27,10 +27,11 @@ def cast_bars(landed: DataFrame) -> DataFrame:
     Nothing is dropped and casting never fails a row. Extra vendor columns and the
     run-date partition values are left out.
     """
-    return landed.select(*_typed_columns(landed))
+    return landed.select(*typed_columns())
 
 
-def _typed_columns(landed: DataFrame) -> list[Column]:
+def typed_columns() -> list[Column]:
+    """The eight typed Silver columns as expressions over landed text columns."""
     return [
         parse_bar_date(F.col("date")).alias("date"),
         parse_price(F.col("open")).alias("open"),
@@ -79,7 +80,7 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
 
     Rejected rows plus the rows that pass account for every landed row exactly once.
     """
-    typed = _typed_columns(landed)
+    typed = typed_columns()
     reason = (F.when(~F.coalesce(_required_of(typed), F.lit(False)), F.lit(REASON_MISSING))
               .when(~(typed[4] > 0), F.lit(REASON_CLOSE))
               .when(~(typed[5] >= 0), F.lit(REASON_VOLUME)))

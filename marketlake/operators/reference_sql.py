@@ -34,6 +34,11 @@ typed AS (
   FROM bar_feed
 )"""
 
+# The same typed columns over a numbered copy of the landed rows.
+TYPED_WITH_ID_SQL = ("raw AS (SELECT row_number() OVER () AS rid, * FROM bar_feed),\n"
+                     + TYPED_BARS_SQL.replace("    ingest_ts,\n", "    ingest_ts, rid,\n")
+                     .replace("FROM bar_feed", "FROM raw"))
+
 VALID_RULE_SQL = """("date" IS NOT NULL AND ticker IS NOT NULL AND "close" IS NOT NULL
    AND volume IS NOT NULL AND NOT isnan("close") AND "close" > 0 AND volume >= 0)"""
 
@@ -196,3 +201,164 @@ ORDER BY "date" DESC, volume_ratio DESC NULLS FIRST, ticker"""
 GOLD_AS_OF_SQL = ("WITH " + GOLD_SQL.replace(
     "FROM ranked WHERE rn = 1", "FROM ranked WHERE rn = 1 AND \"date\" <= DATE '2023-12-29'")
     + "\nSELECT * FROM gold")
+
+REJECTED_ROWS_SQL = "WITH " + TYPED_WITH_ID_SQL + """,
+typed_ids AS (SELECT * FROM typed)
+SELECT r."date", r."open", r."high", r."low", r."close", r.adj_close, r.volume, r.ticker,
+       r.ingest_ts, r."year", r."month", r."day",
+       CASE WHEN t."date" IS NULL OR t.ticker IS NULL OR t."close" IS NULL OR t.volume IS NULL
+                 OR isnan(t."close") THEN 'missing_field'
+            WHEN NOT (t."close" > 0) THEN 'close_not_positive'
+            ELSE 'volume_negative' END AS reason
+FROM raw r JOIN typed_ids t USING (rid)
+WHERE NOT COALESCE(t."date" IS NOT NULL AND t.ticker IS NOT NULL AND t."close" IS NOT NULL
+       AND t.volume IS NOT NULL AND NOT isnan(t."close") AND t."close" > 0 AND t.volume >= 0, false)"""
+
+_RUN_DATE = """CAST(("year" || '-' || "month" || '-' || "day") AS DATE)"""
+
+DQ_REPORT_SQL = "WITH " + TYPED_BARS_SQL + f""",
+t AS (SELECT {_RUN_DATE} AS run_date, *, COALESCE({VALID_RULE_SQL}, false) AS ok FROM typed)
+SELECT run_date, count(*) AS rows_in, count(*) FILTER (WHERE ok) AS rows_valid,
+       count(DISTINCT CASE WHEN ok THEN ("date", ticker) END) AS rows_out,
+       count(*) - count(DISTINCT CASE WHEN ok THEN ("date", ticker) END) AS rows_dropped
+FROM t GROUP BY run_date"""
+
+DUPLICATE_REPORT_SQL = "WITH " + SILVER_SQL + f""",
+t AS (SELECT *, COALESCE({VALID_RULE_SQL}, false) AS ok FROM typed
+      WHERE "date" IS NOT NULL AND ticker IS NOT NULL),
+agg AS (
+  SELECT "date", ticker, count(*) AS copies, count(*) FILTER (WHERE ok) AS valid_copies,
+         count(DISTINCT CASE WHEN ok THEN ("open", "high", "low", "close", volume, ingest_ts) END) AS versions
+  FROM t GROUP BY "date", ticker HAVING count(*) > 1)
+SELECT a."date", a.ticker, a.copies, a.valid_copies, a.versions,
+       s.ingest_ts AS winner_ingest_ts, s."close" AS winner_close
+FROM agg a LEFT JOIN silver s ON a."date" = s."date" AND a.ticker = s.ticker"""
+
+LATE_BAR_REPORT_SQL = "WITH " + TYPED_BARS_SQL + f""",
+t AS (SELECT {_RUN_DATE} AS run_date, * FROM typed WHERE {VALID_RULE_SQL})
+SELECT run_date, count(*) AS late_rows, count(DISTINCT ticker) AS tickers,
+       CAST(max(run_date - "date") AS INTEGER) AS max_days_late, min("date") AS earliest_bar_date
+FROM t WHERE "date" < run_date GROUP BY run_date"""
+
+INGEST_REPORT_SQL = """
+WITH uni AS (SELECT ticker FROM symbols WHERE in_universe),
+days AS (SELECT day FROM market_days WHERE session <> 'closed'
+         AND day BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'),
+got AS (SELECT CAST(bar_time AS DATE) AS day, count(DISTINCT symbol) AS landed
+        FROM vendor_bars WHERE symbol IN (SELECT ticker FROM uni) GROUP BY 1)
+SELECT d.day AS "date", COALESCE(g.landed, 0) AS tickers_landed,
+       (SELECT count(*) FROM uni) - COALESCE(g.landed, 0) AS tickers_missing
+FROM days d LEFT JOIN got g ON d.day = g.day"""
+
+MISSING_BARS_SQL = "WITH " + SILVER_SQL + """,
+span AS (SELECT ticker, min("date") AS lo, max("date") AS hi FROM silver GROUP BY ticker)
+SELECT s.ticker, m.day AS "date"
+FROM span s JOIN market_days m ON m.day BETWEEN s.lo AND s.hi AND m.session <> 'closed'
+WHERE NOT EXISTS (SELECT 1 FROM silver b WHERE b.ticker = s.ticker AND b."date" = m.day)"""
+
+
+def _to_decimal(expr: str, target: str) -> str:
+    return (f"CASE WHEN isfinite({expr}) THEN TRY_CAST(round(TRY_CAST(CAST({expr} AS VARCHAR) "
+            f"AS DECIMAL(38,18)), 4) AS {target}) END")
+
+
+SERVING_SQL = GOLD_SQL + f""",
+conformed AS (
+  SELECT "date", ticker,
+    {_to_decimal('"close"', 'DECIMAL(10,4)')} AS "close",
+    {_to_decimal('daily_return_pct', 'DECIMAL(8,4)')} AS daily_return_pct,
+    {_to_decimal('monthly_return_pct', 'DECIMAL(8,4)')} AS monthly_return_pct,
+    {_to_decimal('ma_50', 'DECIMAL(10,4)')} AS ma_50,
+    {_to_decimal('ma_200', 'DECIMAL(10,4)')} AS ma_200,
+    ma_signal, avg_volume_30d, volume_spike,
+    {_to_decimal('high_low_range_pct', 'DECIMAL(8,4)')} AS high_low_range_pct,
+    CAST(NULL AS TIMESTAMP) AS ingest_ts
+  FROM gold
+),
+fresh AS (SELECT * FROM conformed WHERE "close" IS NOT NULL AND length(ticker) <= 10)"""
+
+SERVING_SCHEMA_SQL = "WITH " + SERVING_SQL + "\nSELECT * FROM conformed"
+
+CONSTRAINT_REPORT_SQL = "WITH " + SERVING_SQL + """,
+j AS (SELECT c.*, g."close" AS g_close, g.daily_return_pct AS g_d, g.monthly_return_pct AS g_m,
+             g.ma_50 AS g_50, g.ma_200 AS g_200, g.high_low_range_pct AS g_r
+      FROM conformed c JOIN gold g USING ("date", ticker)),
+k AS (SELECT "date", ticker, count(*) AS n FROM conformed GROUP BY ALL)
+SELECT * FROM (
+  SELECT 'duplicate_key' AS rule, (SELECT COALESCE(sum(n), 0) FROM k WHERE n > 1) AS violations
+  UNION ALL SELECT 'null_date', (SELECT count(*) FROM conformed WHERE "date" IS NULL)
+  UNION ALL SELECT 'null_ticker', (SELECT count(*) FROM conformed WHERE ticker IS NULL)
+  UNION ALL SELECT 'null_close', (SELECT count(*) FROM conformed WHERE "close" IS NULL)
+  UNION ALL SELECT 'ticker_too_long', (SELECT count(*) FROM conformed WHERE length(ticker) > 10)
+  UNION ALL SELECT 'decimal_overflow', (SELECT count(*) FROM j WHERE
+      ("close" IS NULL AND g_close IS NOT NULL) OR (daily_return_pct IS NULL AND g_d IS NOT NULL)
+      OR (monthly_return_pct IS NULL AND g_m IS NOT NULL) OR (ma_50 IS NULL AND g_50 IS NOT NULL)
+      OR (ma_200 IS NULL AND g_200 IS NOT NULL) OR (high_low_range_pct IS NULL AND g_r IS NOT NULL))
+)"""
+
+SERVING_INSERT_MISSING_SQL = "WITH " + SERVING_SQL + """
+SELECT * FROM kpi_snapshot
+UNION ALL
+SELECT f.* FROM fresh f WHERE NOT EXISTS
+  (SELECT 1 FROM kpi_snapshot k WHERE k."date" = f."date" AND k.ticker = f.ticker)"""
+
+SERVING_UPSERT_SQL = "WITH " + SERVING_SQL + """
+SELECT * FROM fresh
+UNION ALL
+SELECT k.* FROM kpi_snapshot k WHERE NOT EXISTS
+  (SELECT 1 FROM fresh f WHERE k."date" = f."date" AND k.ticker = f.ticker)"""
+
+_SERVED = ["close", "daily_return_pct", "monthly_return_pct", "ma_50", "ma_200",
+           "ma_signal", "avg_volume_30d", "volume_spike", "high_low_range_pct"]
+
+SERVING_RECONCILE_SQL = "WITH " + SERVING_SQL + """,
+j AS (
+  SELECT COALESCE(k."date", f."date") AS "date", COALESCE(k.ticker, f.ticker) AS ticker,
+         k."date" IS NOT NULL AS in_s, f."date" IS NOT NULL AS in_f,
+         """ + " + ".join(f'CAST(k."{c}" IS DISTINCT FROM f."{c}" AS INTEGER)' for c in _SERVED) + """ AS d
+  FROM kpi_snapshot k FULL OUTER JOIN fresh f ON k."date" = f."date" AND k.ticker = f.ticker)
+SELECT "date", ticker,
+  CASE WHEN NOT in_s THEN 'missing' WHEN NOT in_f THEN 'extra' WHEN d > 0 THEN 'stale' ELSE 'current' END AS status,
+  CAST(CASE WHEN in_s AND in_f THEN d ELSE 0 END AS INTEGER) AS differing
+FROM j"""
+
+EXTRACT_BARS_SQL = """
+SELECT * FROM vendor_bars
+WHERE bar_time >= TIMESTAMP '2025-12-01 00:00:00' AND bar_time < TIMESTAMP '2026-01-01 00:00:00'
+  AND symbol IN (SELECT ticker FROM symbols WHERE in_universe)"""
+
+NORMALIZE_STAMP_SQL = """
+SELECT CAST(bar_time AS DATE) AS "date", "open", "high", "low", "close", volume,
+       symbol AS ticker, '2026-01-01T18:00:00' AS ingest_ts
+FROM vendor_bars"""
+
+READ_BRONZE_DAY_SQL = """
+SELECT * FROM bar_feed WHERE "year" = '2024' AND "month" = '03' AND "day" = '15'"""
+
+RETURN_PCT_SQL = "WITH " + SILVER_SQL + f"""
+SELECT "date", ticker,
+  {_rounded_pct('("close" - lag("close", 5) OVER w) / NULLIF(lag("close", 5) OVER w, 0) * 100')} AS return_pct
+FROM silver WINDOW w AS (PARTITION BY ticker ORDER BY "date")"""
+
+
+def _trailing_mean_sql(rows: int, alias: str) -> str:
+    return f"""CASE WHEN count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW) > 0 THEN
+      CAST((200 * sum(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)
+            + count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW) * CAST(1000000000000000000 AS HUGEINT))
+        // (2 * count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)
+              * CAST(1000000000000000000 AS HUGEINT)) AS DOUBLE) / 100 END AS {alias}"""
+
+
+MOVING_AVERAGE_SQL = "WITH " + GOLD_SQL + f"""
+SELECT "date", ticker, {_trailing_mean_sql(20, 'ma')}
+FROM units2 WINDOW w AS (PARTITION BY ticker ORDER BY "date")"""
+
+TREND_SIGNAL_SQL = "WITH " + GOLD_SQL + f""",
+m AS (SELECT "date", ticker, {_trailing_mean_sql(20, 'ma_fast')}, {_trailing_mean_sql(100, 'ma_slow')}
+      FROM units2 WINDOW w AS (PARTITION BY ticker ORDER BY "date"))
+SELECT *, CASE WHEN ma_fast > ma_slow THEN 'bullish' WHEN ma_fast < ma_slow THEN 'bearish'
+               ELSE 'neutral' END AS signal FROM m"""
+
+VOLUME_SPIKE_FLAG_SQL = "WITH " + GOLD_SQL + """
+SELECT "date", ticker, volume, avg_volume_30d, COALESCE(volume > 3 * avg_volume_30d, false) AS spike
+FROM gold"""
