@@ -13,9 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.parsing import parse_bar_date, parse_price, parse_volume
 from marketlake.operators import dashboards as dash
 from marketlake.operators import kpis, quality, reports, serving, vendor
-from marketlake.sources import tables
+from marketlake.plans import build, refine, runs
+from marketlake.plans.land import land
+from marketlake.schemas import SILVER_COLUMNS
+from marketlake.sources import bronze, tables
+from marketlake.sources import lake as lake_io
+from marketlake.sources.storage import scratch_path
 
 TODAY = dash.DEFAULT_TODAY
 
@@ -231,3 +237,149 @@ def read_bronze_day(spark: SparkSession, root: str, day=dt.date(2024, 3, 15)) ->
     feed = tables.bar_feed(spark, root)
     return feed.where((F.col("year") == f"{day.year:04d}") & (F.col("month") == f"{day.month:02d}")
                       & (F.col("day") == f"{day.day:02d}"))
+
+
+# -- Storage round trips ---------------------------------------------------------------
+# These jobs write under the session's shared checkpoint folder, in a new folder per
+# run, and return what they read back.
+
+def bronze_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Land every feed row as header CSV per ticker and run day, then read it back."""
+    target = scratch_path(spark, "bronze")
+    bronze.write_bronze(tables.bar_feed(spark, root), target)
+    return bronze.read_bronze(spark, target)
+
+
+def silver_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write Silver partitioned by bar date and read the full history back."""
+    target = scratch_path(spark, "silver")
+    lake_io.write_silver(silver_from_feed(spark, root), target)
+    return lake_io.read_silver(spark, target)
+
+
+def gold_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Replace Gold partitioned by ticker, read it back and register it for dashboards."""
+    target = scratch_path(spark, "gold")
+    lake_io.write_gold(gold_from_feed(spark, root), target, mode="replace")
+    gold = lake_io.read_gold(spark, target)
+    lake_io.register_gold(gold)
+    return gold
+
+
+def publish_serving(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a Parquet serving table with conformed Gold and read it back."""
+    return build.publish(spark, gold_from_feed(spark, root), scratch_path(spark, "serving"))
+
+
+# -- Incremental cleaning and rebuilds ----------------------------------------------------
+
+def _lake(spark: SparkSession) -> lake_io.Lake:
+    return lake_io.Lake.under(scratch_path(spark, "lake"))
+
+
+def silver_day_rerun(spark: SparkSession, root: str, day=dt.date(2024, 3, 15)) -> DataFrame:
+    """Silver after refining every landed row, then refining run date `day` again."""
+    feed = tables.bar_feed(spark, root)
+    lake = _lake(spark)
+    refine.refine(spark, feed, lake.silver)
+    refine.refine(spark, refine.for_run_dates(feed, [day]), lake.silver)
+    return lake_io.read_silver(spark, lake.silver)
+
+
+def empty_day_skip(spark: SparkSession, root: str) -> DataFrame:
+    """Silver after the cleaning job ran for closed days nothing was landed under."""
+    feed = tables.bar_feed(spark, root)
+    lake = _lake(spark)
+    refine.refine(spark, feed, lake.silver)
+    landed_days = feed.select(reports.run_date().alias("day")).distinct()
+    closed = (tables.market_days(spark, root).where(F.col("session") == "closed")
+              .select("day").join(landed_days, "day", "left_anti"))
+    days = [r["day"] for r in closed.collect()]
+    refine.refine(spark, refine.for_run_dates(feed, days), lake.silver)
+    return lake_io.read_silver(spark, lake.silver)
+
+
+def _split_at(feed: DataFrame, day) -> tuple[DataFrame, DataFrame]:
+    rd = reports.run_date()
+    cut = F.lit(day).cast("date")
+    return feed.where(rd < cut), feed.where(rd == cut)
+
+
+def late_bar_correction(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -> DataFrame:
+    """Gold rows that run date `day`'s late bars and corrections change or add."""
+    before_rows, day_rows = _split_at(tables.bar_feed(spark, root), day)
+    before = quality.clean_bars(before_rows)
+    after = quality.dedupe_bars(before.unionByName(quality.clean_bars(day_rows))).select(*SILVER_COLUMNS)
+    changed = after.subtract(before)
+    return build.changed_gold_rows(kpis.compute_kpis(before), after, changed)
+
+
+def gold_incremental(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -> DataFrame:
+    """Gold built from run dates before `day`, then refreshed in place with `day`."""
+    before_rows, day_rows = _split_at(tables.bar_feed(spark, root), day)
+    lake = _lake(spark)
+    refine.refine(spark, before_rows, lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold)
+    report = refine.refine(spark, day_rows, lake.silver, track_changes=True)
+    if report.changed_path:
+        changed = spark.read.parquet(report.changed_path)
+        build.refresh_gold(spark, lake.silver, lake.gold, changed)
+    return lake_io.read_gold(spark, lake.gold)
+
+
+def backfill_range(spark: SparkSession, root: str, first=dt.date(2016, 1, 1),
+                   last=dt.date(2025, 12, 31)) -> DataFrame:
+    """Gold after refining and building every run date in [first, last] from scratch."""
+    return runs.backfill(spark, tables.bar_feed(spark, root), _lake(spark), first, last)
+
+
+def daily_run(spark: SparkSession, root: str, day=dt.date(2025, 12, 31), ingest_ts=None) -> DataFrame:
+    """One scheduled run for `day` on top of the landing zone's earlier run dates."""
+    feed = tables.bar_feed(spark, root)
+    before_rows, day_rows = _split_at(feed, day)
+    lake = _lake(spark)
+    refine.refine(spark, before_rows, lake.silver)
+    out = runs.daily_run(spark, tables.vendor_bars(spark, root), tables.symbols(spark, root),
+                         tables.market_days(spark, root), lake, day, ingest_ts,
+                         extra_landed=day_rows)
+    return out["gold"]
+
+
+# -- Landing ----------------------------------------------------------------------------
+
+def land_bronze(spark: SparkSession, root: str, start=dt.date(2025, 12, 1), end=dt.date(2026, 1, 1),
+                ingest_ts: str = "2026-01-01T18:00:00") -> DataFrame:
+    """Land the universe's vendor bars for [start, end) and read the landed rows back."""
+    target = scratch_path(spark, "bronze")
+    land(spark, tables.vendor_bars(spark, root), tables.symbols(spark, root),
+         tables.market_days(spark, root), target, start, end, ingest_ts)
+    back = bronze.read_bronze(spark, target)
+    return back.select(
+        parse_bar_date(F.col("date")).alias("date"),
+        parse_price(F.col("open")).alias("open"), parse_price(F.col("high")).alias("high"),
+        parse_price(F.col("low")).alias("low"), parse_price(F.col("close")).alias("close"),
+        parse_volume(F.col("volume")).alias("volume"),
+        "ticker", "ingest_ts", "year", "month", "day")
+
+
+# -- Dashboards from one read of Gold ---------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """All seven dashboard results for `today` from one read of stored Gold.
+
+    Gold is stored once, read once and kept in memory (spilling to disk) while the
+    seven results are written; returns each result's name, row count and location.
+    """
+    from pyspark import StorageLevel
+    gold_path = scratch_path(spark, "gold")
+    lake_io.write_gold(gold_from_feed(spark, root), gold_path)
+    gold = lake_io.read_gold(spark, gold_path).persist(StorageLevel.MEMORY_AND_DISK)
+    out_root = scratch_path(spark, "dashboards")
+    results = dash.all_dashboards(gold, today)
+    summary = []
+    for name, df in results.items():
+        path = f"{out_root}/{name}"
+        df.write.parquet(path)
+        summary.append((name, spark.read.parquet(path).count(), path))
+    gold.unpersist()
+    return spark.createDataFrame(summary, "dashboard string, rows bigint, path string")

@@ -169,3 +169,16 @@ def return_matrix(gold: DataFrame, today=DEFAULT_TODAY, tickers=None) -> DataFra
     pivoted = (grouped.pivot("ticker", list(tickers)) if tickers is not None
                else grouped.pivot("ticker"))
     return pivoted.agg(F.max("daily_return_pct")).orderBy("date")
+
+
+def all_dashboards(gold: DataFrame, today=DEFAULT_TODAY) -> dict[str, DataFrame]:
+    """The seven dashboard results over one Gold DataFrame."""
+    return {
+        "latest_prices": latest_prices(gold),
+        "price_history": price_history(gold, today),
+        "return_heatmap": return_heatmap(gold, today),
+        "spike_alerts": spike_alerts(gold, today),
+        "monthly_ranking": monthly_ranking(gold),
+        "range_history": range_history(gold, today),
+        "signal_summary": signal_summary(gold),
+    }

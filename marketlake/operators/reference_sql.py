@@ -362,3 +362,87 @@ SELECT *, CASE WHEN ma_fast > ma_slow THEN 'bullish' WHEN ma_fast < ma_slow THEN
 VOLUME_SPIKE_FLAG_SQL = "WITH " + GOLD_SQL + """
 SELECT "date", ticker, volume, avg_volume_30d, COALESCE(volume > 3 * avg_volume_30d, false) AS spike
 FROM gold"""
+
+
+def gold_sql_over(feed: str, extra_typed: str | None = None, max_date: str | None = None) -> str:
+    """The Gold CTE chain over landed rows taken from the query `feed` instead of the
+    whole bar_feed table, optionally with extra typed rows and a bar-date cutoff."""
+    chain = GOLD_SQL.replace("  FROM bar_feed\n)", "  FROM (" + feed + ")\n)", 1)
+    if extra_typed:
+        chain = chain.replace("typed AS (", "typed0 AS (", 1).replace(
+            ",\nvalid AS (SELECT * FROM typed", ",\ntyped AS (SELECT * FROM typed0 UNION ALL " + extra_typed
+            + "),\nvalid AS (SELECT * FROM typed", 1)
+    if max_date:
+        chain = chain.replace("FROM ranked WHERE rn = 1", f"FROM ranked WHERE rn = 1 AND \"date\" <= DATE '{max_date}'", 1)
+    return chain
+
+
+def silver_sql_over(feed: str) -> str:
+    return SILVER_SQL.replace("  FROM bar_feed\n)", "  FROM (" + feed + ")\n)", 1)
+
+
+_RUN_DATE_OF_FEED = """CAST(("year" || '-' || "month" || '-' || "day") AS DATE)"""
+
+BRONZE_ROUNDTRIP_SQL = """
+SELECT NULLIF("date", '') AS "date", NULLIF("open", '') AS "open", NULLIF("high", '') AS "high",
+       NULLIF("low", '') AS "low", NULLIF("close", '') AS "close", NULLIF(adj_close, '') AS adj_close,
+       NULLIF(volume, '') AS volume, NULLIF(ticker, '') AS ticker, NULLIF(ingest_ts, '') AS ingest_ts,
+       "year", "month", "day"
+FROM bar_feed"""
+
+SILVER_ROUNDTRIP_SQL = REFINE_SILVER_SQL
+SILVER_DAY_RERUN_SQL = REFINE_SILVER_SQL
+EMPTY_DAY_SKIP_SQL = REFINE_SILVER_SQL
+GOLD_ROUNDTRIP_SQL = BUILD_GOLD_SQL
+PUBLISH_SERVING_SQL = "WITH " + SERVING_SQL + "\nSELECT * FROM fresh"
+
+GOLD_INCREMENTAL_SQL = ("WITH " + gold_sql_over(
+    f"SELECT * FROM bar_feed WHERE {_RUN_DATE_OF_FEED} <= DATE '2025-06-30'") + "\nSELECT * FROM gold")
+
+BACKFILL_RANGE_SQL = ("WITH " + gold_sql_over(
+    f"SELECT * FROM bar_feed WHERE {_RUN_DATE_OF_FEED} BETWEEN DATE '2016-01-01' AND DATE '2025-12-31'")
+    + "\nSELECT * FROM gold")
+BACKFILL_RESTART_SQL = BACKFILL_RANGE_SQL
+
+LATE_BAR_CORRECTION_SQL = (
+    "WITH " + gold_sql_over(f"SELECT * FROM bar_feed WHERE {_RUN_DATE_OF_FEED} <= DATE '2025-06-30'")
+    + ",\nnew_gold AS (SELECT * FROM gold)\nSELECT * FROM new_gold EXCEPT SELECT * FROM ("
+    + "WITH " + gold_sql_over(f"SELECT * FROM bar_feed WHERE {_RUN_DATE_OF_FEED} < DATE '2025-06-30'")
+    + "\nSELECT * FROM gold)")
+
+# Daily run for 2025-12-31: the vendor's latest fetch per tracked symbol and day lands
+# under that run date and replaces the landed rows of the same ticker and run date.
+_DAILY_LANDED = """
+vend AS (
+  SELECT v.* FROM vendor_bars v
+  WHERE v.bar_time >= TIMESTAMP '2025-12-31 00:00:00' AND v.bar_time < TIMESTAMP '2026-01-01 00:00:00'
+    AND v.symbol IN (SELECT ticker FROM symbols WHERE in_universe)
+    AND v.fetched_at = (SELECT max(w.fetched_at) FROM vendor_bars w
+                        WHERE w.symbol = v.symbol AND CAST(w.bar_time AS DATE) = CAST(v.bar_time AS DATE))
+)"""
+
+DAILY_RUN_SQL = ("WITH " + _DAILY_LANDED + ",\n" + gold_sql_over(
+    f"SELECT * FROM bar_feed WHERE {_RUN_DATE_OF_FEED} < DATE '2025-12-31' OR "
+    f"({_RUN_DATE_OF_FEED} = DATE '2025-12-31' AND (ticker IS NULL OR ticker NOT IN (SELECT symbol FROM vend)))",
+    extra_typed="""SELECT CAST(bar_time AS DATE), CASE WHEN isnan("open") THEN NULL ELSE "open" END,
+        CASE WHEN isnan("high") THEN NULL ELSE "high" END, CASE WHEN isnan("low") THEN NULL ELSE "low" END,
+        CASE WHEN isnan("close") THEN NULL ELSE "close" END, volume, symbol, '2025-12-31T18:00:00',
+        '2025', '12', '31' FROM vend""",
+    max_date="2025-12-31") + "\nSELECT * FROM gold")
+
+LAND_BRONZE_SQL = """
+WITH vend AS (
+  SELECT v.* FROM vendor_bars v
+  WHERE v.bar_time >= TIMESTAMP '2025-12-01 00:00:00' AND v.bar_time < TIMESTAMP '2026-01-01 00:00:00'
+    AND v.symbol IN (SELECT ticker FROM symbols WHERE in_universe)
+    AND v.fetched_at = (SELECT max(w.fetched_at) FROM vendor_bars w
+                        WHERE w.symbol = v.symbol AND CAST(w.bar_time AS DATE) = CAST(v.bar_time AS DATE))
+)
+SELECT CAST(bar_time AS DATE) AS "date",
+       CASE WHEN isnan("open") THEN NULL ELSE "open" END AS "open",
+       CASE WHEN isnan("high") THEN NULL ELSE "high" END AS "high",
+       CASE WHEN isnan("low") THEN NULL ELSE "low" END AS "low",
+       CASE WHEN isnan("close") THEN NULL ELSE "close" END AS "close",
+       volume, symbol AS ticker, '2026-01-01T18:00:00' AS ingest_ts,
+       strftime(bar_time, '%Y') AS "year", strftime(bar_time, '%m') AS "month", strftime(bar_time, '%d') AS "day"
+FROM vend"""
