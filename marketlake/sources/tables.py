@@ -14,9 +14,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits.
+
+    Landed text is parsed row by row, so a file that cannot be split (a single row
+    group, one compressed CSV) would otherwise be parsed by one task. Inputs that
+    already have at least as many splits as cores are returned unchanged, so large
+    inputs never pay for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def bar_feed(spark: SparkSession, root: str) -> DataFrame:
     """Raw landed bars: every vendor column as text plus the run-date partition values."""
-    return read_table(spark, root, "bar_feed")
+    return spread(read_table(spark, root, "bar_feed"))
 
 
 def vendor_bars(spark: SparkSession, root: str) -> DataFrame:
