@@ -446,3 +446,14 @@ SELECT CAST(bar_time AS DATE) AS "date",
        volume, symbol AS ticker, '2026-01-01T18:00:00' AS ingest_ts,
        strftime(bar_time, '%Y') AS "year", strftime(bar_time, '%m') AS "month", strftime(bar_time, '%d') AS "day"
 FROM vend"""
+
+# Streaming landing over all time; the landing stamp is the landing time, so it is
+# left out of the comparison.
+LAND_BRONZE_STREAM_SQL = (LAND_BRONZE_SQL
+    .replace("WHERE v.bar_time >= TIMESTAMP '2025-12-01 00:00:00' AND v.bar_time < TIMESTAMP '2026-01-01 00:00:00'\n    AND ", "WHERE ")
+    .replace(" '2026-01-01T18:00:00' AS ingest_ts,", " NULL AS ingest_ts,"))
+
+SILVER_STREAM_REFINE_SQL = REFINE_SILVER_SQL
+GOLD_STREAM_REFRESH_SQL = BUILD_GOLD_SQL
+VOLUME_SPIKE_STREAM_SQL = "WITH " + GOLD_SQL + f"""
+SELECT "date", ticker, volume, avg_volume_30d, {_RATIO} AS volume_ratio FROM gold WHERE volume_spike"""
