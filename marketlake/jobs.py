@@ -367,13 +367,16 @@ def land_bronze(spark: SparkSession, root: str, start=dt.date(2025, 12, 1), end=
 def dashboard_refresh(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     """All seven dashboard results for `today` from one read of stored Gold.
 
-    Gold is stored once, read once and kept in memory (spilling to disk) while the
-    seven results are written; returns each result's name, row count and location.
+    Gold is stored once and read once: only the slice the dashboards look at (the
+    last year, and the latest date if older) is kept in memory, spilling to disk,
+    while the seven results are written. Returns each result's name, row count and
+    location.
     """
     from pyspark import StorageLevel
     gold_path = scratch_path(spark, "gold")
     lake_io.write_gold(gold_from_feed(spark, root), gold_path)
-    gold = lake_io.read_gold(spark, gold_path).persist(StorageLevel.MEMORY_AND_DISK)
+    gold = dash.dashboard_slice(lake_io.read_gold(spark, gold_path), today).persist(
+        StorageLevel.MEMORY_AND_DISK)
     out_root = scratch_path(spark, "dashboards")
     results = dash.all_dashboards(gold, today)
     summary = []

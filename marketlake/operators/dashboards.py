@@ -171,6 +171,13 @@ def return_matrix(gold: DataFrame, today=DEFAULT_TODAY, tickers=None) -> DataFra
     return pivoted.agg(F.max("daily_return_pct")).orderBy("date")
 
 
+def dashboard_slice(gold: DataFrame, today=DEFAULT_TODAY) -> DataFrame:
+    """The Gold rows any of the seven dashboards can use: the trailing year (the
+    widest period) and the table-wide latest date, whichever starts earlier."""
+    start = F.least(F.add_months(_date(today), -12), latest_date(gold))
+    return gold.where(F.col("date") >= start)
+
+
 def all_dashboards(gold: DataFrame, today=DEFAULT_TODAY) -> dict[str, DataFrame]:
     """The seven dashboard results over one Gold DataFrame."""
     return {

@@ -89,8 +89,11 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
         report.notes.append("every landed row was rejected: Silver left as it was")
         return report
 
+    # The bar dates a run touches are few (at most one per calendar day), so they are
+    # listed and used as a static partition filter: only those Silver folders are read.
+    dates = [r["date"] for r in lake_io.silver_dates(new).collect()]
     stored = lake_io.read_silver(spark, silver_root)
-    touched = lake_io.only_dates(stored, lake_io.silver_dates(new))
+    touched = stored.where(F.col("date").isin(dates))
     merged = quality.dedupe_bars(touched.unionByName(new)).select(*SILVER_COLUMNS)
     merged_path = scratch_path(spark, "silver-merged")
     merged.write.parquet(merged_path)
