@@ -21,7 +21,7 @@ from marketlake.plans.land import land
 from marketlake.schemas import SILVER_COLUMNS
 from marketlake.sources import bronze, tables
 from marketlake.sources import lake as lake_io
-from marketlake.sources.storage import scratch_path
+from marketlake.sources.storage import scratch_path, stage
 
 TODAY = dash.DEFAULT_TODAY
 
@@ -306,12 +306,23 @@ def _split_at(feed: DataFrame, day) -> tuple[DataFrame, DataFrame]:
 
 
 def late_bar_correction(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -> DataFrame:
-    """Gold rows that run date `day`'s late bars and corrections change or add."""
+    """Gold rows that run date `day`'s late bars and corrections change or add.
+
+    Only keys delivered on `day` can change, so the earlier winners are compared at
+    those keys only, and Gold is recomputed for the affected tickers only (tickers
+    do not affect each other).
+    """
     before_rows, day_rows = _split_at(tables.bar_feed(spark, root), day)
-    before = quality.clean_bars(before_rows)
-    after = quality.dedupe_bars(before.unionByName(quality.clean_bars(day_rows))).select(*SILVER_COLUMNS)
-    changed = after.subtract(before)
-    return build.changed_gold_rows(kpis.compute_kpis(before), after, changed)
+    before = stage(quality.clean_bars(before_rows), "silver-before")
+    delivered = quality.clean_bars(day_rows)
+    keys = ["date", "ticker"]
+    old_at_keys = before.join(delivered.select(*keys), keys, "left_semi")
+    new_at_keys = quality.dedupe_bars(old_at_keys.unionByName(delivered)).select(*SILVER_COLUMNS)
+    changed = stage(new_at_keys.subtract(old_at_keys), "silver-changed")
+    affected = changed.select("ticker").distinct()
+    before_affected = before.join(affected, "ticker", "left_semi")
+    after = before_affected.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+    return build.changed_gold_rows(before_affected, after, changed)
 
 
 def gold_incremental(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -> DataFrame:

@@ -36,3 +36,14 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write `df` to a new folder under the shared root and read it back.
+
+    Cuts the lineage of an intermediate result that later steps use more than once,
+    so it is computed once, and survives executor loss as a stored table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
