@@ -55,8 +55,12 @@ def dq_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refine_silver(spark: SparkSession, root: str) -> DataFrame:
-    """One winning, typed bar per (date, ticker) over all landed rows."""
-    return silver_from_feed(spark, root)
+    """The cleaning job over all landed rows: one winning, typed bar per (date, ticker)
+    written to Silver partitioned by bar date (with rows in/out/dropped reported),
+    returned as read back from Silver."""
+    lake = _lake(spark)
+    refine.refine(spark, tables.bar_feed(spark, root), lake.silver)
+    return lake_io.read_silver(spark, lake.silver)
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +71,12 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 # -- Gold and indicator series -------------------------------------------------------
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The fifteen Gold columns over the full clean history."""
-    return gold_from_feed(spark, root)
+    """The indicator job: Silver from every landed row, then Gold over the full clean
+    history replacing the Gold table (partitioned by ticker) and published to the
+    serving table; returned as stored."""
+    lake = _lake(spark)
+    refine.refine(spark, tables.bar_feed(spark, root), lake.silver)
+    return build.build_gold(spark, lake.silver, lake.gold, serving_root=lake.serving)
 
 
 def return_pct(spark: SparkSession, root: str, periods: int = 5) -> DataFrame:

@@ -457,3 +457,6 @@ SILVER_STREAM_REFINE_SQL = REFINE_SILVER_SQL
 GOLD_STREAM_REFRESH_SQL = BUILD_GOLD_SQL
 VOLUME_SPIKE_STREAM_SQL = "WITH " + GOLD_SQL + f"""
 SELECT "date", ticker, volume, avg_volume_30d, {_RATIO} AS volume_ratio FROM gold WHERE volume_spike"""
+
+SILVER_FROM_FEED_SQL = REFINE_SILVER_SQL
+GOLD_FROM_FEED_SQL = BUILD_GOLD_SQL

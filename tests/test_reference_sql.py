@@ -16,7 +16,7 @@ ORDERED = {"latest_prices", "monthly_ranking", "signal_summary", "price_history"
            "price_history_filtered", "return_heatmap", "range_history", "spike_alerts",
            "universe_latest_prices"}
 
-CORE = ["cast_bars", "dq_required", "dq_ranges", "refine_silver", "rejected_rows", "build_gold",
+CORE = ["cast_bars", "dq_required", "dq_ranges", "silver_from_feed", "rejected_rows", "gold_from_feed",
         "gold_as_of", "return_pct", "moving_average", "trend_signal", "volume_spike_flag",
         "volume_ratio", "latest_snapshot", "latest_prices", "price_history",
         "price_history_filtered", "return_heatmap", "spike_alerts", "monthly_ranking",
@@ -26,7 +26,7 @@ CORE = ["cast_bars", "dq_required", "dq_ranges", "refine_silver", "rejected_rows
         "constraint_report", "serving_insert_missing", "serving_upsert", "serving_reconcile",
         "extract_bars", "normalize_stamp", "read_bronze_day"]
 
-STORED = ["gold_roundtrip", "publish_serving", "late_bar_correction", "gold_incremental",
+STORED = ["refine_silver", "build_gold", "gold_roundtrip", "publish_serving", "late_bar_correction", "gold_incremental",
           "land_bronze", "daily_run"]
 
 
@@ -44,7 +44,7 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["refine_silver", "build_gold", "latest_prices", "spike_alerts",
+@pytest.mark.parametrize("name", ["silver_from_feed", "gold_from_feed", "latest_prices", "spike_alerts",
                                   "serving_reconcile", "duplicate_report", "missing_bars"])
 def test_matches_reference_at_sf001(spark, sf001, name):
     _check(spark, sf001, name)
