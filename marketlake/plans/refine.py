@@ -89,6 +89,13 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
         report.notes.append("every landed row was rejected: Silver left as it was")
         return report
 
+    if not lake_io.exists(spark, silver_root):
+        # First load: nothing to merge with; every winner is a changed bar.
+        report.changed_path = staged if track_changes else None
+        report.changed_bars = report.rows_out if track_changes else 0
+        lake_io.write_silver(new, silver_root)
+        return report
+
     # The bar dates a run touches are few (at most one per calendar day), so they are
     # listed and used as a static partition filter: only those Silver folders are read.
     dates = [r["date"] for r in lake_io.silver_dates(new).collect()]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.plans import build, refine
 from marketlake.plans.land import land
 from marketlake.sources import bronze
+from marketlake.sources import lake as lake_io
 from marketlake.sources.lake import Lake
 
 
@@ -64,12 +65,6 @@ def _marker(lake: Lake, first: dt.date, last: dt.date, lo: dt.date, hi: dt.date)
     return f"{lake.silver.rstrip('/')}/_backfill/{first:%Y%m%d}-{last:%Y%m%d}/{lo:%Y%m%d}-{hi:%Y%m%d}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def _touch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,7 +84,7 @@ def backfill(spark: SparkSession, landed: DataFrame, lake: Lake, first: dt.date,
     """
     for lo, hi in _chunks(first, last, chunk):
         marker = _marker(lake, first, last, lo, hi)
-        if _exists(spark, marker):
+        if lake_io.exists(spark, marker):
             continue
         refine.refine(spark, refine.for_run_dates(landed, first=lo, last=hi), lake.silver)
         _touch(spark, marker)

@@ -34,7 +34,8 @@ class Lake:
         return Lake(f"{r}/bronze", f"{r}/silver", f"{r}/gold", f"{r}/serving")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +62,7 @@ def write_silver(silver: DataFrame, root: str) -> None:
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     """The full Silver history with its schema; empty if nothing was written yet."""
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], SILVER_SCHEMA)
     return spark.read.schema(SILVER_SCHEMA).parquet(root).select(*SILVER_COLUMNS)
 
@@ -88,7 +89,7 @@ def write_gold(gold: DataFrame, root: str, mode: str = "replace") -> None:
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold with its schema, columns in Gold's order; empty if nothing was written."""
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], GOLD_SCHEMA)
     return spark.read.schema(GOLD_SCHEMA).parquet(root).select(*GOLD_COLUMNS)
 
@@ -98,6 +99,22 @@ def register_gold(gold: DataFrame, name: str = "gold_kpis") -> None:
     gold.createOrReplaceTempView(name)
 
 
+def read_kpis(spark: SparkSession, gold_root: str | None = None, jdbc: dict | None = None,
+              view: str | None = "gold_kpis") -> DataFrame:
+    """The KPI table dashboards read: stored Gold (Parquet) or the serving table over
+    JDBC (keys url, table, properties); registered as a temporary view if `view`."""
+    if jdbc:
+        from marketlake.sources.jdbc import read_jdbc
+        kpis = read_jdbc(spark, jdbc["url"], jdbc["table"], jdbc.get("properties"))
+    elif gold_root:
+        kpis = read_gold(spark, gold_root)
+    else:
+        raise ValueError("give gold_root or jdbc")
+    if view:
+        kpis.createOrReplaceTempView(view)
+    return kpis
+
+
 def write_serving_parquet(rows: DataFrame, root: str) -> None:
     """Replace a Parquet copy of the serving table."""
     rows.select(*SERVING_COLUMNS).write.mode("overwrite").parquet(root)

@@ -1,0 +1,26 @@
+"""The SQL texts of the dashboards give the same rows, in the same order, as the
+DataFrame versions."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from marketlake import jobs
+from marketlake.operators import dashboards as dash
+from marketlake.operators.dashboard_sql import DASHBOARD_SQL, run_dashboard_sql
+from tests.helpers import rows_of
+
+
+@pytest.fixture(scope="module")
+def gold(spark, odd_dir):
+    return jobs.gold_from_feed(spark, odd_dir).cache()
+
+
+@pytest.mark.parametrize("name", sorted(DASHBOARD_SQL))
+def test_sql_equals_dataframe(spark, gold, name):
+    frames = dash.all_dashboards(gold)
+    got = run_dashboard_sql(spark, gold, name)
+    if name == "spike_alerts":
+        got = got.withColumn("volume_ratio", F.col("volume_ratio").cast("double"))
+    assert rows_of(got) == rows_of(frames[name])
