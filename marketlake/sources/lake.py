@@ -128,8 +128,3 @@ def read_serving_parquet(spark: SparkSession, root: str) -> DataFrame:
 def silver_dates(silver: DataFrame) -> DataFrame:
     """Distinct bar dates of a set of bars (small: one row per calendar day)."""
     return silver.select("date").distinct()
-
-
-def only_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
-    """Bars on the given dates; on a date-partitioned Silver scan this prunes folders."""
-    return silver.join(F.broadcast(dates), "date", "left_semi")
