@@ -99,3 +99,23 @@ def test_parameterised_series(spark):
     assert t[0]["signal"] == "neutral" and t[5]["signal"] == "bullish"
     v = kpis.volume_spike_series(series(spark, [1] * 3, [10, 10, 100]), 3).orderBy("date").collect()
     assert (v[2]["avg_volume_30d"], v[2]["spike"]) == (40, False)
+
+
+def test_appending_a_bar_leaves_earlier_rows_unchanged(spark):
+    closes = [100 + (i * 7) % 13 for i in range(230)]
+    before = kpis.compute_kpis(series(spark, closes)).orderBy("date").collect()
+    after = kpis.compute_kpis(series(spark, closes + [50])).orderBy("date").collect()
+    assert after[:-1] == before
+
+
+def test_same_results_with_ansi_off(spark, odd_dir):
+    from marketlake import jobs
+    on = jobs.gold_from_feed(spark, odd_dir).collect()
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = jobs.gold_from_feed(spark, odd_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    key = lambda r: (r["ticker"], r["date"])
+    assert sorted(on, key=key) == sorted(off, key=key)

@@ -162,3 +162,15 @@ def test_gold_round_trip_keeps_ticker_text(spark):
     back = lake_io.read_gold(spark, root)
     assert back.columns == GOLD_COLUMNS
     assert {r["ticker"] for r in back.collect()} == {"007", "BRK.B", "1e3"}
+
+
+def test_command_line_daily_run_and_build(spark, odd_dir):
+    from marketlake.__main__ import main
+    root = fresh_dir()
+    assert main(["daily-run", "--tables", odd_dir, "--lake", root, "--run-date", "2025-12-31"]) == 0
+    assert main(["build", "--lake", root, "--as-of", "2025-12-31"]) == 0
+    lake = lake_io.Lake.under(root)
+    gold = lake_io.read_gold(spark, lake.gold)
+    silver = lake_io.read_silver(spark, lake.silver)
+    assert gold.count() == silver.count() > 0
+    assert bronze.read_bronze(spark, lake.bronze, days=[dt.date(2025, 12, 31)]).count() > 0
