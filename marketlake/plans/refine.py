@@ -12,6 +12,7 @@ landed rows are scanned once.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from marketlake.sources import lake as lake_io
 from marketlake.sources.storage import scratch_path
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class RefineReport:
     """What one cleaning run did."""
@@ -80,6 +84,8 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
     new = spark.read.schema(SILVER_SCHEMA).parquet(staged)
     report.rows_out = new.count()
     report.rows_dropped = report.rows_in - report.rows_out
+    log.info("cleaning: %d rows in, %d valid, %d bars out, %d dropped",
+             report.rows_in, report.rows_valid, report.rows_out, report.rows_dropped)
     if report.rows_in == 0:
         report.skipped = True
         report.notes.append("no landed rows: Silver left as it was")
