@@ -1,9 +1,9 @@
 """Command-line entry for spark-submit: the scheduled jobs over a lake.
 
-    spark-submit -m marketlake daily-run --tables T --lake ROOT [--run-date D]
-    spark-submit -m marketlake backfill  --landed BRONZE --lake ROOT --first D --last D
-    spark-submit -m marketlake refine    --landed BRONZE --lake ROOT [--run-date D]
-    spark-submit -m marketlake build     --lake ROOT [--as-of D]
+    spark-submit --py-files marketlake.zip marketlake/__main__.py daily-run --tables T --lake ROOT [--run-date D]
+    spark-submit --py-files marketlake.zip marketlake/__main__.py backfill  --landed BRONZE --lake ROOT --first D --last D
+    spark-submit --py-files marketlake.zip marketlake/__main__.py refine    --landed BRONZE --lake ROOT [--run-date D]
+    spark-submit --py-files marketlake.zip marketlake/__main__.py build     --lake ROOT [--as-of D]
 
 `--tables` is a folder with vendor_bars, symbols and market_days Parquet tables;
 `--lake` is the root under which bronze/, silver/, gold/ and serving/ live (any
