@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SERVING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
