@@ -50,6 +50,21 @@ def dq_report(landed: DataFrame) -> DataFrame:
     )
 
 
+def quality_report(landed: DataFrame) -> DataFrame:
+    """One row for a whole batch of landed rows: rows in, rows valid, distinct valid
+    keys kept, and rows dropped by validation or deduplication."""
+    typed = landed.select(
+        parse_bar_date(F.col("date")).alias("date"), F.col("ticker"),
+        parse_price(F.col("close")).alias("close"), parse_volume(F.col("volume")).alias("volume"))
+    per_key = (typed.groupBy("date", "ticker")
+               .agg(F.count(F.lit(1)).alias("n_in"),
+                    F.count_if(F.coalesce(quality.is_valid(), F.lit(False))).alias("n_valid")))
+    totals = per_key.agg(F.coalesce(F.sum("n_in"), F.lit(0)).cast("bigint").alias("rows_in"),
+                         F.coalesce(F.sum("n_valid"), F.lit(0)).cast("bigint").alias("rows_valid"),
+                         F.count_if(F.col("n_valid") > 0).cast("bigint").alias("rows_out"))
+    return totals.withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out"))
+
+
 def duplicate_report(typed: DataFrame) -> DataFrame:
     """Bar keys delivered more than once: copies, valid copies, distinct valid versions
     and the winning copy's stamp and close (null when no copy is valid)."""

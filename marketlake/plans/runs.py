@@ -47,6 +47,18 @@ def daily_run(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, c
     return {"landing": tally, "cleaning": cleaned, "gold": gold}
 
 
+def run_range(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, calendar: DataFrame,
+              lake: Lake, start: dt.date, end: dt.date, ingest_ts: str) -> dict:
+    """Land the vendor's bars for [start, end), refine those run days and rebuild Gold,
+    as three set-based jobs on one shared date range (no loop over days)."""
+    tally = land(spark, vendor_rows, symbols, calendar, lake.bronze, start, end, ingest_ts)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days)]
+    landed = bronze.read_bronze(spark, lake.bronze, days=days)
+    cleaned = refine.refine(spark, landed, lake.silver)
+    gold = build.build_gold(spark, lake.silver, lake.gold, serving_root=lake.serving)
+    return {"landing": tally, "cleaning": cleaned, "gold": gold}
+
+
 def _chunks(first: dt.date, last: dt.date, chunk: str | None) -> list[tuple[dt.date, dt.date]]:
     if chunk is None:
         return [(first, last)]

@@ -145,3 +145,9 @@ def test_cleaning_is_idempotent_and_order_free(spark, odd_dir):
     gold_a = kpis.compute_kpis(once)
     gold_b = kpis.compute_kpis(shuffled.repartition(3))
     assert gold_a.exceptAll(gold_b).count() == 0
+
+
+def test_quality_report_totals(spark):
+    df = landed(spark, [dict(), dict(), dict(close="0"), dict(day="16"), dict(ticker="BBB")])
+    (r,) = reports.quality_report(df).collect()
+    assert (r["rows_in"], r["rows_valid"], r["rows_out"], r["rows_dropped"]) == (5, 4, 2, 3)

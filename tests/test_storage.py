@@ -174,3 +174,15 @@ def test_command_line_daily_run_and_build(spark, odd_dir):
     silver = lake_io.read_silver(spark, lake.silver)
     assert gold.count() == silver.count() > 0
     assert bronze.read_bronze(spark, lake.bronze, days=[dt.date(2025, 12, 31)]).count() > 0
+
+
+def test_run_range_lands_refines_and_builds(spark, odd_dir):
+    from marketlake.sources import tables
+    lake = lake_io.Lake.under(fresh_dir())
+    out = runs.run_range(spark, tables.vendor_bars(spark, odd_dir), tables.symbols(spark, odd_dir),
+                         tables.market_days(spark, odd_dir), lake, dt.date(2025, 12, 1),
+                         dt.date(2026, 1, 1), "2026-01-01T18:00:00")
+    landed = bronze.read_bronze(spark, lake.bronze)
+    assert out["cleaning"].rows_in == landed.count() > 0
+    assert out["gold"].count() == lake_io.read_silver(spark, lake.silver).count()
+    assert out["landing"].count() > 0
