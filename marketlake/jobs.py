@@ -21,7 +21,7 @@ from marketlake.plans.land import land
 from marketlake.schemas import SILVER_COLUMNS
 from marketlake.sources import bronze, tables
 from marketlake.sources import lake as lake_io
-from marketlake.sources.storage import scratch_path, stage
+from marketlake.sources.storage import remove_own, scratch_path, stage
 
 TODAY = dash.DEFAULT_TODAY
 
@@ -343,6 +343,7 @@ def gold_incremental(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -
     if report.changed_path:
         changed = spark.read.parquet(report.changed_path)
         build.refresh_gold(spark, lake.silver, lake.gold, changed)
+        remove_own(spark, report.changed_path)
     return lake_io.read_gold(spark, lake.gold)
 
 

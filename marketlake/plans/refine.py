@@ -22,7 +22,7 @@ from marketlake.operators import quality
 from marketlake.operators.reports import run_date
 from marketlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from marketlake.sources import lake as lake_io
-from marketlake.sources.storage import scratch_path
+from marketlake.sources.storage import remove_own, scratch_path
 
 
 log = logging.getLogger(__name__)
@@ -89,10 +89,12 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
     if report.rows_in == 0:
         report.skipped = True
         report.notes.append("no landed rows: Silver left as it was")
+        remove_own(spark, staged)
         return report
     if report.rows_out == 0:
         report.skipped = True
         report.notes.append("every landed row was rejected: Silver left as it was")
+        remove_own(spark, staged)
         return report
 
     if not lake_io.exists(spark, silver_root):
@@ -100,6 +102,8 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
         report.changed_path = staged if track_changes else None
         report.changed_bars = report.rows_out if track_changes else 0
         lake_io.write_silver(new, silver_root)
+        if not track_changes:
+            remove_own(spark, staged)
         return report
 
     # The bar dates a run touches are few (at most one per calendar day), so they are
@@ -118,4 +122,5 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
         report.changed_path = changed_path
         report.changed_bars = spark.read.parquet(changed_path).count()
     lake_io.write_silver(merged, silver_root)
+    remove_own(spark, staged, merged_path)
     return report

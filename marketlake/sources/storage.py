@@ -47,3 +47,14 @@ def stage(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own(spark: SparkSession, *paths: str | None) -> None:
+    """Delete staging folders this run created with `scratch_path`, once the data
+    written from them is committed. Never pass a path that came from elsewhere."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
