@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.util import as_column
 
-# Plain decimal or scientific notation, optionally signed and padded with spaces.
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# Spellings of the non-finite doubles accepted as prices.
-SPECIAL_DOUBLE_TEXT = r"^\s*([+-]?(inf|infinity)|nan)\s*$"
+# Price text: plain decimal or scientific notation, optionally signed and padded with
+# spaces, or a spelling of a non-finite double (inf, infinity, nan; any case).
+PRICE_TEXT = r"(?i)^\s*([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\s*$"
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -34,8 +33,7 @@ def parse_price(text) -> Column:
     Empty or non-numeric text (`n/a`, `12d`, hexadecimal) gives null.
     """
     c = as_column(text)
-    numeric = c.rlike(NUMBER_TEXT) | F.lower(c).rlike(SPECIAL_DOUBLE_TEXT)
-    return F.when(numeric, c.try_cast("double"))
+    return F.when(c.rlike(PRICE_TEXT), c.try_cast("double"))
 
 
 def parse_volume(text) -> Column:
