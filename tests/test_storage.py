@@ -186,3 +186,23 @@ def test_run_range_lands_refines_and_builds(spark, odd_dir):
     assert out["cleaning"].rows_in == landed.count() > 0
     assert out["gold"].count() == lake_io.read_silver(spark, lake.silver).count()
     assert out["landing"].count() > 0
+
+
+def test_compaction_keeps_rows_and_merges_files(spark):
+    import glob
+    lake = lake_io.Lake.under(fresh_dir())
+    rows = landed_rows(spark, _bars(spark, 40, "AAA") + _bars(spark, 30, "BBB"))
+    refine.refine(spark, rows, lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold)
+    for i in range(3):
+        day = dt.date(2023, 3, 1) + dt.timedelta(days=i)
+        update = landed_rows(spark, [dict(date=f"{day:%Y-%m-%d}", ticker="AAA", close="9",
+                                          ingest_ts=f"{day:%Y-%m-%d}T18:00:00", year="2023",
+                                          month="03", day=f"{day:%d}")])
+        report = refine.refine(spark, update, lake.silver, track_changes=True)
+        build.refresh_gold(spark, lake.silver, lake.gold, spark.read.parquet(report.changed_path))
+    before = rows_of(lake_io.read_gold(spark, lake.gold))
+    assert len(glob.glob(f"{lake.gold}/ticker=AAA/*.parquet")) == 4
+    assert build.compact_gold(spark, lake.gold, spark.createDataFrame([("AAA",)], "ticker string")) == 1
+    assert len(glob.glob(f"{lake.gold}/ticker=AAA/*.parquet")) == 1
+    assert same_bag(rows_of(lake_io.read_gold(spark, lake.gold)), before)
