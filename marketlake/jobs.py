@@ -163,6 +163,16 @@ def return_matrix(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
     return dash.return_matrix(gold_from_feed(spark, root), today)
 
 
+def sector_returns(spark: SparkSession, root: str, today=TODAY, days: int = 30) -> DataFrame:
+    """Mean daily return per sector and date of tracked tickers, last 30 days."""
+    return dash.sector_returns(gold_from_feed(spark, root), tables.symbols(spark, root), today, days)
+
+
+def signal_crossings(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a ticker's trend signal, with the averages at the change."""
+    return dash.signal_crossings(gold_from_feed(spark, root))
+
+
 def trailing_period(spark: SparkSession, root: str, today=TODAY, days: int = 7) -> DataFrame:
     return dash.trailing(gold_from_feed(spark, root), today, days=days)
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.indicators import volume_ratio
+from marketlake.functions.indicators import rounded_mean, volume_ratio
 
 DEFAULT_TODAY = dt.date(2025, 12, 31)
 
@@ -189,3 +189,32 @@ def all_dashboards(gold: DataFrame, today=DEFAULT_TODAY) -> dict[str, DataFrame]
         "range_history": range_history(gold, today),
         "signal_summary": signal_summary(gold),
     }
+
+
+def sector_returns(gold: DataFrame, symbols: DataFrame, today=DEFAULT_TODAY, days: int = 30) -> DataFrame:
+    """Mean daily return per (date, sector) of tracked tickers over a trailing period.
+
+    Returns carry 4 decimals, so they are summed exactly as integers of 1e-4 and the
+    mean is rounded half away from zero to 4 places; tickers counts the returns averaged. Tickers
+    without a sector form the null-sector group.
+    """
+    universe = symbols.where(F.col("in_universe")).select("ticker", "sector")
+    recent = (trailing(gold, today, days=days)
+              .where(F.col("daily_return_pct").isNotNull())
+              .join(universe, "ticker", "inner"))
+    units = F.round(F.col("daily_return_pct") * 10000).cast("decimal(38,0)")
+    grouped = recent.groupBy("date", "sector").agg(
+        F.sum(units).alias("_total"), F.count(F.lit(1)).alias("tickers"))
+    signed_mean = F.when(F.col("_total") >= 0, rounded_mean("_total", "tickers", 4, unit_scale=4)) \
+        .otherwise(-rounded_mean(-F.col("_total"), F.col("tickers"), 4, unit_scale=4))
+    return grouped.select("date", "sector", signed_mean.alias("mean_return_pct"), "tickers")
+
+
+def signal_crossings(gold: DataFrame) -> DataFrame:
+    """Rows where a ticker's trend signal differs from its previous row's signal: the
+    golden (to bullish) and death (to bearish) crosses and returns to neutral."""
+    from pyspark.sql import Window
+    prev = F.lag("ma_signal").over(Window.partitionBy("ticker").orderBy("date"))
+    return (gold.select("date", "ticker", prev.alias("previous_signal"), "ma_signal",
+                        "close", "ma_50", "ma_200")
+            .where(F.col("previous_signal").isNotNull() & (F.col("previous_signal") != F.col("ma_signal"))))

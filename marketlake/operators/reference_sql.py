@@ -460,3 +460,21 @@ SELECT "date", ticker, volume, avg_volume_30d, {_RATIO} AS volume_ratio FROM gol
 
 SILVER_FROM_FEED_SQL = REFINE_SILVER_SQL
 GOLD_FROM_FEED_SQL = BUILD_GOLD_SQL
+
+SECTOR_RETURNS_SQL = "WITH " + GOLD_SQL + """,
+r AS (
+  SELECT g."date", s.sector, CAST(round(g.daily_return_pct * 10000) AS HUGEINT) AS u
+  FROM gold g JOIN symbols s ON g.ticker = s.ticker AND s.in_universe
+  WHERE g."date" >= CAST(DATE '2025-12-31' - INTERVAL 30 DAY AS DATE) AND g.daily_return_pct IS NOT NULL
+),
+a AS (SELECT "date", sector, sum(u) AS t, count(*) AS n FROM r GROUP BY "date", sector)
+SELECT "date", sector,
+  CAST(CASE WHEN t >= 0 THEN (2 * t + n) // (2 * n) ELSE -((2 * (-t) + n) // (2 * n)) END AS DOUBLE) / 10000
+    AS mean_return_pct,
+  n AS tickers
+FROM a"""
+
+SIGNAL_CROSSINGS_SQL = "WITH " + GOLD_SQL + """,
+p AS (SELECT *, lag(ma_signal) OVER (PARTITION BY ticker ORDER BY "date") AS previous_signal FROM gold)
+SELECT "date", ticker, previous_signal, ma_signal, "close", ma_50, ma_200 FROM p
+WHERE previous_signal IS NOT NULL AND previous_signal <> ma_signal"""

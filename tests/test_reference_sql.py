@@ -24,7 +24,7 @@ CORE = ["cast_bars", "dq_required", "dq_ranges", "silver_from_feed", "rejected_r
         "signal_split_by_sector", "universe_latest_prices", "trailing_period", "dq_report",
         "duplicate_report", "late_bar_report", "ingest_report", "missing_bars", "serving_schema",
         "constraint_report", "serving_insert_missing", "serving_upsert", "serving_reconcile",
-        "extract_bars", "normalize_stamp", "read_bronze_day"]
+        "extract_bars", "normalize_stamp", "read_bronze_day", "sector_returns", "signal_crossings"]
 
 STORED = ["refine_silver", "build_gold", "gold_roundtrip", "publish_serving", "late_bar_correction", "gold_incremental",
           "land_bronze", "daily_run"]
