@@ -66,12 +66,16 @@ def with_trailing(df: DataFrame, spec: TrailingSpec) -> DataFrame:
 
     first: list[Column] = [F.lag("close", p).over(series).alias(f"_prev_{p}")
                            for p in sorted(set(spec.returns.values()))]
+    # A running sum over only nulls is null, not 0 (a series may open with infinite
+    # closes), so empty sums are taken as 0 before lagged values are subtracted.
+    zero = F.lit(0).cast("decimal(38,0)")
     if spec.price_means:
         units = price_units(F.col("close"))
-        first += [F.sum(units).over(running).alias(_PRICE_SUM),
+        first += [F.coalesce(F.sum(units).over(running), zero).alias(_PRICE_SUM),
                   F.count(units).over(running).alias(_PRICE_COUNT)]
     if spec.volume_means:
-        first += [F.sum(F.col("volume").cast("decimal(20,0)")).over(running).alias(_VOLUME_SUM),
+        first += [F.coalesce(F.sum(F.col("volume").cast("decimal(20,0)")).over(running), zero)
+                  .alias(_VOLUME_SUM),
                   F.row_number().over(series).alias(_ROW)]
     staged = df.select(*base_cols, *first)
 

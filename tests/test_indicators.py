@@ -119,3 +119,13 @@ def test_same_results_with_ansi_off(spark, odd_dir):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     key = lambda r: (r["ticker"], r["date"])
     assert sorted(on, key=key) == sorted(off, key=key)
+
+
+def test_series_opening_with_infinite_closes(spark):
+    closes = [float("inf"), float("inf")] + [10.0 + i for i in range(60)]
+    g = gold_rows(spark, closes=closes)
+    assert g[0]["ma_50"] is None and g[1]["ma_50"] is None
+    assert g[2]["ma_50"] == 10.0
+    # Row 51's frame (rows 2..51) drops both infinite closes: the mean of 10..59.
+    assert g[51]["ma_50"] == 34.5
+    assert g[51]["ma_200"] == 34.5
