@@ -137,7 +137,8 @@ def missing_bars(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     consecutive bars of a ticker dated p and d, the trading days strictly between
     them are the ordinals after count(p) up to count(d) minus one if d trades. Only
     those ordinals are generated and mapped back to dates, so the work follows the
-    number of gaps, not tickers times calendar length. The calendar holds one row per
+    number of gaps, not tickers times calendar length. Bars dated before the calendar
+    count 0 trading days, bars after it all of them. The calendar holds one row per
     day, so ranking it in one partition is bounded.
     """
     by_day = Window.orderBy("day")
@@ -145,9 +146,16 @@ def missing_bars(silver: DataFrame, calendar: DataFrame) -> DataFrame:
            .withColumn("ordinal", F.sum(F.col("trades").cast("int")).over(
                by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     ordinals = cal.where("trades").select(F.col("ordinal"), F.col("day").alias("missing_day"))
+    bounds = calendar.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
+                          F.count_if(F.col("session") != "closed").alias("n"))
+    lo, hi, n = (bounds.select(c).scalar() for c in ("lo", "hi", "n"))
 
     bars = (silver.select("ticker", "date").join(
-        cal.select(F.col("day").alias("date"), "trades", "ordinal"), "date", "inner"))
+        cal.select(F.col("day").alias("date"), "trades", "ordinal"), "date", "left"))
+    ordinal = (F.when(F.col("date") < lo, F.lit(0)).when(F.col("date") > hi, n)
+               .otherwise(F.col("ordinal")))
+    bars = bars.select("ticker", "date", F.coalesce("trades", F.lit(False)).alias("trades"),
+                       ordinal.alias("ordinal")).where(F.col("ordinal").isNotNull())
     series = Window.partitionBy("ticker").orderBy("date")
     gaps = (bars.select("ticker", "date", "trades", "ordinal",
                         F.lag("ordinal").over(series).alias("prev_ordinal"))

@@ -151,3 +151,11 @@ def test_quality_report_totals(spark):
     df = landed(spark, [dict(), dict(), dict(close="0"), dict(day="16"), dict(ticker="BBB")])
     (r,) = reports.quality_report(df).collect()
     assert (r["rows_in"], r["rows_valid"], r["rows_out"], r["rows_dropped"]) == (5, 4, 2, 3)
+
+
+def test_missing_bars_with_history_outside_the_calendar(spark):
+    cal = spark.createDataFrame(
+        [(D + dt.timedelta(days=i), "full") for i in range(5)], "day date, session string")
+    silver = kpis_silver(spark, [-3, 2, 9])
+    got = sorted(r["date"] for r in reports.missing_bars(silver, cal).collect())
+    assert got == [D, D + dt.timedelta(days=1), D + dt.timedelta(days=3), D + dt.timedelta(days=4)]
