@@ -80,22 +80,27 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_pct(spark: SparkSession, root: str, periods: int = 5) -> DataFrame:
+    """Percent change of close against `periods` rows earlier, per ticker."""
     return kpis.return_series(silver_from_feed(spark, root), periods)
 
 
 def moving_average(spark: SparkSession, root: str, rows: int = 20, scale: int = 2) -> DataFrame:
+    """Trailing mean of finite closes over up to `rows` rows, rounded to `scale` places."""
     return kpis.moving_average_series(silver_from_feed(spark, root), rows, scale)
 
 
 def trend_signal(spark: SparkSession, root: str, fast: int = 20, slow: int = 100) -> DataFrame:
+    """Fast and slow trailing means and the trend state (bullish/bearish/neutral) they imply."""
     return kpis.trend_signal_series(silver_from_feed(spark, root), fast, slow)
 
 
 def volume_spike_flag(spark: SparkSession, root: str, factor=3) -> DataFrame:
+    """The 30-row volume baseline and whether volume exceeds `factor` times it."""
     return kpis.volume_spike_series(silver_from_feed(spark, root), factor)
 
 
 def volume_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Each Gold bar's volume over its 30-row baseline, rounded to 2 places."""
     return dash.with_volume_ratio(gold_from_feed(spark, root))
 
 
@@ -107,59 +112,73 @@ def gold_as_of(spark: SparkSession, root: str, as_of=dt.date(2023, 12, 29)) -> D
 # -- Dashboards ----------------------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every Gold row on the table-wide latest date."""
     return dash.latest_snapshot(gold_from_feed(spark, root))
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Latest close, day change and trend signal per ticker, by ticker."""
     return dash.latest_prices(gold_from_feed(spark, root))
 
 
 def price_history(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Close and both averages for the last calendar year, by ticker then date."""
     return dash.price_history(gold_from_feed(spark, root), today)
 
 
 def price_history_filtered(spark: SparkSession, root: str, tickers=("ZQZV",),
                            start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31)) -> DataFrame:
+    """Price history for chosen tickers and an inclusive date range."""
     return dash.price_history_filtered(gold_from_feed(spark, root), tickers, start, end)
 
 
 def return_heatmap(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Daily return of every ticker over the last 30 calendar days, by date then ticker."""
     return dash.return_heatmap(gold_from_feed(spark, root), today)
 
 
 def spike_alerts(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Volume spikes of the last 30 calendar days with their ratio, newest first."""
     return dash.spike_alerts(gold_from_feed(spark, root), today)
 
 
 def monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers by 30-row return on the latest date, highest first, nulls first."""
     return dash.monthly_ranking(gold_from_feed(spark, root))
 
 
 def range_history(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Intraday range over the last 90 calendar days, by ticker then date."""
     return dash.range_history(gold_from_feed(spark, root), today)
 
 
 def signal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Signal, close and both averages per ticker on the latest date."""
     return dash.signal_summary(gold_from_feed(spark, root))
 
 
 def signal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tickers per trend signal on the latest date."""
     return dash.signal_split(gold_from_feed(spark, root))
 
 
 def signal_split_history(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers per trend signal on every date of Gold."""
     return dash.signal_split_history(gold_from_feed(spark, root))
 
 
 def signal_split_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-date signal split by the security master's sector."""
     return dash.signal_split_by_sector(gold_from_feed(spark, root), tables.symbols(spark, root))
 
 
 def universe_latest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-prices tile for tracked symbols, with issuer name and sector."""
     return dash.universe_latest_prices(gold_from_feed(spark, root), tables.symbols(spark, root))
 
 
 def return_matrix(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Heatmap grid: one row per date, one column per ticker, over the last 30 days."""
     return dash.return_matrix(gold_from_feed(spark, root), today)
 
 
@@ -174,6 +193,7 @@ def signal_crossings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_period(spark: SparkSession, root: str, today=TODAY, days: int = 7) -> DataFrame:
+    """Gold rows from `today` minus `days` calendar days on, with no upper bound."""
     return dash.trailing(gold_from_feed(spark, root), today, days=days)
 
 
@@ -292,6 +312,7 @@ def publish_serving(spark: SparkSession, root: str) -> DataFrame:
 # -- Incremental cleaning and rebuilds ----------------------------------------------------
 
 def _lake(spark: SparkSession) -> lake_io.Lake:
+    """A new lake (bronze/silver/gold/serving) under the shared scratch folder."""
     return lake_io.Lake.under(scratch_path(spark, "lake"))
 
 
@@ -318,6 +339,7 @@ def empty_day_skip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_at(feed: DataFrame, day) -> tuple[DataFrame, DataFrame]:
+    """Landed rows filed before run date `day`, and those filed on it."""
     rd = reports.run_date()
     cut = F.lit(day).cast("date")
     return feed.where(rd < cut), feed.where(rd == cut)
