@@ -29,6 +29,7 @@ def _date(text: str) -> dt.date:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job on the active session, return 0."""
     parser = argparse.ArgumentParser(prog="marketlake")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily-run")

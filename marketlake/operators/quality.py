@@ -57,6 +57,7 @@ def in_range() -> Column:
 
 
 def is_valid() -> Column:
+    """Both validation rules: required fields present and values in range."""
     return has_required() & in_range()
 
 

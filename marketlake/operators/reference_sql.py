@@ -378,6 +378,7 @@ def gold_sql_over(feed: str, extra_typed: str | None = None, max_date: str | Non
 
 
 def silver_sql_over(feed: str) -> str:
+    """The Silver CTE chain over landed rows taken from the query `feed`."""
     return SILVER_SQL.replace("  FROM bar_feed\n)", "  FROM (" + feed + ")\n)", 1)
 
 

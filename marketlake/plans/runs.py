@@ -23,6 +23,7 @@ from marketlake.sources.lake import Lake
 
 
 def yesterday_utc() -> dt.date:
+    """The default run date: yesterday in UTC."""
     return (dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=1)).date()
 
 

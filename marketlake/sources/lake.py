@@ -120,6 +120,7 @@ def write_serving_parquet(rows: DataFrame, root: str) -> None:
 
 
 def read_serving_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The Parquet copy of the serving table with the serving schema."""
     from marketlake.schemas import SERVING_SCHEMA
     return spark.read.schema(SERVING_SCHEMA).parquet(root).select(*SERVING_COLUMNS)
 

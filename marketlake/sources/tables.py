@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table `name` lives in the folder `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -34,16 +35,20 @@ def bar_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor responses as fetched: symbol, bar time, prices, volume, fetch time."""
     return read_table(spark, root, "vendor_bars")
 
 
 def symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The security master: one row per ticker, with sector and universe flag."""
     return read_table(spark, root, "symbols")
 
 
 def market_days(spark: SparkSession, root: str) -> DataFrame:
+    """The exchange calendar: one row per day with its session."""
     return read_table(spark, root, "market_days")
 
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table as it stands before a load."""
     return read_table(spark, root, "kpi_snapshot")
