@@ -386,11 +386,13 @@ def backfill_range(spark: SparkSession, root: str, first=dt.date(2016, 1, 1),
 
 
 def daily_run(spark: SparkSession, root: str, day=dt.date(2025, 12, 31), ingest_ts=None) -> DataFrame:
-    """One scheduled run for `day` on top of the landing zone's earlier run dates."""
+    """One scheduled run for `day` on top of the layers the landing zone's earlier run
+    dates produced (Silver and Gold), refreshing Gold in place for what `day` changes."""
     feed = tables.bar_feed(spark, root)
     before_rows, day_rows = _split_at(feed, day)
     lake = _lake(spark)
     refine.refine(spark, before_rows, lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold, as_of=day)
     out = runs.daily_run(spark, tables.vendor_bars(spark, root), tables.symbols(spark, root),
                          tables.market_days(spark, root), lake, day, ingest_ts,
                          extra_landed=day_rows)

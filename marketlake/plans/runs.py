@@ -14,12 +14,14 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.plans import build, refine
 from marketlake.plans.land import land
 from marketlake.sources import bronze
 from marketlake.sources import lake as lake_io
 from marketlake.sources.lake import Lake
+from marketlake.sources.storage import remove_own
 
 
 def yesterday_utc() -> dt.date:
@@ -33,8 +35,11 @@ def daily_run(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, c
     """Land, refine and build for one run date (default: yesterday in UTC).
 
     `extra_landed` are text rows already in the landing zone for this run date
-    (other sources); they are landed alongside the vendor's rows. Returns the landing
-    tally, the cleaning counts and the stored Gold.
+    (other sources); they are landed alongside the vendor's rows. When Gold already
+    exists, only the tickers whose bars changed are recomputed (from their earliest
+    change), which gives the same table as a full rebuild; otherwise Gold is built
+    from Silver up to the run date. The serving table is then replaced. Returns the
+    landing tally, the cleaning counts and the stored Gold.
     """
     run_date = run_date or yesterday_utc()
     ingest_ts = ingest_ts or f"{run_date:%Y-%m-%d}T18:00:00"
@@ -43,8 +48,17 @@ def daily_run(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, c
     tally = land(spark, vendor_rows, symbols, calendar, lake.bronze,
                  run_date, run_date + dt.timedelta(days=1), ingest_ts)
     landed = bronze.read_bronze(spark, lake.bronze, days=[run_date])
-    cleaned = refine.refine(spark, landed, lake.silver)
-    gold = build.build_gold(spark, lake.silver, lake.gold, as_of=run_date, serving_root=lake.serving)
+    has_gold = lake_io.exists(spark, lake.gold)
+    cleaned = refine.refine(spark, landed, lake.silver, track_changes=has_gold)
+    if has_gold:
+        if cleaned.changed_path and cleaned.changed_bars:
+            changed = spark.read.parquet(cleaned.changed_path)
+            build.refresh_gold(spark, lake.silver, lake.gold, changed.where(F.col("date") <= F.lit(run_date)))
+        remove_own(spark, cleaned.changed_path)
+        gold = lake_io.read_gold(spark, lake.gold)
+        build.publish(spark, gold, lake.serving)
+    else:
+        gold = build.build_gold(spark, lake.silver, lake.gold, as_of=run_date, serving_root=lake.serving)
     return {"landing": tally, "cleaning": cleaned, "gold": gold}
 
 
