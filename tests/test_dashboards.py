@@ -75,3 +75,12 @@ def test_signal_splits_and_matrix(spark):
     assert sum(r["tickers"] for r in hist) == 4
     m = dash.return_matrix(g.withColumn("daily_return_pct", g["close"]), TODAY)
     assert m.columns == ["date", "A", "B", "C"] and m.count() == 2
+
+
+def test_empty_period_gives_empty_results(spark):
+    g = gold(spark, [dict(ticker="A"), dict(ticker="B")])
+    later = TODAY + dt.timedelta(days=400)
+    m = dash.return_matrix(g, later)
+    assert m.columns == ["date"] and m.count() == 0
+    assert dash.spike_alerts(g, later).count() == 0
+    assert dash.price_history(g, later).count() == 0
