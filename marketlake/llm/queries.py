@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, token_planes
+from marketlake.llm import exact_dedup, mixing, token_planes
 from marketlake.sources.storage import scratch_path
 from marketlake.sources.tables import read_table
 
@@ -42,3 +42,16 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
         .alias("text_sha256"))
     return exact_dedup.exact_copies(docs).select(
         "row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document; documents that are labelled
+    as good are drawn twice as readily as unlabelled ones, and bad ones half as readily."""
+    quality = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"))
+    docs = read_table(spark, tables, "documents").join(quality, "doc_id", "left").select(
+        "doc_id", "text", "source", F.when(F.col("quality") == 1, 2.0)
+        .when(F.col("quality") == 0, 0.5).otherwise(1.0).alias("weight"))
+    return mixing.mix_plan(docs).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"))
