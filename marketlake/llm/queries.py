@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, mixing, token_planes
+from marketlake.llm import exact_dedup, mixing, pieces, quality, token_planes
 from marketlake.sources.storage import scratch_path
 from marketlake.sources.tables import read_table
 
@@ -55,3 +55,30 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_plan(docs).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they spell its exact text again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def held_out() -> Column:
+    """True for the fifth of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+#: Documents that score below this are rejected.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables, "documents")
+    model = quality.train(docs, read_table(spark, tables, "labels").where(~held_out()))
+    return quality.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
