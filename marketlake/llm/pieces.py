@@ -50,14 +50,17 @@ class Pieces:
             self._spelled[i] = piece.encode()
         for b, i in enumerate(self._bytes):
             self._spelled[i] = bytes([b])
-        self._starts = {piece[:n] for piece in self._pieces for n in range(1, len(piece) + 1)}
+        # Every beginning of a piece, with None where it is no piece itself.
+        self._starts = {piece[:n]: None for piece in self._pieces for n in range(1, len(piece))}
+        self._starts |= self._pieces
         self._longest = max(map(len, self._pieces))
         self._unknown = min(score for score, _ in self._pieces.values()) - UNKNOWN_PENALTY
-        # A cut that no piece spans is a boundary of every path: before a space that follows
-        # a letter, and around line ends.
+        # Two letters that no piece has side by side are a boundary of every path.
+        self._joined = {piece[n:n + 2] for piece in self._pieces for n in range(len(piece) - 1)}
         cuttable = not any(" " in piece.lstrip(" ") or "\n" in piece for piece in self._pieces)
         self._words = re.compile(r" *[^ \n]+| +|\n+" if cuttable else r"(?s).+")
         self._known: dict[str, bytes] = {}
+        self._known_parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers; none for an empty text."""
@@ -68,22 +71,33 @@ class Pieces:
                          for word in self._words.findall(" " + text)])
 
     def _word(self, word: str) -> bytes:
-        ids = np.array([i for run in self.stream(word) for i in run], "<i4").tobytes()
+        """The ids of one word, put together from the parts between its sure boundaries."""
+        known, joined, start, ids = self._known_parts, self._joined, 0, b""
+        for at in range(1, len(word) + 1):
+            if word[at - 1:at + 1] not in joined:
+                part = word[start:at]
+                found = known.get(part)
+                if found is None:
+                    found = np.array([i for run in self.stream(part) for i in run], "<i4").tobytes()
+                    if len(part) <= 64 and len(known) < _KEPT:
+                        known[part] = found
+                ids += found
+                start = at
         if len(word) <= 64 and len(self._known) < _KEPT:
             self._known[word] = ids
         return ids
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Runs of final ids, each handed out as soon as every surviving path agrees on it."""
-        pieces, starts, n, longest = self._pieces, self._starts, len(text), self._longest
+        starts, n, longest = self._starts, len(text), self._longest
         best: dict[int, float] = {0: 0.0}
         back: dict[int, tuple[int, int]] = {}  # end of a piece: its start and id, -1 if unknown
         done, check = 0, 4 * longest
         for at in range(n):
             score = best.pop(at)
             end, one = at + 1, False
-            while end <= n and (part := text[at:end]) in starts:
-                if found := pieces.get(part):
+            while end <= n and (found := starts.get(text[at:end], 0)) != 0:
+                if found:
                     one = one or end == at + 1
                     total = score + found[0]
                     if end not in best or total > best[end]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, mixing, pieces, quality, token_planes
+from marketlake.llm import exact_dedup, mixing, pieces, quality, token_planes, vectors
 from marketlake.sources.storage import scratch_path
 from marketlake.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way, and which vector of each stays."""
+    return vectors.near_vectors(read_table(spark, tables, "embeddings"))
