@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, mixing, pieces, quality, token_planes, vectors
+from marketlake.llm import (
+    exact_dedup, mixing, near_dedup, pieces, quality, token_planes, vectors)
 from marketlake.sources.storage import scratch_path
 from marketlake.sources.tables import read_table
 
@@ -87,3 +88,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings that point almost the same way, and which vector of each stays."""
     return vectors.near_vectors(read_table(spark, tables, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose texts are nearly the same, and which of each stays."""
+    return near_dedup.near_duplicates(read_table(spark, tables, "documents"))
