@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
-    exact_dedup, mixing, near_dedup, pieces, quality, token_planes, vectors)
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    pieces,
+    pseudonyms,
+    quality,
+    token_planes,
+    token_rollups,
+    vectors,
+)
 from marketlake.sources.storage import scratch_path
 from marketlake.sources.tables import read_table
 
@@ -93,3 +103,32 @@ def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose texts are nearly the same, and which of each stays."""
     return near_dedup.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def pseudonyms_in_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced. The key comes from PSEUDONYM_KEY; without
+    it, a fixed key gives pseudonyms that can be reproduced but also reversed by anyone."""
+    key = os.environ.get("PSEUDONYM_KEY", "not a secret").encode()[:64]
+    return pseudonyms.pseudonymise_texts(read_table(spark, tables, "documents"), key).select(
+        "doc_id", F.size("kinds").cast("long").alias("n_values"), "kinds", "text")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document's text says about its license."""
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return licenses.scan_licenses(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        listed(F.col("phrase_labels")).alias("base_labels"),
+        listed(F.concat("phrase_labels", "notice_labels")).alias("labels"), "score")
+
+
+def token_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version: the whole corpus goes in
+    as one batch, then documents labelled as toxic are withdrawn in another."""
+    store = scratch_path(spark, "token-totals")
+    counts = token_rollups.count_tokens(read_table(spark, tables, "documents"), tokenizer_file(
+        "byte_bpe_50k.json").decode(), "byte_bpe_50k")
+    token_rollups.apply_batch(spark, store, "corpus", upserts=counts)
+    token_rollups.apply_batch(spark, store, "toxic", deletes=read_table(spark, tables, "labels").where(
+        "toxic = 1").select("doc_id"))
+    return token_rollups.totals(spark, store)
