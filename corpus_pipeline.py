@@ -42,7 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or more."""
-    plan = mixing.mix_plan(docs.withColumn("weight", F.lit(1.0))).where("copies > 0").select(
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+                        F.lit(1.0).alias("weight"))
+    plan = mixing.mix_plan(sizes).where("copies > 0").select(
         "doc_id", "copies").distinct()
     return docs.join(plan, "doc_id").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)

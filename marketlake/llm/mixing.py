@@ -60,17 +60,17 @@ def source_targets(sizes: DataFrame, total_share: float, max_epochs: float,
 
 def mix_plan(docs: DataFrame, total_share: float = 1.5, max_epochs: float = 2.0,
              seed: int = 17) -> DataFrame:
-    """How often the mix takes each row of `docs` (doc_id, text, source, weight).
+    """How often the mix takes each row of `docs` (doc_id, source, size, weight).
 
-    Returns doc_id, source, size, source_size, target, copies. `weight` is the document's
-    quality weight; null, negative or zero counts as 1. Documents without words are taken in
+    Returns doc_id, source, size, source_size, target, copies. `size` is the
+    document's number of words, `weight` its quality weight; null, negative or zero counts as 1. Documents without words are taken in
     complete epochs only. Rows with the same doc_id share their key. A null source is a source
     of its own. An empty table gives an empty plan.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(1.0)
     sized = stage(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
+        "doc_id", "source", "size",
         (-F.log(uniform) / weight).alias("key"))
         .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)), "mix-sizes")
 

@@ -60,9 +60,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     as good are drawn twice as readily as unlabelled ones, and bad ones half as readily."""
     quality = read_table(spark, tables, "labels").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
-    docs = read_table(spark, tables, "documents").join(quality, "doc_id", "left").select(
-        "doc_id", "text", "source", F.when(F.col("quality") == 1, 2.0)
-        .when(F.col("quality") == 0, 0.5).otherwise(1.0).alias("weight"))
+    sizes = read_table(spark, tables, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = sizes.join(quality, "doc_id", "left").withColumn(
+        "weight", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0))
     return mixing.mix_plan(docs).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
