@@ -28,18 +28,19 @@ def components(links: DataFrame) -> DataFrame:
     """For `links` (a, b): id and component_id, the smallest id that links lead to.
 
     Ids without links have no row; links with null or with one id twice count for nothing.
-    Large and small stars alternate until nothing changes, which takes about as many steps as
-    the logarithm of the number of ids. Minima are combined before each shuffle, so an id with
+    Large and small stars alternate until each component is a star around its smallest id, which
+    takes about as many steps as the logarithm of the number of ids. Minima are combined before each shuffle, so an id with
     any number of links is no hot spot.
     """
     links = stage(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
     while True:
         links = stage(_small_star(_large_star(links)), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = links.select("a", F.lit(1).alias("leaf"), F.lit(0).alias("hub")).unionByName(
+            links.select(F.col("b").alias("a"), F.lit(0).alias("leaf"), F.lit(1).alias("hub")))
+        no_star = ends.groupBy("a").agg(F.sum("leaf").alias("leaf"), F.max("hub").alias("hub")).where(
+            "leaf + hub > 1")
+        if no_star.isEmpty():
             break
-        state = now
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())

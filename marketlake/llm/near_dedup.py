@@ -31,7 +31,7 @@ WORDS, LEAST = 5, 0.8
 #: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
 SKETCHES, IN_SKETCH = 16, 4
 #: Members of a bucket that each is compared with, besides the first.
-NEXT = 3
+NEXT = 6
 
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, "u8")[:, None] * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -191,6 +191,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = sketched.groupBy("sketch").count().where("count > 1").select("sketch")
     members = stage(sketched.join(shared, "sketch"), "sketch-buckets")
 
+    # A merge join at any size: the ids can be a large part of all documents.
+    texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).hint("merge").join(
+        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "bucket-texts")
+
     checked = links = groups = None
     turn = 0
     while True:
@@ -201,9 +205,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if checked is not None:
             pairs = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
         pairs = stage(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                      .join(wanted, "doc_id"), "pair-texts")
         found = stage(
             pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
