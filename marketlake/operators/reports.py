@@ -142,7 +142,10 @@ def missing_bars(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     day, so ranking it in one partition is bounded.
     """
     by_day = Window.orderBy("day")
-    cal = (calendar.select("day", (F.col("session") != "closed").alias("trades"))
+    # A day that the calendar lacks is no trading day; it takes the ordinal of the day before.
+    days = calendar.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    cal = (days.join(calendar.select("day", "session"), "day", "left")
+           .withColumn("session", F.coalesce("session", F.lit("closed"))).select("day", (F.col("session") != "closed").alias("trades"))
            .withColumn("ordinal", F.sum(F.col("trades").cast("int")).over(
                by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     ordinals = cal.where("trades").select(F.col("ordinal"), F.col("day").alias("missing_day"))

@@ -99,6 +99,12 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """Number of rows and an order-free hash of them: a chunk with new rows is run again."""
+    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{total or 0}"
+
+
 def backfill(spark: SparkSession, landed: DataFrame, lake: Lake, first: dt.date, last: dt.date,
              chunk: str | None = None,
              on_chunk_done: Callable[[dt.date, dt.date], None] | None = None) -> DataFrame:
@@ -110,10 +116,11 @@ def backfill(spark: SparkSession, landed: DataFrame, lake: Lake, first: dt.date,
     their bar date is earlier.
     """
     for lo, hi in _chunks(first, last, chunk):
-        marker = _marker(lake, first, last, lo, hi)
+        rows = refine.for_run_dates(landed, first=lo, last=hi)
+        marker = f"{_marker(lake, first, last, lo, hi)}-{_fingerprint(rows)}"
         if lake_io.exists(spark, marker):
             continue
-        refine.refine(spark, refine.for_run_dates(landed, first=lo, last=hi), lake.silver)
+        refine.refine(spark, rows, lake.silver)
         _touch(spark, marker)
         if on_chunk_done is not None:
             on_chunk_done(lo, hi)

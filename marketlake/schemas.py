@@ -93,18 +93,3 @@ VENDOR_COLUMNS = ["symbol", "bar_time", "open", "high", "low", "close", "volume"
 
 # Landed shape of a vendor response: typed values, stamped with ticker and ingestion time.
 LANDED_COLUMNS = ["date", "open", "high", "low", "close", "volume", "ticker", "ingest_ts"]
-
-# The default universe: the eleven sector funds with their sectors.
-DEFAULT_UNIVERSE = [
-    ("XLK", "Technology"),
-    ("XLF", "Financials"),
-    ("XLE", "Energy"),
-    ("XLV", "Health Care"),
-    ("XLI", "Industrials"),
-    ("XLP", "Consumer Staples"),
-    ("XLY", "Consumer Discretionary"),
-    ("XLB", "Materials"),
-    ("XLRE", "Real Estate"),
-    ("XLU", "Utilities"),
-    ("XLC", "Communication Services"),
-]

@@ -2,8 +2,8 @@
 
 The serving table is replaced on every full load. With `truncate=True` the table is
 emptied instead of dropped, so its primary key, indexes and grants survive the load.
-Writes go out in batches from every task in parallel; `num_partitions` caps the
-number of concurrent connections the database sees.
+Writes go out in batches from every task in parallel, one connection each; where the
+database can't take that many, `connections` says how many it can.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from marketlake.schemas import SERVING_COLUMNS, SERVING_SCHEMA
 
 
 def publish_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
-                 truncate: bool = True, num_partitions: int = 8, batch_size: int = 10000) -> None:
+                 truncate: bool = True, connections: int | None = None, batch_size: int = 10000) -> None:
     """Replace the serving table's content with `rows` (serving columns)."""
     props = dict(properties or {})
-    (rows.select(*SERVING_COLUMNS)
-        .coalesce(num_partitions)
-        .write.mode("overwrite")
+    served = rows.select(*SERVING_COLUMNS)
+    if connections:
+        served = served.coalesce(connections)
+    (served.write.mode("overwrite")
         .option("truncate", str(truncate).lower())
         .option("batchsize", str(batch_size))
         .jdbc(url, table, properties=props))

@@ -159,3 +159,11 @@ def test_missing_bars_with_history_outside_the_calendar(spark):
     silver = kpis_silver(spark, [-3, 2, 9])
     got = sorted(r["date"] for r in reports.missing_bars(silver, cal).collect())
     assert got == [D, D + dt.timedelta(days=1), D + dt.timedelta(days=3), D + dt.timedelta(days=4)]
+
+
+def test_missing_bars_after_a_bar_on_a_day_the_calendar_lacks(spark):
+    cal = spark.createDataFrame(
+        [(D + dt.timedelta(days=i), "full") for i in (0, 2, 3, 4)], "day date, session string")
+    silver = kpis_silver(spark, [1, 4])
+    got = sorted(r["date"] for r in reports.missing_bars(silver, cal).collect())
+    assert got == [D + dt.timedelta(days=2), D + dt.timedelta(days=3)]

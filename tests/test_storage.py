@@ -206,3 +206,11 @@ def test_compaction_keeps_rows_and_merges_files(spark):
     assert build.compact_gold(spark, lake.gold, spark.createDataFrame([("AAA",)], "ticker string")) == 1
     assert len(glob.glob(f"{lake.gold}/ticker=AAA/*.parquet")) == 1
     assert same_bag(rows_of(lake_io.read_gold(spark, lake.gold)), before)
+
+
+def test_repeated_backfill_takes_in_new_rows(spark):
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+    lake = lake_io.Lake.under(fresh_dir())
+    runs.backfill(spark, landed_rows(spark, [dict()]), lake, first, last, chunk="year")
+    more = landed_rows(spark, [dict(), dict(ticker="BBB")])
+    assert runs.backfill(spark, more, lake, first, last, chunk="year").count() == 2
