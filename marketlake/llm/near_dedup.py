@@ -7,10 +7,12 @@ texts share a sketch if they have much in common in the same sequence. Texts tha
 candidates. A pair of them is linked if they share LEAST of their k-mers, and if an alignment of
 their words, within the band that this allows, finds them at least as similar.
 
-Copies of a text are handled as one. In each bucket of texts with the same sketch, groups that
-are already connected are stood for by one member, which is compared with the bucket's first
-and with its next few. Rounds of this go on, with other members standing in, until one finds no
-new link. So the work grows with a bucket's size, not with its square.
+Copies of a text are handled as one. Each text is first compared with one other: the smallest id
+that leads a bucket of texts with the same sketch, and that a short signature of the k-mers finds
+alike. In later rounds, groups that are connected by then are stood for by one member of theirs in
+each bucket, which is compared with the bucket's first and with its next few. Rounds go on, with
+other members standing in, until one finds no new link. So the work grows with a bucket's size,
+not with its square, and texts are only fetched for pairs that are likely to be linked.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import normal_text
@@ -31,7 +34,10 @@ WORDS, LEAST = 5, 0.8
 #: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
 SKETCHES, IN_SKETCH = 16, 4
 #: Members of a bucket that each is compared with, besides the first.
-NEXT = 6
+NEXT = 24
+#: Columns of a signature: 64 bins of k-mers, 4 bits for each, in four integers. At a similarity
+#: of 0.8 about 52 of 64 bins are equal, with a deviation of 3; pairs with under 40 are left out.
+SIGNATURE = ("s0", "s1", "s2", "s3")
 
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, "u8")[:, None] * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -76,9 +82,18 @@ def kmers(words: np.ndarray) -> np.ndarray:
     return h
 
 
-def sketches(text: str) -> np.ndarray:
-    """SKETCHES hashes; none for a text without words."""
-    h = kmers(word_hashes(text))
+def signature(h: np.ndarray) -> np.ndarray:
+    """Four integers that hold, for each of 64 bins, 4 bits of its smallest k-mer; 0 if empty."""
+    h = np.sort(h)
+    bins = (h >> np.uint64(58)).astype(np.intp)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    bits = np.zeros(64, "u8")
+    bits[bins[first]] = _mixed(h[first]) % np.uint64(15) + np.uint64(1)
+    return np.bitwise_or.reduce(bits.reshape(4, 16) << np.arange(0, 64, 4, dtype="u8"), axis=1)
+
+
+def sketches(h: np.ndarray) -> np.ndarray:
+    """SKETCHES hashes of a text's k-mers; none for a text without words."""
     if not len(h):
         return h
     ranked = _mixed(h * _ORDERS)
@@ -137,10 +152,12 @@ def similar(a: np.ndarray, b: np.ndarray, ka: np.ndarray, kb: np.ndarray) -> boo
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = [sketches(t or "").view("i8") for t in batch["text"].to_pylist()]
+        of_texts = [kmers(word_hashes(t or "")) for t in batch["text"].to_pylist()]
+        signatures = np.array([signature(h) for h in of_texts], "u8").reshape(-1, 4).view("i8")
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["same"], pa.array(out, pa.list_(pa.int64()))],
-            names=["doc_id", "same", "sketches"])
+            [batch["doc_id"], batch["same"], *map(pa.array, signatures.T.copy()),
+             pa.array([sketches(h).view("i8") for h in of_texts], pa.list_(pa.int64()))],
+            names=["doc_id", "same", *SIGNATURE, "sketches"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,20 +175,42 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["a"], batch["b"], pa.array(found, pa.bool_())], names=["a", "b", "linked"])
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b), a < b, for `members` (sketch, id, component_id), linear in their number."""
-    one = members.groupBy("sketch", "component_id").agg(
-        F.min(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id")).alias("m"))
-    one = one.select("sketch", F.col("m.id").alias("id"))
-    size = one.groupBy("sketch").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+def _alike(a: str, b: str) -> Column:
+    """Whether the signatures in the structs `a` and `b` agree in five eighths of the bins in use."""
+    def bins(bits: Column) -> Column:
+        for step in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    pairs = [(F.col(f"{a}.{s}"), F.col(f"{b}.{s}")) for s in SIGNATURE]
+    differ = sum((bins(x.bitwiseXOR(y)) for x, y in pairs), F.lit(0))
+    used = sum((bins(x.bitwiseOR(y)) for x, y in pairs), F.lit(0))
+    return 8 * differ <= 3 * used
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b: for each member b, the smallest id that leads a bucket and is alike."""
+    first = members.groupBy("sketch").agg(F.min("text").alias("first"))
+    return (members.join(first, "sketch").where(F.col("first.id") < F.col("text.id"))
+            .where(_alike("first", "text")).groupBy(F.col("text.id").alias("b"))
+            .agg(F.min("first.id").alias("a")).select("a", "b"))
+
+
+def _candidates(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b), a < b, of members of different groups, linear in the number of members."""
+    at = members.join(groups.withColumnRenamed("id", "member"), F.col("text.id") == F.col("member"), "left")
+    one = at.groupBy("sketch", F.coalesce("component_id", "text.id").alias("component_id")).agg(
+        F.min(F.struct(F.xxhash64("text.id", F.lit(turn)), "text")).alias("m"))
+    one = one.select("sketch", F.col("m.text").alias("text"))
+    size = one.groupBy("sketch").agg(F.count("*").alias("n"), F.min("text").alias("first")).where("n > 1")
     # Large buckets are dealt into parts of about 1,000, so that no task sorts one as a whole.
     dealt = one.join(size, "sketch").withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / 1000)))
-    order = Window.partitionBy("sketch", "part").orderBy("id")
-    others = F.array(F.col("first"), *[F.lead("id", n).over(order) for n in range(1, NEXT + 1)])
-    pairs = dealt.select("id", others.alias("others")).select("id", F.explode("others").alias("other"))
-    return pairs.where("id != other").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        "part", F.pmod(F.xxhash64("text.id"), F.ceil(F.col("n") / 1000)))
+    order = Window.partitionBy("sketch", "part").orderBy("text.id")
+    others = F.array(F.col("first"), *[F.lead("text", n).over(order) for n in range(1, NEXT + 1)])
+    pairs = dealt.select("text", others.alias("others")).select("text", F.explode("others").alias("other"))
+    return pairs.where("text.id != other.id").where(_alike("text", "other")).select(
+        F.least("text.id", "other.id").alias("a"), F.greatest("text.id", "other.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,43 +219,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     `group_id` is the smallest doc_id that links lead to, and that document is kept. White space
     only parts words. Null counts as empty, and texts without words are copies of each other.
     Rows with the same doc_id count as one document. A null doc_id is kept, in no group.
+    Tables that several steps read are persisted on the executors' disks, and made again if an
+    executor is lost; `spark.catalog.clearCache()` frees them once the result is written.
     """
     rows = docs.select("doc_id", "text", F.unhex(F.sha2(F.trim(normal_text(F.col("text"))), 256))
                        .alias("same"))
-    made = stage(rows.where("doc_id is not null").mapInArrow(
-        _sketched, "doc_id long, same binary, sketches array<long>"), "sketches")
-    classes = stage(made.groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.any_value("sketches").alias("sketches")), "text-classes")
-    sketched = classes.select("id", F.explode("sketches").alias("sketch"))
+    made = rows.where("doc_id is not null").mapInArrow(
+        _sketched, "doc_id long, same binary, s0 long, s1 long, s2 long, s3 long,"
+        " sketches array<long>").persist(StorageLevel.DISK_ONLY)
+    classes = made.groupBy("same").agg(
+        F.min("doc_id").alias("id"), *[F.any_value(s).alias(s) for s in (*SIGNATURE, "sketches")]
+    ).persist(StorageLevel.DISK_ONLY)
+    sketched = classes.select(F.struct("id", *SIGNATURE).alias("text"), F.explode("sketches").alias("sketch"))
     shared = sketched.groupBy("sketch").count().where("count > 1").select("sketch")
-    members = stage(sketched.join(shared, "sketch"), "sketch-buckets")
+    members = sketched.join(shared, "sketch").persist(StorageLevel.DISK_ONLY)
 
     # A merge join at any size: the ids can be a large part of all documents.
-    texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).hint("merge").join(
-        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "bucket-texts")
-
-    checked = links = groups = None
-    turn = 0
-    while True:
-        at = members.withColumn("component_id", F.col("id")) if groups is None else (
-            members.join(groups, "id", "left").withColumn(
-                "component_id", F.coalesce("component_id", "id")))
-        pairs = _candidates(at, turn)
-        if checked is not None:
-            pairs = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = stage(pairs, "pairs")
-        found = stage(
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).hint("merge").join(
+        members.select(F.col("text.id").alias("doc_id")).distinct(), "doc_id").persist(StorageLevel.DISK_ONLY)
+
+    pairs = checked = _leaders(members).persist(StorageLevel.DISK_ONLY)
+    groups, turn = None, 0
+    while not pairs.isEmpty():
+        new = (
             pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").sortWithinPartitions("a")
-            .mapInArrow(_verified, "a long, b long, linked boolean"), "checked-pairs")
-        new = found.where("linked").select("a", "b")
-        if new.isEmpty():
+            .mapInArrow(_verified, "a long, b long, linked boolean").where("linked").select("a", "b")
+            .persist(StorageLevel.DISK_ONLY))
+        if turn and new.isEmpty():
             break
-        checked = found if checked is None else checked.unionByName(found)
-        links = new if links is None else links.unionByName(new)
-        groups = components(links)
-        turn += 1
+        known = new if groups is None else new.unionByName(
+            groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
+        groups, turn = components(known), turn + 1
+        pairs = stage(_candidates(members, groups, turn).join(checked, ["a", "b"], "left_anti"), "pairs")
+        checked = checked.unionByName(pairs)
 
     ids = made.join(classes.select("same", "id"), "same").select("doc_id", "id")
     if groups is not None:
