@@ -7,12 +7,12 @@ texts share a sketch if they have much in common in the same sequence. Texts tha
 candidates. A pair of them is linked if they share LEAST of their k-mers, and if an alignment of
 their words, within the band that this allows, finds them at least as similar.
 
-Copies of a text are handled as one. Each text is first compared with one other: the smallest id
-that leads a bucket of texts with the same sketch, and that a short signature of the k-mers finds
-alike. In later rounds, groups that are connected by then are stood for by one member of theirs in
-each bucket, which is compared with the bucket's first and with its next few. Rounds go on, with
-other members standing in, until one finds no new link. So the work grows with a bucket's size,
-not with its square, and texts are only fetched for pairs that are likely to be linked.
+Copies of a text are handled as one. Each text is first compared with one other: of the smallest
+ids in its buckets of texts with the same sketch, the one whose short signature of k-mers is most
+alike. In later rounds, buckets are sorted so that similar texts are near each other, and each text
+is compared with the most alike of its neighbours that it is not connected with yet. Rounds go on,
+in other orders, until one finds no new link. So the work grows with a bucket's size, not with its
+square, and texts are only fetched for pairs that are likely to be linked.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import normal_text
@@ -33,8 +33,8 @@ WORDS, LEAST = 5, 0.8
 #: Sketches per text, and k-mers in a sketch. At a similarity of 0.8, a pair shares a given
 #: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
 SKETCHES, IN_SKETCH = 16, 4
-#: Members of a bucket that each is compared with, besides the first.
-NEXT = 24
+#: Neighbours in a sorted bucket, on either side, whose signatures are compared with a text's.
+NEXT = 32
 #: Columns of a signature: 64 bins of k-mers, 4 bits for each, in four integers. At a similarity
 #: of 0.8 about 52 of 64 bins are equal, with a deviation of 3; pairs with under 40 are left out.
 SIGNATURE = ("s0", "s1", "s2", "s3")
@@ -153,11 +153,12 @@ def similar(a: np.ndarray, b: np.ndarray, ka: np.ndarray, kb: np.ndarray) -> boo
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         of_texts = [kmers(word_hashes(t or "")) for t in batch["text"].to_pylist()]
+        lengths = pa.array([len(h) for h in of_texts], pa.int64())
         signatures = np.array([signature(h) for h in of_texts], "u8").reshape(-1, 4).view("i8")
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["same"], *map(pa.array, signatures.T.copy()),
+            [batch["doc_id"], batch["same"], lengths, *map(pa.array, signatures.T.copy()),
              pa.array([sketches(h).view("i8") for h in of_texts], pa.list_(pa.int64()))],
-            names=["doc_id", "same", *SIGNATURE, "sketches"])
+            names=["doc_id", "same", "n_kmers", *SIGNATURE, "sketches"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,42 +176,84 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["a"], batch["b"], pa.array(found, pa.bool_())], names=["a", "b", "linked"])
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether the signatures in the structs `a` and `b` agree in five eighths of the bins in use."""
+def _bins(a: str, b: str) -> tuple[Column, Column]:
+    """In how many bins the signatures in the structs `a` and `b` differ, and how many are in use."""
     def bins(bits: Column) -> Column:
         for step in (1, 2):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
         return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
     pairs = [(F.col(f"{a}.{s}"), F.col(f"{b}.{s}")) for s in SIGNATURE]
-    differ = sum((bins(x.bitwiseXOR(y)) for x, y in pairs), F.lit(0))
-    used = sum((bins(x.bitwiseOR(y)) for x, y in pairs), F.lit(0))
-    return 8 * differ <= 3 * used
+    return (sum((bins(x.bitwiseXOR(y)) for x, y in pairs), F.lit(0)),
+            sum((bins(x.bitwiseOR(y)) for x, y in pairs), F.lit(0)))
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two texts can be linked: their numbers of k-mers are close enough, and their
+    signatures agree in five eighths of the bins in use."""
+    differ, used = _bins(a, b)
+    n, m = F.col(f"{a}.n_kmers"), F.col(f"{b}.n_kmers")
+    return (F.least(n, m) >= LEAST * F.greatest(n, m)) & (8 * differ <= 3 * used)
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b: for each member b, the smallest id that leads a bucket and is alike."""
+    """Pairs (a, b), a < b: for each member b, the most alike of the texts that lead its buckets."""
     first = members.groupBy("sketch").agg(F.min("text").alias("first"))
+    differ, used = _bins("first", "text")
     return (members.join(first, "sketch").where(F.col("first.id") < F.col("text.id"))
             .where(_alike("first", "text")).groupBy(F.col("text.id").alias("b"))
-            .agg(F.min("first.id").alias("a")).select("a", "b"))
+            .agg(F.min(F.struct((differ / used).alias("apart"), "first.id")).alias("best"))
+            .select(F.col("best.id").alias("a"), "b"))
+
+
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come in the order of their buckets: pairs of each text with the most alike of the NEXT
+    before it, and of the NEXT after it, that are in its bucket but not in its group."""
+    def bins(bits: np.ndarray) -> np.ndarray:
+        for step in (1, 2):
+            bits = bits | bits >> np.uint64(step)
+        return np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=0, dtype="i8")
+
+    before = np.zeros((4 + len(SIGNATURE), 0), "i8")
+    for batch in batches:
+        rows = np.concatenate([before, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        before = rows[:, -NEXT:]
+        sketch, ids, group, n = rows[:4]
+        bits = rows[4:].view("u8")
+        found = []
+        after, back = np.ones(len(ids)), np.ones(len(ids))
+        to, fro = ids.copy(), ids.copy()
+        for step in range(1, min(NEXT, len(ids) - 1) + 1):
+            x, y = slice(None, -step), slice(step, None)
+            differ, used = bins(bits[:, x] ^ bits[:, y]), bins(bits[:, x] | bits[:, y])
+            fits = ((sketch[x] == sketch[y]) & (group[x] != group[y]) & (8 * differ <= 3 * used)
+                    & (np.minimum(n[x], n[y]) >= LEAST * np.maximum(n[x], n[y])))
+            apart = np.where(fits, differ / np.maximum(used, 1), 1.0)
+            for least, best, at, other in ((after, to, x, y), (back, fro, y, x)):
+                best[at] = np.where(apart < least[at], ids[other], best[at])
+                least[at] = np.minimum(apart, least[at])
+        for best in (to, fro):
+            found.append(np.stack([np.minimum(ids, best), np.maximum(ids, best)])[:, best != ids])
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def _candidates(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b), a < b, of members of different groups, linear in the number of members."""
+    """Pairs (a, b), a < b, of members of different groups, linear in the number of members.
+
+    Buckets are sorted by a part of the signatures, another one each turn, so that similar texts
+    are near each other. Partitions are ranges of that order, so a large bucket takes several.
+    """
+    order = F.element_at(F.array(*[F.col(f"text.{s}") for s in SIGNATURE]),
+                         (F.pmod(F.col("sketch") + turn, F.lit(len(SIGNATURE))) + 1).cast("int"))
+    turned = F.shiftleft(order, 20 * turn % 64).bitwiseOR(
+        F.shiftrightunsigned(order, (64 - 20 * turn % 64) % 64))
     at = members.join(groups.withColumnRenamed("id", "member"), F.col("text.id") == F.col("member"), "left")
-    one = at.groupBy("sketch", F.coalesce("component_id", "text.id").alias("component_id")).agg(
-        F.min(F.struct(F.xxhash64("text.id", F.lit(turn)), "text")).alias("m"))
-    one = one.select("sketch", F.col("m.text").alias("text"))
-    size = one.groupBy("sketch").agg(F.count("*").alias("n"), F.min("text").alias("first")).where("n > 1")
-    # Large buckets are dealt into parts of about 1,000, so that no task sorts one as a whole.
-    dealt = one.join(size, "sketch").withColumn(
-        "part", F.pmod(F.xxhash64("text.id"), F.ceil(F.col("n") / 1000)))
-    order = Window.partitionBy("sketch", "part").orderBy("text.id")
-    others = F.array(F.col("first"), *[F.lead("text", n).over(order) for n in range(1, NEXT + 1)])
-    pairs = dealt.select("text", others.alias("others")).select("text", F.explode("others").alias("other"))
-    return pairs.where("text.id != other.id").where(_alike("text", "other")).select(
-        F.least("text.id", "other.id").alias("a"), F.greatest("text.id", "other.id").alias("b")).distinct()
+    by = ("sketch", "turned", "id")
+    return (at.select("sketch", "text.id", F.coalesce("component_id", "text.id").alias("group"),
+                      "text.n_kmers", *[f"text.{s}" for s in SIGNATURE], turned.alias("turned"))
+            .repartitionByRange(*by).sortWithinPartitions(*by).drop("turned")
+            .mapInArrow(_nearest, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -225,12 +268,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.unhex(F.sha2(F.trim(normal_text(F.col("text"))), 256))
                        .alias("same"))
     made = rows.where("doc_id is not null").mapInArrow(
-        _sketched, "doc_id long, same binary, s0 long, s1 long, s2 long, s3 long,"
+        _sketched, "doc_id long, same binary, n_kmers long, s0 long, s1 long, s2 long, s3 long,"
         " sketches array<long>").persist(StorageLevel.DISK_ONLY)
     classes = made.groupBy("same").agg(
-        F.min("doc_id").alias("id"), *[F.any_value(s).alias(s) for s in (*SIGNATURE, "sketches")]
+        F.min("doc_id").alias("id"), *[F.any_value(s).alias(s) for s in ("n_kmers", *SIGNATURE, "sketches")]
     ).persist(StorageLevel.DISK_ONLY)
-    sketched = classes.select(F.struct("id", *SIGNATURE).alias("text"), F.explode("sketches").alias("sketch"))
+    sketched = classes.select(F.struct("id", "n_kmers", *SIGNATURE).alias("text"), F.explode("sketches").alias("sketch"))
     shared = sketched.groupBy("sketch").count().where("count > 1").select("sketch")
     members = sketched.join(shared, "sketch").persist(StorageLevel.DISK_ONLY)
 
