@@ -10,7 +10,7 @@ their words, within the band that this allows, finds them at least as similar.
 Copies of a text are handled as one. Each text is first compared with one other: of the smallest
 ids in its buckets of texts with the same sketch, the one whose short signature of k-mers is most
 alike. In later rounds, buckets are sorted so that similar texts are near each other, and each text
-is compared with the most alike of its neighbours that it is not connected with yet. Rounds go on,
+is compared with the most alike of its neighbours that are in groups with smaller ids. Rounds go on,
 in other orders, until one finds no new link. So the work grows with a bucket's size, not with its
 square, and texts are only fetched for pairs that are likely to be linked.
 """
@@ -208,7 +208,7 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come in the order of their buckets: pairs of each text with the most alike of the NEXT
-    before it, and of the NEXT after it, that are in its bucket but not in its group."""
+    before it, and of the NEXT after it, that are in its bucket and in a group with a smaller id."""
     def bins(bits: np.ndarray) -> np.ndarray:
         for step in (1, 2):
             bits = bits | bits >> np.uint64(step)
@@ -226,10 +226,10 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(1, min(NEXT, len(ids) - 1) + 1):
             x, y = slice(None, -step), slice(step, None)
             differ, used = bins(bits[:, x] ^ bits[:, y]), bins(bits[:, x] | bits[:, y])
-            fits = ((sketch[x] == sketch[y]) & (group[x] != group[y]) & (8 * differ <= 3 * used)
+            fits = ((sketch[x] == sketch[y]) & (8 * differ <= 3 * used)
                     & (np.minimum(n[x], n[y]) >= LEAST * np.maximum(n[x], n[y])))
-            apart = np.where(fits, differ / np.maximum(used, 1), 1.0)
             for least, best, at, other in ((after, to, x, y), (back, fro, y, x)):
+                apart = np.where(fits & (group[other] < group[at]), differ / np.maximum(used, 1), 1.0)
                 best[at] = np.where(apart < least[at], ids[other], best[at])
                 least[at] = np.minimum(apart, least[at])
         for best in (to, fro):
