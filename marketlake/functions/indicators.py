@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.util import as_column, finite_or_null
 
-# Decimal places kept from a close when it is averaged, and the largest close that is
-# averaged: closes are taken as their shortest decimal form with up to 18 places.
+# Decimal places kept from a close when it is averaged exactly: closes under 1e10 are taken
+# as their shortest decimal form with up to 18 places, larger ones as doubles.
 PRICE_UNIT_SCALE = 18
 PRICE_UNIT_TYPE = "decimal(28,18)"
 
@@ -44,13 +44,17 @@ def range_pct(high, low, scale: int = 4) -> Column:
 def price_units(close) -> Column:
     """A finite close as an exact integer count of 1e-18 units (decimal(38,0)).
 
-    NaN, infinities and closes of 1e10 or more give null, so they drop out of sums
-    and counts.
+    NaN, infinities and closes of 1e10 or more give null; `large_price` has the last.
     """
     dec = as_column(close).try_cast(PRICE_UNIT_TYPE)
     return (dec * F.lit(Decimal(10) ** PRICE_UNIT_SCALE)).cast("decimal(38,0)")
 
 
+def large_price(close) -> Column:
+    """A finite close that `price_units` has no room for, else null."""
+    return F.when(price_units(close).isNull(), finite_or_null(as_column(close)))
+
+
 def rounded_mean(total, count, scale: int, unit_scale: int = 0, as_double: bool = True) -> Column:
     """Mean `total / count` rounded half up to `scale` places, computed exactly.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.indicators import (
-    PRICE_UNIT_SCALE, pct_change, price_units, range_pct, rounded_mean, trend_signal, volume_spike,
+    PRICE_UNIT_SCALE, large_price, pct_change, price_units, range_pct, rounded_mean, trend_signal, volume_spike,
 )
 from marketlake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -83,6 +83,10 @@ def with_trailing(df: DataFrame, spec: TrailingSpec) -> DataFrame:
     for rows in sorted({r for r, _ in spec.price_means.values()}):
         second += [F.lag(_PRICE_SUM, rows, 0).over(series).alias(f"_price_sum_back_{rows}"),
                    F.lag(_PRICE_COUNT, rows, 0).over(series).alias(f"_price_count_back_{rows}")]
+        # Differences of running sums would lose small closes next to huge ones.
+        frame, large = series.rowsBetween(1 - rows, Window.currentRow), large_price(F.col("close"))
+        second += [F.sum(large / F.lit(float(rows))).over(frame).alias(f"_large_part_{rows}"),
+                   F.count(large).over(frame).alias(f"_large_count_{rows}")]
     for rows in sorted(set(spec.volume_means.values())):
         second.append(F.lag(_VOLUME_SUM, rows, 0).over(series).alias(f"_volume_sum_back_{rows}"))
     if second:
@@ -94,7 +98,12 @@ def with_trailing(df: DataFrame, spec: TrailingSpec) -> DataFrame:
     for name, (rows, scale) in spec.price_means.items():
         total = F.col(_PRICE_SUM) - F.col(f"_price_sum_back_{rows}")
         count = F.col(_PRICE_COUNT) - F.col(f"_price_count_back_{rows}")
-        out.append(rounded_mean(total, count, scale, unit_scale=PRICE_UNIT_SCALE).alias(name))
+        exact = rounded_mean(total, count, scale, unit_scale=PRICE_UNIT_SCALE)
+        # Parts are divided before they are added, so that a sum of doubles can't overflow.
+        large, n_large = F.col(f"_large_part_{rows}"), F.col(f"_large_count_{rows}")
+        n = count + n_large
+        rough = total.cast("double") / F.lit(10.0 ** PRICE_UNIT_SCALE) / n + large * (F.lit(float(rows)) / n)
+        out.append(F.when(n_large > 0, F.round(rough, scale)).otherwise(exact).alias(name))
     for name, rows in spec.volume_means.items():
         total = F.col(_VOLUME_SUM) - F.col(f"_volume_sum_back_{rows}")
         count = F.least(F.col(_ROW), F.lit(rows))

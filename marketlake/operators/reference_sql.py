@@ -75,7 +75,8 @@ units2 AS (
   SELECT *,
     CAST(trunc(dclose) AS HUGEINT) * CAST(1000000000000000000 AS HUGEINT)
       + CAST(CAST(dclose - trunc(dclose) AS DECIMAL(19,18)) * CAST(1000000000000000000 AS DECIMAL(19,0)) AS HUGEINT)
-      AS u
+      AS u,
+    CASE WHEN dclose IS NULL AND isfinite("close") THEN "close" END AS large
   FROM units
 ),
 win AS (
@@ -86,6 +87,10 @@ win AS (
     count(u) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n50,
     sum(u) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS s200,
     count(u) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS n200,
+    avg(large) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS large50,
+    count(large) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS m50,
+    avg(large) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS large200,
+    count(large) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS m200,
     sum(CAST(volume AS HUGEINT)) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sv,
     count(*) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS nv
   FROM units2
@@ -95,9 +100,13 @@ kp AS (
   SELECT "date", ticker, "open", "high", "low", "close", volume,
     {_rounded_pct('("close" - p1) / NULLIF(p1, 0) * 100')} AS daily_return_pct,
     {_rounded_pct('("close" - p30) / NULLIF(p30, 0) * 100')} AS monthly_return_pct,
-    CASE WHEN n50 > 0 THEN CAST((200 * s50 + n50 * CAST(1000000000000000000 AS HUGEINT))
+    CASE WHEN m50 > 0 THEN round(coalesce(s50, 0) / 1e18 / (n50 + m50)
+           + large50 * (m50 / (n50 + m50)), 2)
+         WHEN n50 > 0 THEN CAST((200 * s50 + n50 * CAST(1000000000000000000 AS HUGEINT))
          // (2 * n50 * CAST(1000000000000000000 AS HUGEINT)) AS DOUBLE) / 100 END AS ma_50,
-    CASE WHEN n200 > 0 THEN CAST((200 * s200 + n200 * CAST(1000000000000000000 AS HUGEINT))
+    CASE WHEN m200 > 0 THEN round(coalesce(s200, 0) / 1e18 / (n200 + m200)
+           + large200 * (m200 / (n200 + m200)), 2)
+         WHEN n200 > 0 THEN CAST((200 * s200 + n200 * CAST(1000000000000000000 AS HUGEINT))
          // (2 * n200 * CAST(1000000000000000000 AS HUGEINT)) AS DOUBLE) / 100 END AS ma_200,
     CAST((2 * sv + nv) // (2 * nv) AS BIGINT) AS avg_volume_30d,
     {_rounded_pct('("high" - "low") / NULLIF("low", 0) * 100')} AS high_low_range_pct
@@ -342,11 +351,13 @@ FROM silver WINDOW w AS (PARTITION BY ticker ORDER BY "date")"""
 
 
 def _trailing_mean_sql(rows: int, alias: str) -> str:
-    return f"""CASE WHEN count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW) > 0 THEN
-      CAST((200 * sum(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)
-            + count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW) * CAST(1000000000000000000 AS HUGEINT))
-        // (2 * count(u) OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)
-              * CAST(1000000000000000000 AS HUGEINT)) AS DOUBLE) / 100 END AS {alias}"""
+    frame = f"OVER (w ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+    return f"""CASE WHEN count(large) {frame} > 0 THEN
+      round(coalesce(sum(u) {frame}, 0) / 1e18 / (count(u) {frame} + count(large) {frame})
+            + avg(large) {frame} * (count(large) {frame} / (count(u) {frame} + count(large) {frame})), 2)
+    WHEN count(u) {frame} > 0 THEN
+      CAST((200 * sum(u) {frame} + count(u) {frame} * CAST(1000000000000000000 AS HUGEINT))
+        // (2 * count(u) {frame} * CAST(1000000000000000000 AS HUGEINT)) AS DOUBLE) / 100 END AS {alias}"""
 
 
 MOVING_AVERAGE_SQL = "WITH " + GOLD_SQL + f"""

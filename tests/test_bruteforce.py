@@ -89,3 +89,20 @@ def test_gold_matches_exact_brute_force(spark, seed, lengths):
                                       r["ma_200"], r["ma_signal"], r["avg_volume_30d"],
                                       r["volume_spike"], r["high_low_range_pct"]) for r in gold}
     assert got == want
+
+
+def test_means_take_closes_of_any_size(spark):
+    """Frames with closes too large for exact decimals still average every finite close."""
+    rnd = random.Random(5)
+    closes = [10.0, 2e10] + [rnd.choice([rnd.uniform(1, 900), 10 ** rnd.uniform(9, 300), float("inf")])
+                             for _ in range(230)] + [1.7e308] * 60 + [3.25] * 210
+    day = dt.date(2018, 1, 1)
+    rows = [(day + dt.timedelta(days=n), "T", None, None, None, close, 1, "x")
+            for n, close in enumerate(closes)]
+    gold = kpis.compute_kpis(spark.createDataFrame(rows, SILVER_SCHEMA)).orderBy("date").collect()
+    assert gold[1]["ma_50"] == 10000000005.0
+    for n, row in enumerate(gold):
+        for name, size in (("ma_50", 50), ("ma_200", 200)):
+            want = _mean(closes[max(0, n - size + 1):n + 1], 2)
+            assert math.isclose(row[name], want, rel_tol=1e-13), (n, name)
+    assert gold[-1]["ma_200"] == 3.25
