@@ -9,10 +9,10 @@ their words, within the band that this allows, finds them at least as similar.
 
 Copies of a text are handled as one. Each text is first compared with one other: of the smallest
 ids in its buckets of texts with the same sketch, the one whose short signature of k-mers is most
-alike. In later rounds, buckets are sorted so that similar texts are near each other, and each text
-is compared with the most alike of its neighbours that are in groups with smaller ids. Rounds go on,
-in other orders, until one finds no new link. So the work grows with a bucket's size, not with its
-square, and texts are only fetched for pairs that are likely to be linked.
+alike. That links most near copies. Then every pair of texts that share a bucket, are in different
+groups and have signatures that allow a link is compared, in square blocks of bounded size. A block
+only gives out links that join two groups, so no large group is written as pairs anywhere, and texts
+are only fetched for blocks in which they can be linked.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ WORDS, LEAST = 5, 0.8
 #: Sketches per text, and k-mers in a sketch. At a similarity of 0.8, a pair shares a given
 #: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
 SKETCHES, IN_SKETCH = 16, 4
-#: Neighbours in a sorted bucket, on either side, whose signatures are compared with a text's.
-NEXT = 32
+#: The most texts, and k-mers (on average), on each side of a block.
+BLOCK_TEXTS, BLOCK_KMERS = 2048, 1_000_000
+#: What names a block: its bucket, and the two parts of it that are compared.
+BLOCK = ("sketch", "low", "high")
 #: Columns of a signature: 64 bins of k-mers, 4 bits for each, in four integers. At a similarity
 #: of 0.8 about 52 of 64 bins are equal, with a deviation of 3; pairs with under 40 are left out.
 SIGNATURE = ("s0", "s1", "s2", "s3")
@@ -206,54 +208,127 @@ def _leaders(members: DataFrame) -> DataFrame:
             .select(F.col("best.id").alias("a"), "b"))
 
 
-def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come in the order of their buckets: pairs of each text with the most alike of the NEXT
-    before it, and of the NEXT after it, that are in its bucket and in a group with a smaller id."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows come in the order of their blocks: tables of whole blocks, and where each ends."""
+    def joined() -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_batches(waiting)
+        keys = np.stack([rows[c].to_numpy() for c in BLOCK])
+        return rows, np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(rows))
+
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.stack([batch[c].to_numpy() for c in BLOCK])
+        others = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+        cut = others[-1] + 1 if len(others) else 0
+        if cut:
+            waiting.append(batch.slice(0, cut))
+        if waiting and (cut or (last != keys[:, -1]).any()):
+            yield joined()
+            waiting = []
+        waiting.append(batch.slice(cut))
+        last = keys[:, -1]
+    if waiting:
+        yield joined()
+
+
+def _fits(rows: dict[str, np.ndarray], x: np.ndarray | int, y: np.ndarray) -> np.ndarray:
+    """Whether the texts at x and y are in different groups, this block is where they are compared,
+    and `_alike` holds for them."""
     def bins(bits: np.ndarray) -> np.ndarray:
         for step in (1, 2):
             bits = bits | bits >> np.uint64(step)
-        return np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=0, dtype="i8")
-
-    before = np.zeros((4 + len(SIGNATURE), 0), "i8")
-    for batch in batches:
-        rows = np.concatenate([before, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        before = rows[:, -NEXT:]
-        sketch, ids, group, n = rows[:4]
-        bits = rows[4:].view("u8")
-        found = []
-        after, back = np.ones(len(ids)), np.ones(len(ids))
-        to, fro = ids.copy(), ids.copy()
-        for step in range(1, min(NEXT, len(ids) - 1) + 1):
-            x, y = slice(None, -step), slice(step, None)
-            differ, used = bins(bits[:, x] ^ bits[:, y]), bins(bits[:, x] | bits[:, y])
-            fits = ((sketch[x] == sketch[y]) & (8 * differ <= 3 * used)
-                    & (np.minimum(n[x], n[y]) >= LEAST * np.maximum(n[x], n[y])))
-            for least, best, at, other in ((after, to, x, y), (back, fro, y, x)):
-                apart = np.where(fits & (group[other] < group[at]), differ / np.maximum(used, 1), 1.0)
-                best[at] = np.where(apart < least[at], ids[other], best[at])
-                least[at] = np.minimum(apart, least[at])
-        for best in (to, fro):
-            found.append(np.stack([np.minimum(ids, best), np.maximum(ids, best)])[:, best != ids])
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=-1, dtype="i8")
+
+    n, bits, part = rows["n_kmers"], rows["bits"], rows["part"]
+    return ((rows["group"][x] != rows["group"][y])
+            & ((part[x] != part[y]) | (rows["low"][x] == rows["high"][x]))
+            & (np.minimum(n[x], n[y]) >= LEAST * np.maximum(n[x], n[y]))
+            & (8 * bins(bits[x] ^ bits[y]) <= 3 * bins(bits[x] | bits[y])))
+
+
+def _columns(rows: pa.Table) -> dict[str, np.ndarray]:
+    columns = {c: rows[c].to_numpy() for c in ("id", "group", "n_kmers", "part", *BLOCK)}
+    return columns | {"bits": np.stack([rows[s].to_numpy() for s in SIGNATURE], axis=1).view("u8")}
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that can be linked with another row of their block."""
+    for rows, ends in _whole_blocks(batches):
+        columns = _columns(rows)
+        end = np.repeat(ends, np.diff(ends, prepend=0))
+        found = np.zeros(len(rows), bool)
+        at, step = np.arange(len(rows)), 1
+        while len(at := at[at + step < end[at]]):
+            near = at[_fits(columns, at, at + step)]
+            found[near] = found[near + step] = True
+            step += 1
+        yield from rows.filter(pa.array(found)).to_batches()
+
+
+def _joining(rows: dict[str, np.ndarray], texts: list[str]) -> list[tuple[int, int]]:
+    """Links between groups within one block: enough of them to join all groups that any link joins."""
+    words = [word_hashes(t) for t in texts]
+    of_texts = [kmers(w) for w in words]
+    codes = np.split(np.unique(np.concatenate(of_texts), return_inverse=True)[1],
+                     np.cumsum([len(h) for h in of_texts])[:-1])
+    own = [sketches(h) for h in of_texts]
+    buckets = np.zeros((len(own), max(map(len, own))), "u8")
+    for row, names in zip(buckets, own):
+        row[:len(names)] = names
+    here = rows["sketch"].view("u8")[0]
+    said = np.zeros(sum(map(len, codes)), bool)
+    group, n, found = rows["group"], rows["n_kmers"], []
+    for i in range(len(texts) - 1):
+        others = np.arange(i + 1, len(texts))
+        others = others[_fits(rows, i, others)]
+        # A pair is compared in the first bucket that it shares.
+        shared = (buckets[others] == buckets[i]) & (buckets[i] != 0)
+        others = others[buckets[i][shared.argmax(axis=1)] == here]
+        if not len(others):
+            continue
+        said[codes[i]] = True
+        both = np.array([np.count_nonzero(said[codes[j]]) for j in others])
+        said[codes[i]] = False
+        near = both >= LEAST * (n[i] + n[others] - both)
+        for j in others[near][np.argsort(-both[near], kind="stable")]:
+            most = int((1 - LEAST) * max(len(words[i]), len(words[j])) + 1e-9)
+            if group[i] != group[j] and edits_within(words[i].tobytes(), words[j].tobytes(), most) is not None:
+                found.append((rows["id"][i], rows["id"][j]))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, ends in _whole_blocks(batches):
+        columns, found = _columns(rows), []
+        columns["group"] = columns["group"].copy()
+        for start, end in zip(np.append(0, ends), ends):
+            found += _joining({name: c[start:end] for name, c in columns.items()},
+                              rows["text"].slice(start, end - start).to_pylist())
+        a, b = np.array(found, "i8").reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _candidates(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b), a < b, of members of different groups, linear in the number of members.
-
-    Buckets are sorted by a part of the signatures, another one each turn, so that similar texts
-    are near each other. Partitions are ranges of that order, so a large bucket takes several.
-    """
-    order = F.element_at(F.array(*[F.col(f"text.{s}") for s in SIGNATURE]),
-                         (F.pmod(F.col("sketch") + turn, F.lit(len(SIGNATURE))) + 1).cast("int"))
-    turned = F.shiftleft(order, 20 * turn % 64).bitwiseOR(
-        F.shiftrightunsigned(order, (64 - 20 * turn % 64) % 64))
-    at = members.join(groups.withColumnRenamed("id", "member"), F.col("text.id") == F.col("member"), "left")
-    by = ("sketch", "turned", "id")
-    return (at.select("sketch", "text.id", F.coalesce("component_id", "text.id").alias("group"),
-                      "text.n_kmers", *[f"text.{s}" for s in SIGNATURE], turned.alias("turned"))
-            .repartitionByRange(*by).sortWithinPartitions(*by).drop("turned")
-            .mapInArrow(_nearest, "a long, b long").distinct())
+def _links_between(classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all groups which any pair of texts in the same bucket links."""
+    grouped = classes.join(groups, "id", "left").select(
+        "id", F.coalesce("component_id", "id").alias("group"), "n_kmers", *SIGNATURE,
+        F.explode("sketches").alias("sketch"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_kmers") / BLOCK_KMERS)).cast("long")
+    mixed = grouped.groupBy("sketch").agg(
+        parts.alias("parts"), F.min("group").alias("least"), F.max("group").alias("most")).where(
+        "least < most").select("sketch", F.least("parts", F.lit(1 << 20)).alias("parts"))
+    blocks = (grouped.join(mixed, "sketch").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .select("id", "group", "n_kmers", *SIGNATURE, "part", "sketch",
+                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    promising = stage(blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+                      .mapInArrow(_promising, blocks.schema), "near-blocks")
+    return (promising.join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(_compared, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -281,28 +356,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).hint("merge").join(
         members.select(F.col("text.id").alias("doc_id")).distinct(), "doc_id").persist(StorageLevel.DISK_ONLY)
 
-    pairs = checked = _leaders(members).persist(StorageLevel.DISK_ONLY)
-    groups, turn = None, 0
-    while not pairs.isEmpty():
-        new = (
-            pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").sortWithinPartitions("a")
-            .mapInArrow(_verified, "a long, b long, linked boolean").where("linked").select("a", "b")
-            .persist(StorageLevel.DISK_ONLY))
-        if turn and new.isEmpty():
-            break
-        known = new if groups is None else new.unionByName(
-            groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
-        groups, turn = components(known), turn + 1
-        pairs = stage(_candidates(members, groups, turn).join(checked, ["a", "b"], "left_anti"), "pairs")
-        checked = checked.unionByName(pairs)
-
-    ids = made.join(classes.select("same", "id"), "same").select("doc_id", "id")
-    if groups is not None:
-        ids = ids.join(groups, "id", "left")
-    else:
-        ids = ids.withColumn("component_id", F.col("id"))
+    links = stage(
+        _leaders(members).join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b").sortWithinPartitions("a")
+        .mapInArrow(_verified, "a long, b long, linked boolean").where("linked").select("a", "b"), "near-links")
+    between = stage(_links_between(classes, components(links), texts), "near-links")
+    groups = components(links.unionByName(between))
+
+    ids = made.join(classes.select("same", "id"), "same").select("doc_id", "id").join(groups, "id", "left")
     known = ids.select("doc_id", F.coalesce("component_id", "id").alias("group_id"))
     lost = rows.where("doc_id is null").select("doc_id", F.col("doc_id").alias("group_id"))
     return known.unionByName(lost).withColumn(

@@ -151,6 +151,23 @@ def test_near_duplicates(spark, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copy_behind_more_alike_texts(spark):
+    """Texts with a passage moved share more k-mers than the near copy, but are no near duplicates."""
+    random = np.random.default_rng(4)
+    words = [f"w{n}" for n in range(400)]
+    rows = []
+    for n in range(60):
+        start = int(random.integers(0, 340))
+        rest = words[:start] + words[start + 60:]
+        to = int(random.choice([at for at in range(341) if abs(at - start) >= 60]))
+        rows.append((n, " ".join(rest[:to] + words[start:start + 60] + rest[to:])))
+    copy = [f"new{n}" if n % 57 == 30 else word for n, word in enumerate(words)]
+    rows += [(100, " ".join(copy)), (101, " ".join(words))]
+    got = dict(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", "group_id").collect())
+    assert (got[100], got[101]) == (100, 100)
+
+
 def test_edit_distance_within_band():
     def full(a, b):
         row = list(range(len(b) + 1))
