@@ -33,6 +33,9 @@ WORDS, LEAST = 5, 0.8
 #: Sketches per text, and k-mers in a sketch. At a similarity of 0.8, a pair shares a given
 #: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
 SKETCHES, IN_SKETCH = 16, 4
+#: Two texts of few k-mers share a sketch less often, at worst with a chance of 0.2. Texts of up to
+#: FEW k-mers get more sketches, of fewer k-mers, so that at any length at most 0.0004 share none.
+FEW, MORE_SKETCHES, IN_MORE = 32, 8, 2
 #: The most texts, and k-mers (on average), on each side of a block.
 BLOCK_TEXTS, BLOCK_KMERS = 2048, 1_000_000
 #: What names a block: its bucket, and the two parts of it that are compared.
@@ -41,7 +44,8 @@ BLOCK = ("sketch", "low", "high")
 #: of 0.8 about 52 of 64 bins are equal, with a deviation of 3; pairs with under 40 are left out.
 SIGNATURE = ("s0", "s1", "s2", "s3")
 
-_ORDERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, "u8")[:, None] * np.uint64(2) + np.uint64(1)
+_ORDERS = np.random.default_rng(11).integers(
+    1, 1 << 63, SKETCHES + MORE_SKETCHES, "u8")[:, None] * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, "u8"), np.ones(1, "u8")]  # of _BASE, and of its inverse, modulo 2 ** 64
 _SPACE = np.zeros(256, bool)
@@ -95,17 +99,22 @@ def signature(h: np.ndarray) -> np.ndarray:
 
 
 def sketches(h: np.ndarray) -> np.ndarray:
-    """SKETCHES hashes of a text's k-mers; none for a text without words."""
+    """SKETCHES hashes of a text's k-mers, and MORE_SKETCHES for few; none for a text without words."""
     if not len(h):
         return h
-    ranked = _mixed(h * _ORDERS)
-    if len(h) > IN_SKETCH:
-        first = np.sort(np.argpartition(ranked, IN_SKETCH - 1, axis=1)[:, :IN_SKETCH], axis=1)
-        ranked = np.take_along_axis(ranked, first, axis=1)
-    out = np.arange(SKETCHES, dtype="u8")
-    for column in ranked.T:
-        out = _mixed(out * np.uint64(31) + column)
-    return out
+
+    def named(orders: slice, size: int) -> np.ndarray:
+        ranked = _mixed(h * _ORDERS[orders])
+        if len(h) > size:
+            first = np.sort(np.argpartition(ranked, size - 1, axis=1)[:, :size], axis=1)
+            ranked = np.take_along_axis(ranked, first, axis=1)
+        out = np.arange(len(_ORDERS), dtype="u8")[orders]
+        for column in ranked.T:
+            out = _mixed(out * np.uint64(31) + column)
+        return out
+
+    own = named(slice(SKETCHES), IN_SKETCH)
+    return own if len(h) > FEW else np.concatenate([own, named(slice(SKETCHES, None), IN_MORE)])
 
 
 def edits_within(a: bytes, b: bytes, most: int, width: int = 8) -> int | None:

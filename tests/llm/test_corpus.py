@@ -168,6 +168,13 @@ def test_near_copy_behind_more_alike_texts(spark):
     assert (got[100], got[101]) == (100, 100)
 
 
+def test_short_near_copies_share_a_sketch():
+    for n in range(1000):
+        short = " ".join(f"w{n}x{at}" for at in range(8))
+        a, b = (near_dedup.sketches(near_dedup.kmers(near_dedup.word_hashes(t))) for t in (short, short + " more"))
+        assert np.intersect1d(a, b).size
+
+
 def test_edit_distance_within_band():
     def full(a, b):
         row = list(range(len(b) + 1))
