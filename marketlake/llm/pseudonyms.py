@@ -81,10 +81,13 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(text: str) -> bool:
+    digits = "".join(c for c in text if c.isdigit())
+    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]
+
+
 def _card(text: str, key: bytes) -> str:
     digits = "".join(c for c in text if c.isdigit())
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return text
     # The first digit says what kind of card it is, and stays.
     own = digits[0] + _permuted(digits[1:-1], _DIGITS, key, "card")
     new = iter(own + luhn_digit(own))
@@ -95,10 +98,13 @@ def _bank_rest(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def _is_bank(text: str) -> bool:
+    account = text.replace(" ", "")
+    return 15 <= len(account) <= 34 and _bank_rest(account) == 1
+
+
 def _bank(text: str, key: bytes) -> str:
     account = text.replace(" ", "")
-    if not 15 <= len(account) <= 34 or _bank_rest(account) != 1:
-        return text
     own = _within(account[4:], key, "bank")
     check = f"{98 - _bank_rest(account[:2] + '00' + own):02d}"
     new = iter(account[:2] + check + own)
@@ -140,6 +146,18 @@ _REPLACE: dict[str, Callable[[str, bytes], str]] = {
     "token": lambda text, key: _within(text, key, "token", (_HEX,))}
 
 
+_VALID: dict[str, Callable[[str], bool]] = {"card": _is_card, "bank": _is_bank}
+
+
+def _valid_start(kind: str, value: str) -> str:
+    """The longest beginning, up to a separator or the end, whose check digits are right, or "".
+
+    What follows a number, such as a card's expiry date, can look like more of it.
+    """
+    ends = [len(value), *(n for n in range(len(value) - 1, 0, -1) if value[n] in " -")]
+    return next((value[:end] for end in ends if _VALID[kind](value[:end])), "")
+
+
 @lru_cache(maxsize=100_000)
 def _pseudonym(kind: str, value: str, key: bytes) -> str:
     return _REPLACE[kind](value, key)
@@ -148,14 +166,22 @@ def _pseudonym(kind: str, value: str, key: bytes) -> str:
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with its personal data replaced, and the kind of each replaced value."""
     kinds: list[str] = []
-
-    def replaced(match: re.Match) -> str:
-        new = _pseudonym(match.lastgroup, match[0], key)
-        if new != match[0]:
-            kinds.append(match.lastgroup)
-        return new
-
-    return _FOUND.sub(replaced, text), kinds
+    out: list[str] = []
+    done = at = 0
+    while match := _FOUND.search(text, at):
+        kind, value, start = match.lastgroup, match[0], match.start()
+        if kind in _VALID:
+            found = _valid_start(kind, value)
+            if not found:  # another value can begin after the first separator
+                at = start + len(re.split("[ -]", value, maxsplit=1)[0])
+                continue
+            value = found
+        new = _pseudonym(kind, value, key)
+        if new != value:
+            kinds.append(kind)
+        out += [text[done:start], new]
+        done = at = start + len(value)
+    return "".join([*out, text[done:]]), kinds
 
 
 _HINT = re.compile(r"[0-9]")

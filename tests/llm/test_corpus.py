@@ -232,6 +232,16 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(n, 1000, key, "x") for n in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("number, rest, kind", [  # made up, or published as examples
+    ("4111 1111 1111 1111", " 12/27", "card"), ("4111111111111111", " 123", "card"),
+    ("AT61 1904 3002 3457 3201", " BIC", "bank")])
+def test_pseudonyms_of_numbers_before_others(number, rest, kind):
+    alone = pseudonyms.pseudonymise(number, b"k")
+    assert alone[0] != number and alone[1] == [kind]
+    assert pseudonyms.pseudonymise(number + rest, b"k") == (alone[0] + rest, [kind])
+    assert pseudonyms.pseudonymise("3001 " + number, b"k") == ("3001 " + alone[0], [kind])
+
+
 def test_pseudonyms_of_odd_texts(docs, empty):
     rows = {r.doc_id: r for r in pseudonyms.pseudonymise_texts(docs, b"k").collect()}
     assert [rows[n].text for n in range(len(TEXTS))] == TEXTS
