@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -22,16 +23,25 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 _DIGITS, _LETTERS, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
 
+_MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September",
+           "October", "November", "December")
+_MONTH = "(?i:" + "|".join(f"{m[:3]}(?:{m[3:]})?" if m != "September" else "Sept?(?:ember)?" for m in _MONTHS) + ")"
+
 _FOUND = re.compile(r"""
     (?P<mail>(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<token>(?<=["'])[0-9A-Fa-f]{32,}(?=["'])|(?<!\w)[0-9A-Fa-f]{32,}(?!\w))
   | (?P<bank>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
   | (?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
-  | (?P<date>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-]))
+  | (?P<date>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?:(?![\w-])|(?=[Tt]\d\d:?\d\d))
+      | (?<![\w./-])(?:(?:19|20)\d\d(?P<a>[./])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[./-])\d\d?(?P=b)(?:19|20)\d\d
+                      |\d\d/\d\d/\d\d)(?![\w/-]|\.\d)
+      | (?<![\w.-])\d\d?(?:st|nd|rd|th)?[ -](?:of[ ])?MONTH\.?,?[ -](?:19|20)\d\d(?!\w)
+      | (?<!\w)MONTH\.?[ ]\d\d?(?:st|nd|rd|th)?,?[ ](?:19|20)\d\d(?!\w))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
+  | (?P<phone>(?<![\w+])\+(?!\d+\.\d+(?!\.?\d))[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\w)
+      | (?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
   | (?P<card>(?<![\w-])[3-6]\d{3}(?:[ -]?\d){9,15}(?![\w-]))
-""", re.VERBOSE)
+""".replace("MONTH", _MONTH), re.VERBOSE)
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -111,16 +121,59 @@ def _bank(text: str, key: bytes) -> str:
     return "".join(c if c == " " else next(new) for c in text)
 
 
-_FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
+def _days(first: int, last: int, after: int = 0) -> list[datetime.date]:
+    """All days of the years from first to last that come after the given one of their month."""
+    start, end = datetime.date(first, 1, 1).toordinal(), datetime.date(last, 12, 31).toordinal()
+    return [day for n in range(start, end + 1) if (day := datetime.date.fromordinal(n)).day > after]
+
+
+#: Days that dates are permuted among, by whether the year has four digits, and whether the date can
+#: only be read against the usual order of its separator (as 31/12/1999), which its pseudonym keeps.
+_DAYS = {(True, False): _days(1900, 2099), (True, True): _days(1900, 2099, 12),
+         (False, False): _days(1950, 2049), (False, True): _days(1950, 2049, 12)}
 
 
 def _date(text: str, key: bytes) -> str:
+    """Another day, written in the same way."""
+    parts = re.findall(r"\d+|[^\W\d_]+|[\W_]+", text)
+    numbers = [n for n, part in enumerate(parts) if part.isdigit()]
+    month = next((n for n, part in enumerate(parts) if re.fullmatch(_MONTH, part)), None)
+    turned = False
+    if month is not None:
+        day, year = numbers
+        number = next(n for n, name in enumerate(_MONTHS, 1) if name[:3] == parts[month][:3].title())
+    else:
+        if len(parts[0]) == 4:
+            year, month, day = numbers
+        else:
+            first, second, year = numbers
+            day, month = (second, first) if parts[1] == "/" else (first, second)
+            if turned := int(parts[month]) > 12:
+                day, month = month, day
+        number = int(parts[month])
+    long = len(parts[year]) == 4
     try:
-        day = datetime.date.fromisoformat(text).toordinal()
+        old = datetime.date(int(parts[year]) if long else 1950 + (int(parts[year]) - 50) % 100,
+                            number, int(parts[day]))
     except ValueError:
         return text
-    new = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date")
-    return datetime.date.fromordinal(_FIRST_DAY + new).isoformat()
+    days = _DAYS[long, turned]
+    kind = "date" + (" turned" if turned else "")
+    new = days[permute(bisect_left(days, old), len(days), key, kind)]
+
+    padded = all(len(parts[n]) == 2 for n in {day, month} if parts[n].isdigit())
+    if parts[month].isdigit():
+        parts[month] = f"{new.month:02d}" if padded else str(new.month)
+    else:
+        name, said = _MONTHS[new.month - 1], parts[month]
+        name = name if len(said) > 4 or said.title() in _MONTHS else name[:3]
+        parts[month] = name.upper() if said.isupper() else name.lower() if said.islower() else name
+    if day + 1 < len(parts) and parts[day + 1].lower() in ("st", "nd", "rd", "th"):
+        parts[day + 1] = "th" if 10 < new.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+        padded = False
+    parts[day] = f"{new.day:02d}" if padded else str(new.day)
+    parts[year] = str(new.year) if long else f"{new.year % 100:02d}"
+    return "".join(parts)
 
 
 def _address(text: str, key: bytes) -> str:

@@ -242,6 +242,28 @@ def test_pseudonyms_of_numbers_before_others(number, rest, kind):
     assert pseudonyms.pseudonymise("3001 " + number, b"k") == ("3001 " + alone[0], [kind])
 
 
+@pytest.mark.parametrize("value, kind", [(v, "date") for v in (  # all made up
+    "17.05.1983", "05/17/1983", "17/05/1983", "5/7/1983", "1983/05/17", "05/17/83", "17 May 1983",
+    "17th of June 1983", "Sept. 17, 1983", "MARCH 3rd, 1983")] + [(v, "phone") for v in (
+        "+49 30 1234567", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 (0)30 1234567", "+4930123456")])
+def test_pseudonyms_of_written_forms(value, kind):
+    new, kinds = pseudonyms.pseudonymise(f"on {value}, or", b"k")
+    assert kinds == [kind] and value not in new
+    form = lambda text: re.sub(r"[a-z]+", "a", re.sub(r"\d+", "0", text.lower()))
+    assert form(new) == form(f"on {value}, or")
+
+
+def test_pseudonyms_of_dates_are_one_to_one():
+    days = [f"{d:02d}/{m:02d}/{y}" for y in (1983, 1984) for m in range(1, 32) for d in range(1, 32)
+            if min(m, d) <= 12 and max(m, d) <= 28]
+    new = {pseudonyms.pseudonymise(day, b"k")[0] for day in days}
+    assert len(new) == len(days)
+    stamp = pseudonyms.pseudonymise("1983-05-17T08:00", b"k")[0]
+    assert stamp == pseudonyms.pseudonymise("1983-05-17", b"k")[0] + "T08:00" != "1983-05-17T08:00"
+    for plain in ("+1.23456789", "31.31.1983", "version 1.2.1983.4"):
+        assert pseudonyms.pseudonymise(plain, b"k") == (plain, [])
+
+
 def test_pseudonyms_of_odd_texts(docs, empty):
     rows = {r.doc_id: r for r in pseudonyms.pseudonymise_texts(docs, b"k").collect()}
     assert [rows[n].text for n in range(len(TEXTS))] == TEXTS
