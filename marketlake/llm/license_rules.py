@@ -2,7 +2,8 @@
 
 Each line: label, keyword that every notice has, the name as a regex in which a space stands for
 anything between two words, and the versions. A rule is built for the name, and for each version
-two more: the name with that version, and the short identifier ("apache-2.0").
+two more: the name with that version, and the short identifier ("apache-2.0"). An identifier without
+a version ("MIT") is a common word, so it counts only where a license is declared.
 """
 
 from __future__ import annotations
@@ -86,6 +87,11 @@ LICENSES = (
     ("no-training", "training", "not be used (?:for|in) (?:ai|model|machine learning) training", ()),
 )
 
+#: Short identifiers that differ from the label.
+IDENTIFIERS = {"boost": "bsl", "mulan": "mulanpsl", "python": "psf"}
+#: What stands before a declared identifier: "SPDX-License-Identifier: Apache-2.0 OR", "license: ".
+DECLARED = r"""(?:(?<=spdx-license-identifier:[^\n]{0,99})|(?<=licen[sc]e["']?[\x20]?[:=][\x20"']{0,3}))"""
+
 #: Phrases that are always reported, by their words.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -100,17 +106,28 @@ def bounded(pattern: str) -> str:
     return f"(?i)(?<!{WORD})(?:{spaced})(?!{WORD})"
 
 
+def _word(identifier: str) -> str:
+    """The word by which texts with the identifier are found: its longest, which is the rarest."""
+    return max(identifier.split("-"), key=len)
+
+
 def rules() -> list[tuple[str, str, str, int]]:
     """(label, keyword, regex, rank): rank 1 names a version, 2 a license; a lower one wins."""
     out = []
+    declared = set()
     for label, keyword, name, versions in LICENSES:
+        identifiers = sorted({label, IDENTIFIERS.get(label, label)})
         for version in versions:
             whole, part = version.split(".")
             number = f"{whole}(?:\\.0)?" if part == "0" else f"{whole}\\.{part}"
             out.append((f"{label}-{version}", keyword,
                         bounded(f"(?:{name}) ?(?:version|v)? ?{number}"), 1))
-            if keyword in label.split("-"):
-                short = label.replace("-", "[- ]")
-                out.append((f"{label}-{version}", keyword, bounded(f"{short}-{number}"), 1))
+            for short in identifiers:
+                out.append((f"{label}-{version}", _word(short),
+                            bounded(f"{short.replace('-', ' ')}-{number}"), 1))
         out.append((label, keyword, bounded(name), 2))
+        if label not in declared:
+            declared.add(label)
+            for short in identifiers:  # "-2.0" or "-clause" behind it would make it another one
+                out.append((label, _word(short), bounded(f"{DECLARED}{short}(?![-.]{WORD})"), 2))
     return out

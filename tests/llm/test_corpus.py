@@ -283,6 +283,17 @@ def test_license_notices(spark):
         assert got[n].n_phrases == 0 and got[n].score == 0 and not got[n].notice_labels
 
 
+def test_license_identifiers(spark):
+    texts = {"under GPL-3.0-only": "gpl-3.0", "LGPL-2.1+": "lgpl-2.1", "(MPL-2.0)": "mpl-2.0", "EUPL-1.2": "eupl-1.2",
+             "BSL-1.0": "boost-1.0", "CC-BY-SA-4.0": "cc-by-sa-4.0", "Apache-2.0": "apache-2.0",
+             "SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: Apache-2.0 OR MIT\nx": "apache-2.0,mit",
+             "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", '"license": "ISC"': "isc",
+             "SPDX-License-Identifier: GPL-2.0": "gpl-2.0", "at MIT, with python and curl": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ",".join(sorted(r.notice_labels)) for r in licenses.scan_licenses(docs).collect()}
+    assert [got[n] for n in range(len(texts))] == list(texts.values())
+
+
 def test_token_totals_follow_changes(spark):
     def counts(rows):
         return spark.createDataFrame(
