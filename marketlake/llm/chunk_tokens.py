@@ -39,16 +39,17 @@ def _byte_letters() -> dict[int, str]:
 class ChunkTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself would.
 
-    Names of special tokens in a text are plain text. Tokenizers that are not a plain
-    byte-level BPE are asked for every text as a whole.
+    Texts with the name of an added token, such as "<|endoftext|>", are encoded as a whole, since
+    the name stands for that token's id. So is every text if the tokenizer is no plain byte-level BPE.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         made = json.loads(tokenizer_json)
+        names = [re.escape(token["content"]) for token in made.get("added_tokens") or ()]
+        self._whole = re.compile("|".join([_OTHER_SPACE.pattern, *names]))
         split = made["pre_tokenizer"] or {}
         self._plain = (made["normalizer"] is None and made["model"]["type"] == "BPE"
                        and split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -61,7 +62,7 @@ class ChunkTokenizer:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self._plain or _OTHER_SPACE.search(text):
+        if not self._plain or self._whole.search(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
         known = self._cuts

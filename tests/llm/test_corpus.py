@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
-    exact_dedup, licenses, links, mixing, near_dedup, pieces, pseudonyms, quality, token_planes,
+    chunk_tokens, exact_dedup, licenses, links, mixing, near_dedup, pieces, pseudonyms, quality, token_planes,
     token_rollups, vectors)
 from marketlake.llm.queries import tokenizer_file
 from marketlake.sources.storage import scratch_path
@@ -41,7 +41,6 @@ def test_token_blocks_round_trip(spark, docs, bits):
 
     made = tokenizer_file("byte_bpe_50k.json").decode()
     plain = Tokenizer.from_str(made)
-    plain.encode_special_tokens = True
     path = scratch_path(spark, "blocks")
     token_planes.write_token_blocks(docs, path, made, end_id=2, block_ids=64, plane_bits=bits)
     got = {r.doc_id: r for r in token_planes.read_token_ids(spark, path).collect()}
@@ -55,6 +54,16 @@ def test_token_blocks_round_trip(spark, docs, bits):
     assert len(got) == len(TEXTS)
 
 
+def test_names_of_special_tokens_are_their_ids():
+    from tokenizers import Tokenizer
+
+    made = tokenizer_file("byte_bpe_50k.json").decode()
+    for text in ("<|endoftext|>", "a <|endoftext|> b", "end.<|endoftext|>\n\nNew", "a <|endoftext| > b"):
+        ids = np.frombuffer(chunk_tokens.ChunkTokenizer(made).encode(text), "<u4").tolist()
+        assert ids == Tokenizer.from_str(made).encode(text, add_special_tokens=False).ids
+        assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_token_blocks_of_nothing(spark, empty):
     path = scratch_path(spark, "blocks")
     token_planes.write_token_blocks(empty, path, tokenizer_file("byte_bpe_50k.json").decode(), 2)
