@@ -68,17 +68,15 @@ def apply_batch(spark: SparkSession, store: str, batch: str, upserts: DataFrame
     """
     if batch in _committed(spark, store):
         return False
-    changed = [d.select("doc_id").where("doc_id is not null") for d in (upserts, deletes) if d is not None]
     ledger = _read(spark, store, "ledger", _LEDGER)
     parts = []
+    # An upsert replaces a document's count under its own tokenizer, a deletion takes back all.
+    changed = [d.select(*on).distinct() for d, on in (
+        (upserts, ("doc_id", "tokenizer")), (deletes, ("doc_id",))) if d is not None]
     if changed:
-        ids = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1])
-        if upserts is not None and deletes is None:
-            ids = upserts.select("doc_id", "tokenizer").distinct()
-            touched = ledger.join(ids, ["doc_id", "tokenizer"], "left_semi")
-        else:
-            touched = ledger.join(ids.distinct(), "doc_id", "left_semi")
-        now = touched.groupBy("doc_id", *KEY).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+        taken = [ledger.join(ids, ids.columns, "left_semi").groupBy("doc_id", *KEY).agg(
+            F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")) for ids in changed]
+        now = taken[0] if len(taken) == 1 else taken[0].unionByName(taken[1]).distinct()
         parts.append(now.where("docs != 0 or tokens != 0").select(
             "doc_id", *KEY, (-F.col("docs")).alias("docs"), (-F.col("tokens")).alias("tokens")))
     if upserts is not None:

@@ -321,3 +321,7 @@ def test_token_totals_follow_changes(spark):
     assert now() == {("a", "v1"): (2, 6), ("b", "v1"): (1, 12), (None, "v1"): (1, 7), ("a", "v2"): (1, 9)}
     token_rollups.apply_batch(spark, store, "three", deletes=spark.createDataFrame([(1,), (3,), (8,)], "doc_id long"))
     assert now() == {("a", "v1"): (2, 6)}
+    token_rollups.apply_batch(spark, store, "four", counts([(2, "a", "en", "v2", 4), (4, "a", "en", "v2", 3)]))
+    token_rollups.apply_batch(spark, store, "five", counts([(2, "a", "en", "v1", 6), (4, "a", "en", "v1", 8)]),
+                              spark.createDataFrame([(4,), (9,)], "doc_id long"))
+    assert now() == {("a", "v1"): (3, 15), ("a", "v2"): (1, 4)}
