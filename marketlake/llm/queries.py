@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
+    divergence,
     exact_dedup,
     licenses,
     mixing,
@@ -19,6 +20,7 @@ from marketlake.llm import (
     pieces,
     pseudonyms,
     quality,
+    resampling,
     token_planes,
     token_rollups,
     vectors,
@@ -133,3 +135,14 @@ def token_totals(spark: SparkSession, tables: str) -> DataFrame:
     token_rollups.apply_batch(spark, store, "toxic", deletes=read_table(spark, tables, "labels").where(
         "toxic = 1").select("doc_id"))
     return token_rollups.totals(spark, store)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def target_resample(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark's texts."""
+    return resampling.resample(read_table(spark, tables, "documents"),
+                               read_table(spark, tables, "benchmark"))
