@@ -21,6 +21,7 @@ from marketlake.llm import (
     pseudonyms,
     quality,
     resampling,
+    sharding,
     token_planes,
     token_rollups,
     vectors,
@@ -146,3 +147,10 @@ def target_resample(spark: SparkSession, tables: str) -> DataFrame:
     """A tenth of the documents, drawn towards the words of the benchmark's texts."""
     return resampling.resample(read_table(spark, tables, "documents"),
                                read_table(spark, tables, "benchmark"))
+
+
+def even_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in sixteen shards of equal size in bytes, with copies side by side."""
+    return sharding.shard_documents(read_table(spark, tables, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
