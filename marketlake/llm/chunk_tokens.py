@@ -11,22 +11,25 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import regex
 
-#: A run of plain white space with the word after it, or white space that ends the text.
-_CUTS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-#: White space that could join a plain run: such texts are encoded in one piece.
-_OTHER_SPACE = re.compile(
-    r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: A run of white space with the word after it, or white space that ends the text.
+_CUTS = re.compile(r"\s*\S+|\s+")
+#: Control characters that Python takes for white space, but a tokenizer doesn't: a text that has
+#: one is encoded in one piece.
+_NO_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: Marks that are a word of their own when a single one ends a cut.
+_MARKS = frozenset(".,;:!?")
 #: How a byte-level BPE splits text into words.
 _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Entries kept in each table of a worker process (about 200 bytes each); what comes later is
-#: encoded without being kept, and the common words come early.
-_KEPT = 500_000
+#: Entries kept in a worker process (about 150 bytes each); what comes later is encoded without
+#: being kept, and the common words come early.
+_KEPT = 1_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,8 +51,7 @@ class ChunkTokenizer:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         made = json.loads(tokenizer_json)
-        names = [re.escape(token["content"]) for token in made.get("added_tokens") or ()]
-        self._whole = re.compile("|".join([_OTHER_SPACE.pattern, *names]))
+        self._whole = [*_NO_SPACE, *(t["content"] for t in made.get("added_tokens") or ())]
         split = made["pre_tokenizer"] or {}
         self._plain = (made["normalizer"] is None and made["model"]["type"] == "BPE"
                        and split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -57,29 +59,38 @@ class ChunkTokenizer:
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._cuts: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self._plain or self._whole.search(text):
+        if not self._plain or any([name in text for name in self._whole]):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
         known = self._cuts
         return b"".join([known.get(cut) or self._cut(cut) for cut in _CUTS.findall(text)])
 
     def _cut(self, cut: str) -> bytes:
-        known = self._words
-        ids = b"".join([known.get(word) or self._word(word) for word in _WORDS.findall(cut)])
-        if len(self._cuts) < _KEPT:
-            self._cuts[cut] = ids
+        """A cut's ids; most cuts are one word, or one with a mark after it."""
+        mark = cut[-1] if cut[-1] in _MARKS else ""
+        word = cut[:-1] if mark else cut
+        known = self._cuts
+        if (word[1:] if word[:1] == " " else word).isalpha():
+            ids = known.get(word) or self._word(word)
+            if not mark:
+                return ids  # _word has kept it
+            ids += known.get(mark) or self._word(mark)
+        else:
+            ids = b"".join([known.get(part) or self._word(part) for part in _WORDS.findall(cut)])
+        if len(known) < _KEPT:
+            known[cut] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(self._letters)
-        ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(spelled)])
-        if len(self._words) < _KEPT:
-            self._words[word] = ids
+        spelled = word if word.isascii() and word.isalpha() else word.encode().decode(
+            "latin-1").translate(self._letters)
+        ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        if len(self._cuts) < _KEPT:
+            self._cuts[word] = ids
         return ids
 
 

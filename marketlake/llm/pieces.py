@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 #: The vocabulary's sign for a space.
 SPACE = "▁"
@@ -28,10 +28,12 @@ UNKNOWN_PENALTY = 10.0
 #: Words kept with their ids per worker process (about 200 bytes each); later new words are
 #: encoded each time, and the common words come early.
 _KEPT = 600_000
+#: Rows that a worker encodes or decodes at a time.
+ROWS_AT_ONCE = 500
 
 
-class Pieces:
-    """A SentencePiece vocabulary with byte fallback, loaded from its model file's bytes."""
+class Spelling:
+    """What each id of a SentencePiece vocabulary with byte fallback stands for."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -50,6 +52,18 @@ class Pieces:
             self._spelled[i] = piece.encode()
         for b, i in enumerate(self._bytes):
             self._spelled[i] = bytes([b])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, without the space that encoding puts in front."""
+        spelled = self._spelled
+        return b"".join([spelled[i] for i in ids.tolist()])[1:].decode()
+
+
+class Pieces(Spelling):
+    """The same vocabulary with its tables for encoding."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
         # Every beginning of a piece, with None where it is no piece itself.
         self._starts = {piece[:n]: None for piece in self._pieces for n in range(1, len(piece))}
         self._starts |= self._pieces
@@ -138,11 +152,6 @@ class Pieces:
             back.pop(at, None)
         return ids[::-1]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, without the space that encoding puts in front."""
-        spelled = self._spelled
-        return b"".join([spelled[i] for i in ids.tolist()])[1:].decode()
-
 
 @lru_cache(maxsize=2)
 def _pieces(model: bytes) -> Pieces:
@@ -150,34 +159,54 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+@lru_cache(maxsize=2)
+def _spelling(model: bytes) -> Spelling:
+    """One vocabulary for decoding alone per worker process."""
+    return Spelling(model)
+
+
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds little beside its tables."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     """`docs` (text, any others) with ids array<int>, the text's pieces, in place of any `ids`.
 
-    Null and empty texts have no ids. Nothing is shuffled; each task holds one batch of rows.
+    Null and empty texts have no ids, and an empty table gives an empty result. With `verify`,
+    column exact says whether the ids spell the text again. Nothing is shuffled; each task holds a
+    few hundred rows at a time.
     """
-    kept = [c for c in docs.columns if c.lower() != "ids"]
+    added = [StructField("ids", ArrayType(IntegerType()))] + verify * [StructField("exact", BooleanType())]
+    kept = [c for c in docs.columns if c.lower() not in [field.name for field in added]]
     at = next(n for n, c in enumerate(kept) if c.lower() == "text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _pieces(model).encode
-        for batch in batches:
-            ids = [encode(text or "") for text in batch.column(at).to_pylist()]
+        pieces = _pieces(model)
+        for batch in _few_at_once(batches):
+            texts = [text or "" for text in batch.column(at).to_pylist()]
+            ids = [pieces.encode(text) for text in texts]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            column = pa.LargeListArray.from_arrays(
-                pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            columns = [pa.LargeListArray.from_arrays(
+                pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), "<i4"))).cast(
+                pa.list_(pa.int32()))]
+            if verify:
+                columns.append(pa.array([pieces.decode(np.frombuffer(i, "<i4")) == text
+                                         for i, text in zip(ids, texts)], pa.bool_()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, column.cast(pa.list_(pa.int32()))], names=[*batch.schema.names, "ids"])
+                [*batch.columns, *columns], names=[*batch.schema.names, *(f.name for f in added)])
 
     rows = docs.select(*[f"`{c}`" for c in kept])
-    return rows.mapInArrow(encoded, StructType(
-        [*rows.schema, StructField("ids", ArrayType(IntegerType()))]))
+    return rows.mapInArrow(encoded, StructType([*rows.schema, *added]))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """`encoded` with column decoded: the text that its ids spell; empty where ids are null."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _pieces(model).decode
-        for batch in batches:
+        decode = _spelling(model).decode
+        for batch in _few_at_once(batches):
             lists = batch.column(at)
             texts = [decode(lists[n].values.to_numpy()) if lists[n].is_valid else ""
                      for n in range(len(lists))]

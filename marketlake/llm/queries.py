@@ -74,11 +74,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they spell its exact text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), verify=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "exact")
 
 
 def held_out() -> Column:

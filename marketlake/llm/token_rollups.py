@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.chunk_tokens import chunk_tokenizer
+from marketlake.sources.storage import stage
 
 KEY = ("source", "lang", "tokenizer")
 _LEDGER = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
@@ -68,6 +69,8 @@ def apply_batch(spark: SparkSession, store: str, batch: str, upserts: DataFrame
     """
     if batch in _committed(spark, store):
         return False
+    if upserts is not None:
+        upserts = stage(upserts, "upserts")  # used more than once below, but counted once
     ledger = _read(spark, store, "ledger", _LEDGER)
     parts = []
     # An upsert replaces a document's count under its own tokenizer, a deletion takes back all.

@@ -3,6 +3,7 @@ with nulls, empty texts, ties, repeated rows and clashing column names."""
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -64,6 +65,18 @@ def test_names_of_special_tokens_are_their_ids():
         assert (50256 in ids) == ("<|endoftext|>" in text)
 
 
+def test_ids_equal_the_tokenizers_own_for_any_mix_of_spaces_and_marks():
+    from tokenizers import Tokenizer
+
+    made = tokenizer_file("byte_bpe_50k.json").decode()
+    plain, fast, draw = Tokenizer.from_str(made), chunk_tokens.ChunkTokenizer(made), random.Random(5)
+    letters = [*"   \t\n\r\x0b\x0c\x85\xa0\u2003\u3000aabWé中9١.,;!?'-_²", "'s", "the", "\x1c", "..."]
+    for _ in range(20_000):
+        text = "".join(draw.choices(letters, k=draw.randrange(1, 14)))
+        ids = np.frombuffer(fast.encode(text), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_blocks_of_nothing(spark, empty):
     path = scratch_path(spark, "blocks")
     token_planes.write_token_blocks(empty, path, tokenizer_file("byte_bpe_50k.json").decode(), 2)
@@ -91,6 +104,11 @@ def test_pieces_spell_the_exact_text(docs, empty):
     rows = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
     assert all(r.decoded == (r.text or "") for r in rows) and len(rows) == len(TEXTS)
     assert pieces.encode_pieces(empty, model).count() == 0
+    clashing = docs.withColumnsRenamed({"kept": "Exact", "source": "IDS"})
+    checked = pieces.encode_pieces(clashing, model, verify=True)
+    assert checked.columns == ["doc_id", "text", "lang", "n_chars", "ids", "exact"]
+    assert [r.ids for r in checked.orderBy("doc_id").collect()] == [
+        r.ids for r in sorted(rows, key=lambda r: r.doc_id)] and checked.where("not exact").isEmpty()
 
 
 def test_streamed_pieces_are_the_best_path():
