@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +35,37 @@ BLOCK_ENTRIES = 1_000_000
 #: Sums of pairs that a task holds before it hands them on.
 PAIR_SUMS = 4_000_000
 
-_RUN = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()),
-                  ("n", pa.int64())])
-_TERM = pa.schema([("lang", pa.string()), ("term", pa.string()), ("total", pa.int64()),
-                   ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+#: Groups whose sums lie in one table.
+ROWS_TOGETHER = 256
+
+_COUNT = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()),
+                    ("n", pa.int64())])
+#: A term's postings: its occurrences in each source and, under the source null, the documents of
+#: the language that have it. The term null has all sources of the language, each with 0.
+_POSTINGS = "lang string, term string, sources array<string>, counts array<long>"
+
+
+def _term_ends(rows: pa.Table) -> np.ndarray:
+    """Where a language or term begins or ends in sorted rows, from 0 to the number of rows."""
+    new = np.ones(len(rows) + 1, bool)
+    new[1:-1] = False
+    for name in ("lang", "term"):
+        codes = rows[name].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        new[1:-1] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(new)
+
+
+def _postings(rows: pa.Table, firsts: np.ndarray, ends: np.ndarray, sources: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    """The language and term of the rows `firsts`, each with its entries up to the next of `ends`."""
+    keys = rows.select(["lang", "term"]).take(pa.array(firsts)).combine_chunks()
+    offsets = pa.array(ends, pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [keys["lang"].combine_chunks(), keys["term"].combine_chunks(), pa.ListArray.from_arrays(offsets, sources),
+         pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))], names=["lang", "term", "sources", "counts"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of (lang, term, source, n): a term's occurrences in a source or, where source
-    is null, the documents of the language that have it. A null term only names the source."""
+    """The postings of each block, in the order of language and term."""
     counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
     having: dict[str, Counter] = defaultdict(Counter)
 
@@ -52,12 +75,16 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [pa.table([pa.array([lang] * len(counter), pa.string()),
                             pa.array(counter.keys(), pa.binary()).cast(pa.string()),
                             pa.array([source] * len(counter), pa.string()),
-                            pa.array(counter.values(), pa.int64())], schema=_RUN)
+                            pa.array(counter.values(), pa.int64())], schema=_COUNT)
                   for lang, source, counter in found]
         tables.append(pa.Table.from_pylist(
-            [{"lang": lang, "source": source, "n": 0} for lang, source in counts], schema=_RUN))
-        order = [("lang", "ascending"), ("term", "ascending")]
-        yield from pa.concat_tables(tables).sort_by(order).to_batches(max_chunksize=50_000)
+            [{"lang": lang, "source": source, "n": 0} for lang, source in counts], schema=_COUNT))
+        rows = pa.concat_tables(tables).sort_by([("lang", "ascending"), ("term", "ascending")])
+        if len(rows):
+            ends = _term_ends(rows)
+            made = _postings(rows, ends[:-1], ends, rows["source"].combine_chunks(), rows["n"].to_numpy())
+            for start in range(0, len(made), 10_000):
+                yield made.slice(start, 10_000)
 
     entries = 0
     for batch in batches:
@@ -80,34 +107,56 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from run()
 
 
-def _merge(least_docs: int):
-    """Adds up rows in the order of lang and term: one row per term that enough documents have."""
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, docs, counts, done = None, 0, Counter(), []
+def _entries(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Row number, source and count of each posting."""
+    lists = pa.concat_arrays(rows["sources"].chunks) if isinstance(rows, pa.Table) else rows["sources"]
+    counts = pa.concat_arrays(rows["counts"].chunks) if isinstance(rows, pa.Table) else rows["counts"]
+    sizes = pc.list_value_length(lists).to_numpy()
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten(), counts.flatten().to_numpy()
+
 
-        def close() -> None:
-            if key and (key[1] is None or docs >= least_docs):
-                done.append((*key, counts.total(), list(counts), list(counts.values())))
+def _added_up(rows: pa.Table) -> pa.RecordBatch:
+    """Sorted postings, with those of the same language and term in one row."""
+    ends = _term_ends(rows)
+    row, sources, n = _entries(rows)
+    coded = sources.dictionary_encode()
+    null = len(coded.dictionary)
+    entry = (np.repeat(np.arange(len(ends) - 1), np.diff(ends))[row] * (null + 1)
+             + coded.indices.fill_null(null).to_numpy())
+    order = np.argsort(entry, kind="stable")
+    entry = entry[order]
+    at = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+    term, source = np.divmod(entry[at], null + 1)
+    return _postings(rows, ends[:-1], np.searchsorted(term, np.arange(len(ends))),
+                     coded.dictionary.take(pa.array(source, mask=source == null)),
+                     np.add.reduceat(n[order], at))
 
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, field.type) for c, field in zip(zip(*rows), _TERM)], schema=_TERM)
 
+def _merge(least_docs: int):
+    """Adds up sorted postings: one row per term that enough documents have."""
+    def kept(rows: pa.RecordBatch) -> pa.RecordBatch:
+        row, sources, n = _entries(rows)
+        is_docs = sources.is_null().to_numpy(zero_copy_only=False)
+        docs = np.zeros(len(rows), "i8")
+        docs[row[is_docs]] = n[is_docs]
+        keep = (docs >= least_docs) | rows["term"].is_null().to_numpy(zero_copy_only=False)
+        own = keep[row] & ~is_docs
+        total = np.zeros(len(rows), "i8")
+        np.add.at(total, row[own], n[own])
+        ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row[own], minlength=len(rows))[keep])]), pa.int32())
+        few = rows.filter(pa.array(keep))
+        return pa.RecordBatch.from_arrays(
+            [few["lang"], few["term"], pa.array(total[keep]), pa.ListArray.from_arrays(ends, sources.filter(pa.array(own))),
+             pa.ListArray.from_arrays(ends, pa.array(n[own]))], names=["lang", "term", "total", "sources", "counts"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last term, which may go on in the next batch
         for batch in batches:
-            for lang, term, source, n in zip(*(column.to_pylist() for column in batch.columns)):
-                if (lang, term) != key:
-                    close()
-                    key, docs, counts = (lang, term), 0, Counter()
-                if source is None:
-                    docs += n
-                else:
-                    counts[source] += n
-            if done:
-                yield batch_of(done)
-                done.clear()
-        close()
-        if done:
-            yield batch_of(done)
+            if len(batch):
+                rows = _added_up(pa.Table.from_batches([*held, batch]))
+                held = [rows.slice(len(rows) - 1)]
+                yield kept(rows.slice(0, len(rows) - 1))
+        yield from map(kept, held)
     return merged
 
 
@@ -119,7 +168,7 @@ def term_frequencies(docs: DataFrame, least_docs: int = 10) -> DataFrame:
     sources are all of the language.
     """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    return (docs.select(*columns).mapInArrow(_runs, "lang string, term string, source string, n long")
+    return (docs.select(*columns).mapInArrow(_runs, _POSTINGS)
             .repartition("lang", "term").sortWithinPartitions("lang", "term")
             .mapInArrow(_merge(least_docs), "lang string, term string, total long,"
                         " sources array<string>, counts array<long>"))
@@ -137,29 +186,37 @@ def _differ(p: str, q: str) -> str:
 
 def _pair_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per pair of groups that share terms: what these add beyond what each group adds alone."""
-    sums: dict[tuple[str, int], np.ndarray] = {}
+    sums: dict[tuple[str, int], np.ndarray] = {}  # by language and block of groups
 
     def f(p: np.ndarray, q: np.ndarray) -> np.ndarray:
         return (p - q) ** 2 // (p + q)
 
     def partial() -> Iterator[pa.RecordBatch]:
-        for (lang, number), row in sums.items():
-            others = np.flatnonzero(row)
+        for (lang, block), table in sums.items():
+            number, other = np.nonzero(table)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(others), pa.string()), pa.array([number] * len(others), pa.int32()),
-                 pa.array(others.astype("i4")), pa.array(row[others])],
+                [pa.array([lang] * len(number), pa.string()), pa.array((number + block * ROWS_TOGETHER).astype("i4")),
+                 pa.array(other.astype("i4")), pa.array(table[number, other])],
                 names=["lang", "number", "other", "correction"])
 
     held = 0
     for batch in batches:
-        for lang, n_sources, numbers, p, absent in zip(*(column.to_pylist() for column in batch.columns)):
-            at, p, absent = np.array(numbers), np.array(p), np.array(absent)
-            for k, number in enumerate(numbers):
-                if (lang, number) not in sums:
-                    sums[lang, number] = np.zeros(n_sources, "i8")
-                    held += n_sources
-                sums[lang, number][at] += (f(p[k], p) - f(p[k], absent) - f(absent[k], p)
-                                           + f(absent[k], absent))
+        for lang, n_groups, numbers, p, absent in zip(*(column.to_pylist() for column in batch.columns)):
+            at = np.array(numbers)
+            order = np.argsort(at)
+            at, p, absent = at[order], np.array(p)[order], np.array(absent)[order]
+            start = 0
+            while start < len(at):
+                block = int(at[start]) // ROWS_TOGETHER
+                end = int(np.searchsorted(at, (block + 1) * ROWS_TOGETHER))
+                if (lang, block) not in sums:
+                    size = min(ROWS_TOGETHER, n_groups - block * ROWS_TOGETHER)
+                    sums[lang, block] = np.zeros((size, n_groups), "i8")
+                    held += size * n_groups
+                own, lacks = p[start:end, None], absent[start:end, None]
+                sums[lang, block][(at[start:end] - block * ROWS_TOGETHER)[:, None], at] += (
+                    f(own, p) - f(own, absent) - f(lacks, p) + f(lacks, absent))
+                start = end
             if held >= PAIR_SUMS:
                 yield from partial()
                 sums.clear()
@@ -184,7 +241,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10
     groups = stage(
         postings.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(langs, "lang")
         .withColumn("number", F.row_number().over(by_lang.orderBy("source")) - 1)
-        .withColumn("n_sources", F.count("*").over(by_lang).cast("int"))
+        .withColumn("n_groups", F.count("*").over(by_lang).cast("int"))
         .withColumn("absent", F.when(F.col("v") > 0, _share("0", "total"))), "groups")
     shares = postings.where("term is not null").join(groups, ["lang", "source"]).withColumn(
         "p", _share("n", "total"))
@@ -195,9 +252,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10
                          F.expr(_differ("p", "q")).alias("value"))
                  .withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= top_terms))
 
-    corrections = (shares.groupBy("lang", "n_sources", "term").agg(
+    corrections = (shares.groupBy("lang", "n_groups", "term").agg(
         F.collect_list(F.struct("number", "p", "absent")).alias("at"))
-        .select("lang", "n_sources", "at.number", "at.p", "at.absent")
+        .select("lang", "n_groups", "at.number", "at.p", "at.absent")
         .mapInArrow(_pair_corrections, "lang string, number int, other int, correction long")
         .groupBy("lang", "number", "other").agg(F.sum("correction").alias("correction")))
     others = groups.select("lang", F.col("number").alias("other"), F.col("source").alias("item"),

@@ -62,6 +62,7 @@ def expected(rows, least, top):
 def test_equals_a_plain_count(spark, monkeypatch, least, entries, sums):
     monkeypatch.setattr(divergence, "BLOCK_ENTRIES", entries)
     monkeypatch.setattr(divergence, "PAIR_SUMS", sums)
+    monkeypatch.setattr(divergence, "ROWS_TOGETHER", 1 + least % 4)
     rows = made_up_rows()
     got = divergence.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(3), least, top_terms=4)
     assert got.columns == ["lang", "source", "part", "item", "value", "rank"]
