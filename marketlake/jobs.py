@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import parse_bar_date, parse_price, parse_volume
 from marketlake.operators import dashboards as dash
-from marketlake.operators import kpis, quality, reports, serving, vendor
-from marketlake.plans import build, refine, runs
+from marketlake.operators import analysis, kpis, quality, reports, serving, vendor
+from marketlake.plans import build, refine, repair, runs
 from marketlake.plans.land import land
 from marketlake.schemas import SILVER_COLUMNS
 from marketlake.sources import bronze, tables
 from marketlake.sources import lake as lake_io
-from marketlake.sources.storage import remove_own, scratch_path, stage
+from marketlake.sources.storage import scratch_path, stage
 
 TODAY = dash.DEFAULT_TODAY
 
@@ -197,6 +197,26 @@ def trailing_period(spark: SparkSession, root: str, today=TODAY, days: int = 7)
     return dash.trailing(gold_from_feed(spark, root), today, days=days)
 
 
+def risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility and deepest fall from a peak per ticker, with the dates of fall and recovery."""
+    return analysis.risk_report(gold_from_feed(spark, root))
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the trend signal would have earned per ticker, against holding throughout."""
+    return analysis.signal_backtest(gold_from_feed(spark, root))
+
+
+def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of every two sectors of the tracked universe move together."""
+    return analysis.sector_correlation(gold_from_feed(spark, root), tables.symbols(spark, root))
+
+
+def period_bars(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
+    """Weekly, monthly, quarterly or yearly bars with the return from period to period."""
+    return analysis.period_bars(silver_from_feed(spark, root), period)
+
+
 # -- Data-quality and delivery reports --------------------------------------------------
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:
@@ -256,6 +276,11 @@ def serving_reconcile(spark: SparkSession, root: str) -> DataFrame:
                              serving.serving_rows(gold_from_feed(spark, root)))
 
 
+def serving_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per load of the serving table, the keys added, removed or changed since the load before."""
+    return serving.snapshot_diff(tables.serving_loads(spark, root))
+
+
 # -- Vendor extraction and landing shape ---------------------------------------------------
 
 def extract_bars(spark: SparkSession, root: str, start=dt.datetime(2025, 12, 1),
@@ -371,11 +396,8 @@ def gold_incremental(spark: SparkSession, root: str, day=dt.date(2025, 6, 30)) -
     lake = _lake(spark)
     refine.refine(spark, before_rows, lake.silver)
     build.build_gold(spark, lake.silver, lake.gold)
-    report = refine.refine(spark, day_rows, lake.silver, track_changes=True)
-    if report.changed_path:
-        changed = spark.read.parquet(report.changed_path)
-        build.refresh_gold(spark, lake.silver, lake.gold, changed)
-        remove_own(spark, report.changed_path)
+    refine.refine(spark, day_rows, lake.silver, track_changes=True)
+    build.catch_up(spark, lake.silver, lake.gold)
     return lake_io.read_gold(spark, lake.gold)
 
 
@@ -399,6 +421,27 @@ def daily_run(spark: SparkSession, root: str, day=dt.date(2025, 12, 31), ingest_
     return out["gold"]
 
 
+def _stored_lake(spark: SparkSession, root: str) -> lake_io.Lake:
+    """A new lake whose Silver and Gold hold every landed row."""
+    lake = _lake(spark)
+    refine.refine(spark, tables.bar_feed(spark, root), lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def restate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Gold after stored history was brought onto the vendor's current price adjustment."""
+    return repair.restate_prices(spark, tables.vendor_bars(spark, root), tables.symbols(spark, root),
+                                 _stored_lake(spark, root))
+
+
+def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Gold after the vendor's bars were landed for tracked ticker-days that Silver lacked."""
+    lake = _stored_lake(spark, root)
+    repair.fill_gaps(spark, tables.vendor_bars(spark, root), tables.symbols(spark, root), lake)
+    return lake_io.read_gold(spark, lake.gold)
+
+
 # -- Landing ----------------------------------------------------------------------------
 
 def land_bronze(spark: SparkSession, root: str, start=dt.date(2025, 12, 1), end=dt.date(2026, 1, 1),

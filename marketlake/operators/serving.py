@@ -7,7 +7,7 @@ are set operations on the key: an anti join plus a union, one shuffle on the key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.schemas import (
@@ -99,6 +99,40 @@ def upsert(target: DataFrame, rows: DataFrame, keys=SERVING_KEY) -> DataFrame:
     return rows.select(*SERVING_COLUMNS).unionByName(kept.select(*SERVING_COLUMNS))
 
 
+def snapshot_diff(loads: DataFrame, keys=SERVING_KEY) -> DataFrame:
+    """What each load changed: load_date, the key, change ('added', 'removed' or 'changed') and the
+    names of the changed columns.
+
+    `loads` holds the whole serving table as it stood after each load. All versions of a key meet in
+    one group, which has a row per load at most, so the table is shuffled once however many loads
+    there are. A key missing from one load and back in the next is removed, then added.
+    """
+    in_order = Window.orderBy("load_date")  # one row per load
+    dates = loads.select("load_date").distinct().select(
+        "load_date", F.row_number().over(in_order).alias("load"), F.lead("load_date").over(in_order).alias("next_date"))
+    versions = Window.partitionBy(*keys).orderBy("load")
+    values = F.struct(*SERVING_VALUE_COLUMNS)
+    known = loads.join(dates, "load_date").select(
+        "load_date", "load", "next_date", *keys, values.alias("now"), F.lag("load").over(versions).alias("seen"),
+        F.lag(values).over(versions).alias("old"), F.lead("load").over(versions).alias("returns"))
+    differing = F.filter(F.array(*[
+        F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in SERVING_VALUE_COLUMNS]),
+        lambda name: name.isNotNull())
+    none = F.array().cast("array<string>")
+
+    def event(load_date, change: str, columns):
+        return F.struct(load_date.alias("load_date"), F.lit(change).alias("change"), columns.alias("changed_columns"))
+
+    stayed = F.coalesce(F.col("seen") == F.col("load") - 1, F.lit(False))
+    leaves = F.col("next_date").isNotNull() & ~F.coalesce(F.col("returns") == F.col("load") + 1, F.lit(False))
+    events = F.array(
+        F.when(~stayed & (F.col("load") > 1), event(F.col("load_date"), "added", none))
+        .when(stayed & (F.size(differing) > 0), event(F.col("load_date"), "changed", differing)),
+        F.when(leaves, event(F.col("next_date"), "removed", none)))
+    return known.select(*keys, F.explode(events).alias("e")).where("e is not null").select(
+        "e.load_date", *keys, "e.change", "e.changed_columns")
+
+
 def reconcile(serving: DataFrame, fresh: DataFrame, keys=SERVING_KEY) -> DataFrame:
     """Classify every key as current, stale, missing (only fresh) or extra (only served).
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import quality
 from marketlake.operators.reports import run_date
 from marketlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from marketlake.sources import changes
 from marketlake.sources import lake as lake_io
 from marketlake.sources.storage import remove_own, scratch_path
 
@@ -67,7 +68,7 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
     """Clean `landed` (text rows) and merge its winning bars into Silver.
 
     With `track_changes`, the bars whose stored value changed (new keys or replaced
-    copies) are staged and their path returned, for incremental Gold refreshes.
+    copies) are logged before Silver is written, for `build.catch_up` to bring Gold up to date.
     """
     report = RefineReport()
     obs = Observation("refine_counts")
@@ -99,11 +100,11 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
 
     if not lake_io.exists(spark, silver_root):
         # First load: nothing to merge with; every winner is a changed bar.
-        report.changed_path = staged if track_changes else None
-        report.changed_bars = report.rows_out if track_changes else 0
+        if track_changes:
+            report.changed_path = changes.save(new, silver_root)
+            report.changed_bars = report.rows_out
         lake_io.write_silver(new, silver_root)
-        if not track_changes:
-            remove_own(spark, staged)
+        remove_own(spark, staged)
         return report
 
     # The bar dates a run touches are few (at most one per calendar day), so they are
@@ -117,10 +118,8 @@ def refine(spark: SparkSession, landed: DataFrame, silver_root: str,
     merged = spark.read.schema(SILVER_SCHEMA).parquet(merged_path)
 
     if track_changes:
-        changed_path = scratch_path(spark, "silver-changed")
-        _same_bar(merged, touched).write.parquet(changed_path)
-        report.changed_path = changed_path
-        report.changed_bars = spark.read.parquet(changed_path).count()
+        report.changed_path = changes.save(_same_bar(merged, touched), silver_root)
+        report.changed_bars = changes.read(spark, [report.changed_path]).count()
     lake_io.write_silver(merged, silver_root)
     remove_own(spark, staged, merged_path)
     return report

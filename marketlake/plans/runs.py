@@ -21,7 +21,6 @@ from marketlake.plans.land import land
 from marketlake.sources import bronze
 from marketlake.sources import lake as lake_io
 from marketlake.sources.lake import Lake
-from marketlake.sources.storage import remove_own
 
 
 def yesterday_utc() -> dt.date:
@@ -38,7 +37,9 @@ def daily_run(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, c
     (other sources); they are landed alongside the vendor's rows. When Gold already
     exists, only the tickers whose bars changed are recomputed (from their earliest
     change), which gives the same table as a full rebuild; otherwise Gold is built
-    from Silver up to the run date. The serving table is then replaced. Returns the
+    from Silver up to the run date. Bars dated later wait in the log of changes for a run
+    that reaches them, as do those of a run that stopped before Gold was written. The
+    serving table is then replaced. Returns the
     landing tally, the cleaning counts and the stored Gold.
     """
     run_date = run_date or yesterday_utc()
@@ -48,17 +49,12 @@ def daily_run(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFrame, c
     tally = land(spark, vendor_rows, symbols, calendar, lake.bronze,
                  run_date, run_date + dt.timedelta(days=1), ingest_ts)
     landed = bronze.read_bronze(spark, lake.bronze, days=[run_date])
-    has_gold = lake_io.exists(spark, lake.gold)
-    cleaned = refine.refine(spark, landed, lake.silver, track_changes=has_gold)
-    if has_gold:
-        if cleaned.changed_path and cleaned.changed_bars:
-            changed = spark.read.parquet(cleaned.changed_path)
-            build.refresh_gold(spark, lake.silver, lake.gold, changed.where(F.col("date") <= F.lit(run_date)))
-        remove_own(spark, cleaned.changed_path)
-        gold = lake_io.read_gold(spark, lake.gold)
-        build.publish(spark, gold, lake.serving)
-    else:
-        gold = build.build_gold(spark, lake.silver, lake.gold, as_of=run_date, serving_root=lake.serving)
+    cleaned = refine.refine(spark, landed, lake.silver, track_changes=True)
+    if not lake_io.exists(spark, lake.gold):
+        build.build_gold(spark, lake.silver, lake.gold, as_of=run_date)
+    build.catch_up(spark, lake.silver, lake.gold, until=run_date)
+    gold = lake_io.read_gold(spark, lake.gold)
+    build.publish(spark, gold, lake.serving)
     return {"landing": tally, "cleaning": cleaned, "gold": gold}
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SERVING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -86,11 +87,18 @@ def write_gold(gold: DataFrame, root: str, mode: str = "replace") -> None:
         raise ValueError(f"unknown Gold write mode {mode!r}")
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold with its schema, columns in Gold's order; empty if nothing was written."""
+def read_gold(spark: SparkSession, root: str, with_file: bool = False) -> DataFrame:
+    """Gold with its schema, columns in Gold's order; empty if nothing was written.
+
+    The folder of the empty ticker has the name that otherwise stands for null. Gold has no null
+    tickers, so what is read as null there is the empty text. `with_file` adds each row's file.
+    """
     if not exists(spark, root):
-        return spark.createDataFrame([], GOLD_SCHEMA)
-    return spark.read.schema(GOLD_SCHEMA).parquet(root).select(*GOLD_COLUMNS)
+        return spark.createDataFrame([], GOLD_SCHEMA).select("*", *[F.lit("").alias("file")] * with_file)
+    stored = spark.read.schema(GOLD_SCHEMA).parquet(root)
+    ticker = F.coalesce("ticker", F.lit("")).alias("ticker")
+    return stored.select(*[ticker if c == "ticker" else c for c in GOLD_COLUMNS],
+                         *[F.col("_metadata.file_path").alias("file")] * with_file)
 
 
 def register_gold(gold: DataFrame, name: str = "gold_kpis") -> None:

@@ -35,6 +35,11 @@ def market_days(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_days")
 
 
+def serving_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The whole serving table as it stood after each load."""
+    return read_table(spark, root, "serving_loads")
+
+
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The serving table as it stands before a load."""
     return read_table(spark, root, "kpi_snapshot")

@@ -24,7 +24,7 @@ def rows_of(df) -> list[tuple]:
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in ["bar_feed", "vendor_bars", "symbols", "market_days", "kpi_snapshot"]:
+    for t in ["bar_feed", "vendor_bars", "symbols", "market_days", "kpi_snapshot", "serving_loads"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
 

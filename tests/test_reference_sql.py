@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from marketlake import jobs
+from marketlake.operators import analysis_sql
 from marketlake.operators import reference_sql as ref
 from tests.helpers import duck_rows, rows_of, same_bag
 
@@ -53,3 +54,16 @@ def test_matches_reference_at_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", STORED)
 def test_stored_jobs_match_reference(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+def _nearly(rows):
+    """Doubles to nine digits: products, deviations and correlations depend on the order of sums."""
+    return [tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in row) for row in rows]
+
+
+@pytest.mark.parametrize("name", ["risk_report", "signal_backtest", "sector_correlation", "period_bars",
+                                  "serving_snapshot_diff", "restate_prices", "gap_backfill"])
+def test_analysis_and_repairs_match_reference(spark, odd_dir, name):
+    got = rows_of(getattr(jobs, name)(spark, odd_dir))
+    want = duck_rows(odd_dir, getattr(analysis_sql, name.upper() + "_SQL"))
+    assert same_bag(_nearly(got), _nearly(want))
