@@ -52,16 +52,28 @@ def restate_prices(spark: SparkSession, vendor_rows: DataFrame, symbols: DataFra
     """Bring stored Silver onto the vendor's current price adjustment and refresh Gold; returns it."""
     latest = vendor.latest_fetch(vendor.extract_bars(vendor_rows, symbols))
     current = quality.clean_bars(landed_text(latest, ingest_ts))
-    rows = stage(restated(lake_io.read_silver(spark, lake.silver), current), "restated")
-    changed = rows.where("changed")
+    _replace_planned(spark, lake.silver)  # factors would be wrong on half-restated bars
+    changed = stage(restated(lake_io.read_silver(spark, lake.silver), current).where("changed"), "restated")
     if not changed.isEmpty():
-        changes.save(changed, lake.silver)
-        # Silver is replaced by whole bar dates; dates without a changed bar are left alone.
-        lake_io.write_silver(rows.join(changed.select("date").distinct(), "date", "left_semi"), lake.silver)
+        changes.save(changed, lake.silver, changes.FOR_SILVER)
+        _replace_planned(spark, lake.silver)
     build.catch_up(spark, lake.silver, lake.gold)
     return lake_io.read_gold(spark, lake.gold)
 
 
+def _replace_planned(spark: SparkSession, silver_root: str) -> None:
+    """Write planned bars over the stored ones, also those that a stopped run has left."""
+    for entry in changes.pending(spark, silver_root, changes.FOR_SILVER):
+        planned = changes.read(spark, [entry])
+        changes.save(planned, silver_root)
+        # Silver is replaced by whole bar dates; dates without a planned bar are left alone.
+        others = (lake_io.read_silver(spark, silver_root)
+                  .join(planned.select("date").distinct(), "date", "left_semi")
+                  .join(planned, ["date", "ticker"], "left_anti"))
+        lake_io.write_silver(stage(others.unionByName(planned), "planned"), silver_root)
+        changes.settle(spark, [entry])
+
+
 @dataclass(frozen=True)
 class GapReport:
     """Ticker-days that the vendor has and Silver lacked: how many now have a bar, and how many not."""

@@ -17,9 +17,13 @@ from marketlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 _SETTLED = "_settled"
 
 
-def save(changed: DataFrame, silver_root: str) -> str:
+#: Changes of Silver that Gold has to follow, and changes that Silver itself has yet to take.
+FOR_GOLD, FOR_SILVER = "_changes", "_planned"
+
+
+def save(changed: DataFrame, silver_root: str, log: str = FOR_GOLD) -> str:
     """Save changed Silver bars as a new entry; returns its folder."""
-    entry = f"{silver_root.rstrip('/')}/_changes/{uuid.uuid4().hex}"
+    entry = f"{silver_root.rstrip('/')}/{log}/{uuid.uuid4().hex}"
     changed.select(*SILVER_COLUMNS).write.parquet(entry)
     return entry
 
@@ -30,9 +34,9 @@ def _files(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found, jvm.org.apache.hadoop.fs.Path
 
 
-def pending(spark: SparkSession, silver_root: str) -> list[str]:
+def pending(spark: SparkSession, silver_root: str, log: str = FOR_GOLD) -> list[str]:
     """Folders of the complete entries that are not settled."""
-    fs, root, path = _files(spark, f"{silver_root.rstrip('/')}/_changes")
+    fs, root, path = _files(spark, f"{silver_root.rstrip('/')}/{log}")
     if not fs.exists(root):
         return []
     entries = [status.getPath() for status in fs.listStatus(root)]
