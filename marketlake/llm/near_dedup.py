@@ -4,11 +4,12 @@ A text is the sequence of its words, and its k-mers are the runs of WORDS of the
 comes up again counts as another k-mer. For each of SKETCHES random orders, a text's sketch is
 its first few k-mers in that order, put back into the order in which the text has them, so two
 texts share a sketch if they have much in common in the same sequence. Texts that do are
-candidates. A pair of them is linked if they share LEAST of their k-mers, and if an alignment of
-their words, within the band that this allows, finds them at least as similar.
+candidates. A pair of them is linked if an alignment of their words leaves at least LEAST of the
+longer text unedited. Words may be changed, added or dropped anywhere. The alignment stays within
+the band of diagonals that so many edits can reach.
 
 Copies of a text are handled as one. Each text is first compared with one other: of the smallest
-ids in its buckets of texts with the same sketch, the one whose short signature of k-mers is most
+ids in its buckets of texts with the same sketch, the one whose short signature of words is most
 alike. That links most near copies. Then every pair of texts that share a bucket, are in different
 groups and have signatures that allow a link is compared, in square blocks of bounded size. A block
 only gives out links that join two groups, so no large group is written as pairs anywhere, and texts
@@ -17,7 +18,7 @@ are only fetched for blocks in which they can be linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,22 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import normal_text
 from marketlake.llm.links import components
+from marketlake.llm.spread import LARGE_GROUPS, join_groups
 from marketlake.sources.storage import stage
 
 WORDS, LEAST = 5, 0.8
-#: Sketches per text, and k-mers in a sketch. At a similarity of 0.8, a pair shares a given
-#: sketch with a chance of 0.8 ** 4 = 0.41, and none of 16 with one of 0.0002.
-SKETCHES, IN_SKETCH = 16, 4
-#: Two texts of few k-mers share a sketch less often, at worst with a chance of 0.2. Texts of up to
-#: FEW k-mers get more sketches, of fewer k-mers, so that at any length at most 0.0004 share none.
-FEW, MORE_SKETCHES, IN_MORE = 32, 8, 2
-#: The most texts, and k-mers (on average), on each side of a block.
-BLOCK_TEXTS, BLOCK_KMERS = 2048, 1_000_000
+#: Sketches per text, and k-mers in a sketch. If 15% of all words change, two texts have about 0.28 of
+#: their k-mers in common, share a given sketch with a chance of 0.28 ** 2, and none of 32 with one
+#: of 0.07. At 10% that is 0.004.
+SKETCHES, IN_SKETCH = 32, 2
+#: One edit breaks WORDS k-mers, which can be all that a short text has. Texts of up to FEW words also
+#: get sketches of single words: two thirds of these are shared at a similarity of LEAST.
+FEW, MORE_SKETCHES, IN_MORE = 80, 16, 3
+#: The most texts, and words (on average), on each side of a block.
+BLOCK_TEXTS, BLOCK_WORDS = 2048, 1_000_000
 #: What names a block: its bucket, and the two parts of it that are compared.
 BLOCK = ("sketch", "low", "high")
-#: Columns of a signature: 64 bins of k-mers, 4 bits for each, in four integers. At a similarity
-#: of 0.8 about 52 of 64 bins are equal, with a deviation of 3; pairs with under 40 are left out.
+#: Columns of a signature: 64 bins of words, 4 bits for each, in four integers.
 SIGNATURE = ("s0", "s1", "s2", "s3")
 
 _ORDERS = np.random.default_rng(11).integers(
@@ -73,23 +75,23 @@ def word_hashes(text: str) -> np.ndarray:
     return _mixed((sums[ends] - sums[starts]) * _POWERS[1][starts])
 
 
-def kmers(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes of the k-mers, in the text's order; a text of fewer words is one k-mer."""
-    runs = max(len(words) - WORDS + 1, min(len(words), 1))
+def kmers(words: np.ndarray, size: int = WORDS) -> np.ndarray:
+    """Distinct hashes of the runs of `size` words, in the text's order; fewer words are one run."""
+    runs = max(len(words) - size + 1, min(len(words), 1))
     h = np.zeros(runs, "u8")
-    for n in range(min(WORDS, len(words))):
+    for n in range(min(size, len(words))):
         h = _mixed(h + words[n:n + runs] * np.uint64(2 * n + 3))
     order = np.argsort(h, kind="stable")
     again = np.concatenate([[False], h[order][1:] == h[order][:-1]])[:runs]
     if again.any():  # the n-th time a k-mer comes up, n goes into its hash
         at = np.arange(runs)
-        since = at - np.maximum.accumulate(np.where(again, 0, at))
-        h[order] = _mixed(h[order] + since.astype("u8") * np.uint64(0xA0761D6478BD642F))
+        since = (at - np.maximum.accumulate(np.where(again, 0, at)))[again].astype("u8")
+        h[order[again]] = _mixed(h[order[again]] + since * np.uint64(0xA0761D6478BD642F))
     return h
 
 
 def signature(h: np.ndarray) -> np.ndarray:
-    """Four integers that hold, for each of 64 bins, 4 bits of its smallest k-mer; 0 if empty."""
+    """Four integers that hold, for each of 64 bins, 4 bits of its smallest hash; 0 if empty."""
     h = np.sort(h)
     bins = (h >> np.uint64(58)).astype(np.intp)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
@@ -98,12 +100,12 @@ def signature(h: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(4, 16) << np.arange(0, 64, 4, dtype="u8"), axis=1)
 
 
-def sketches(h: np.ndarray) -> np.ndarray:
-    """SKETCHES hashes of a text's k-mers, and MORE_SKETCHES for few; none for a text without words."""
-    if not len(h):
-        return h
+def sketches(words: np.ndarray) -> np.ndarray:
+    """SKETCHES hashes of a text's k-mers, and MORE_SKETCHES of few words; none without words."""
+    if not len(words):
+        return words
 
-    def named(orders: slice, size: int) -> np.ndarray:
+    def named(h: np.ndarray, orders: slice, size: int) -> np.ndarray:
         ranked = _mixed(h * _ORDERS[orders])
         if len(h) > size:
             first = np.sort(np.argpartition(ranked, size - 1, axis=1)[:, :size], axis=1)
@@ -113,63 +115,71 @@ def sketches(h: np.ndarray) -> np.ndarray:
             out = _mixed(out * np.uint64(31) + column)
         return out
 
-    own = named(slice(SKETCHES), IN_SKETCH)
-    return own if len(h) > FEW else np.concatenate([own, named(slice(SKETCHES, None), IN_MORE)])
+    own = named(kmers(words), slice(SKETCHES), IN_SKETCH)
+    return own if len(words) > FEW else np.concatenate(
+        [own, named(kmers(words, 1), slice(SKETCHES, None), IN_MORE)])
 
 
-def edits_within(a: bytes, b: bytes, most: int, width: int = 8) -> int | None:
-    """Edit distance of two sequences of `width`-byte words, or None if it is over `most`.
+def edits_within(a: Sequence[int], b: Sequence[int], most: int) -> int | None:
+    """Edit distance of two sequences, or None if it is over `most`.
 
-    Keeps, for each diagonal of the band, how far so many edits reach.
+    Goes through the shorter one, and keeps for each place in it how the distance changes along the
+    longer one, as bits of two integers that span only the 2 * most + 1 diagonals in reach.
     """
-    n, m = len(a) // width, len(b) // width
-
-    def along(i: int, j: int) -> int:
-        """How far the sequences are equal from i and j on."""
-        step = 1
-        while step:
-            left = min(n - i, m - j)
-            take = min(step, left)
-            if take and a[width * i:width * (i + take)] == b[width * j:width * (j + take)]:
-                i, j, step = i + take, j + take, step * 2
-            else:
-                step = min(step, left) // 2
-        return i
-
-    reach = {0: along(0, 0)}
-    for edits in range(most + 1):
-        if reach.get(m - n, -1) >= n:
-            return edits
-        new = {}
-        for d in range(max(-edits - 1, -n), min(edits + 1, m) + 1):
-            i = min(max(reach.get(d, -2) + 1, reach.get(d - 1, -2), reach.get(d + 1, -2) + 1), n, m - d)
-            new[d] = along(i, i + d)
-        reach = new
-    return None
-
-
-def similar(a: np.ndarray, b: np.ndarray, ka: np.ndarray, kb: np.ndarray) -> bool:
-    """Whether two texts, as word hashes and sorted k-mers, are near duplicates."""
-    if min(len(ka), len(kb)) < LEAST * max(len(ka), len(kb)):
+    if len(a) < len(b):
+        a, b = b, a
+    edits = len(a) - len(b)
+    if edits > most:
+        return None
+    band, end = (1 << 2 * most + 1) - 1, 1 << edits + most
+    places: dict[int, int] = {}
+    for at, word in enumerate(a, most + 1):
+        places[word] = places.get(word, 0) | 1 << at
+    up, down = band >> most << most, 0  # where the distance rises and falls by one
+    for at, word in enumerate(b, 1):
+        equal = places.get(word, 0) >> at & band
+        free = ((equal & up) + up ^ up | equal | down) & band  # a step along the diagonal costs nothing
+        if not free & end:
+            edits += 1
+            if edits > most:
+                return None
+        rises, falls = down | band & ~(free | up), free & up
+        free >>= 1
+        up, down = falls | band & ~(free | rises), free & rises
+    return edits
+
+
+def aligned(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether an alignment of two texts' words leaves LEAST of the longer one unedited."""
+    most = int((1 - LEAST) * max(len(a), len(b)) + 1e-9)
+    for _ in "ab":  # what both begin with, then what both end with
+        short = min(len(a), len(b))
+        differ = a[:short] != b[:short]
+        same = int(differ.argmax()) if differ.any() else short
+        a, b = a[same:][::-1], b[same:][::-1]
+    return edits_within(a.tolist(), b.tolist(), most) is not None
+
+
+def similar(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> bool:
+    """Whether two texts are near duplicates, given their words in order and as distinct `kmers`
+    of one word. Only texts that have enough words in common are aligned."""
+    longer = max(len(a), len(b))
+    if min(len(a), len(b)) < LEAST * longer:
         return False
-    both = np.concatenate([ka, kb])
+    both = np.concatenate([of_a, of_b])
     both.sort()
-    shared = int((both[1:] == both[:-1]).sum())
-    if shared < LEAST * (len(both) - shared):
-        return False
-    longer = max(len(a), len(b))
-    return edits_within(a.tobytes(), b.tobytes(), int((1 - LEAST) * longer + 1e-9)) is not None
+    return int((both[1:] == both[:-1]).sum()) >= LEAST * longer and aligned(a, b)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        of_texts = [kmers(word_hashes(t or "")) for t in batch["text"].to_pylist()]
-        lengths = pa.array([len(h) for h in of_texts], pa.int64())
-        signatures = np.array([signature(h) for h in of_texts], "u8").reshape(-1, 4).view("i8")
+        of_texts = [word_hashes(t or "") for t in batch["text"].to_pylist()]
+        lengths = pa.array([len(w) for w in of_texts], pa.int64())
+        signatures = np.array([signature(kmers(w, 1)) for w in of_texts], "u8").reshape(-1, 4).view("i8")
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["same"], lengths, *map(pa.array, signatures.T.copy()),
-             pa.array([sketches(h).view("i8") for h in of_texts], pa.list_(pa.int64()))],
-            names=["doc_id", "same", "n_kmers", *SIGNATURE, "sketches"])
+             pa.array([sketches(w).view("i8") for w in of_texts], pa.list_(pa.int64()))],
+            names=["doc_id", "same", "n_words", *SIGNATURE, "sketches"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +190,9 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text_a, text_b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
             if text_a != last:
                 words = word_hashes(text_a)
-                last, of_a = text_a, (words, np.sort(kmers(words)))
+                last, of_a = text_a, (words, kmers(words, 1))
             words = word_hashes(text_b)
-            found.append(similar(of_a[0], words, of_a[1], np.sort(kmers(words))))
+            found.append(similar(of_a[0], words, of_a[1], kmers(words, 1)))
         yield pa.RecordBatch.from_arrays(
             [batch["a"], batch["b"], pa.array(found, pa.bool_())], names=["a", "b", "linked"])
 
@@ -200,11 +210,17 @@ def _bins(a: str, b: str) -> tuple[Column, Column]:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two texts can be linked: their numbers of k-mers are close enough, and their
-    signatures agree in five eighths of the bins in use."""
+    """Whether two texts can be linked: their lengths are close enough, and their signatures differ in
+    no more bins than the edits between them can change.
+
+    An edit changes two words, and so two bins, at most. In texts of over FEW words that excludes
+    nothing. Two thirds of all words are in both if LEAST of the longer text is unedited, so about 43
+    of 64 bins are equal, with a deviation of 4; pairs with under half are left out."""
     differ, used = _bins(a, b)
-    n, m = F.col(f"{a}.n_kmers"), F.col(f"{b}.n_kmers")
-    return (F.least(n, m) >= LEAST * F.greatest(n, m)) & (8 * differ <= 3 * used)
+    n, m = F.col(f"{a}.n_words"), F.col(f"{b}.n_words")
+    longer = F.greatest(n, m)
+    return (F.least(n, m) >= LEAST * longer) & (
+        differ <= F.when(longer <= FEW, 2 * (1 - LEAST) * longer + 1e-9).otherwise(used / 2))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
@@ -217,6 +233,21 @@ def _leaders(members: DataFrame) -> DataFrame:
             .select(F.col("best.id").alias("a"), "b"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """`pairs` (a, b) with their texts. A text that leads many pairs goes to several tasks: each gets
+    one in LARGE_GROUPS of all pairs at most, so there are no more such texts than that."""
+    total = pairs.count()
+    share = F.least("n", F.ceil(F.col("n") * LARGE_GROUPS / max(total, 1)))
+    lanes = F.broadcast(pairs.groupBy("a").agg(F.count("*").alias("n")).where(
+        F.col("n") * LARGE_GROUPS > total).select("a", share.alias("lanes")))
+    n = F.coalesce("lanes", F.lit(1).cast("long"))
+    leading = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(
+        lanes, "a", "left").select("a", "text_a", F.explode(F.sequence(F.lit(1).cast("long"), n)).alias("lane"))
+    return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(lanes, "a", "left").withColumn("lane", 1 + F.pmod(F.xxhash64("b"), n)).drop("lanes")
+            .join(leading, ["a", "lane"]).select("a", "b", "text_a", "text_b"))
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Rows come in the order of their blocks: tables of whole blocks, and where each ends."""
     def joined() -> tuple[pa.Table, np.ndarray]:
@@ -251,15 +282,17 @@ def _fits(rows: dict[str, np.ndarray], x: np.ndarray | int, y: np.ndarray) -> np
             bits = bits | bits >> np.uint64(step)
         return np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=-1, dtype="i8")
 
-    n, bits, part = rows["n_kmers"], rows["bits"], rows["part"]
+    n, bits, part = rows["n_words"], rows["bits"], rows["part"]
+    longer = np.maximum(n[x], n[y])
     return ((rows["group"][x] != rows["group"][y])
             & ((part[x] != part[y]) | (rows["low"][x] == rows["high"][x]))
-            & (np.minimum(n[x], n[y]) >= LEAST * np.maximum(n[x], n[y]))
-            & (8 * bins(bits[x] ^ bits[y]) <= 3 * bins(bits[x] | bits[y])))
+            & (np.minimum(n[x], n[y]) >= LEAST * longer)
+            & (bins(bits[x] ^ bits[y]) <= np.where(
+                longer <= FEW, 2 * (1 - LEAST) * longer + 1e-9, bins(bits[x] | bits[y]) / 2)))
 
 
 def _columns(rows: pa.Table) -> dict[str, np.ndarray]:
-    columns = {c: rows[c].to_numpy() for c in ("id", "group", "n_kmers", "part", *BLOCK)}
+    columns = {c: rows[c].to_numpy() for c in ("id", "group", "n_words", "part", *BLOCK)}
     return columns | {"bits": np.stack([rows[s].to_numpy() for s in SIGNATURE], axis=1).view("u8")}
 
 
@@ -280,16 +313,16 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joining(rows: dict[str, np.ndarray], texts: list[str]) -> list[tuple[int, int]]:
     """Links between groups within one block: enough of them to join all groups that any link joins."""
     words = [word_hashes(t) for t in texts]
-    of_texts = [kmers(w) for w in words]
+    of_texts = [kmers(w, 1) for w in words]
     codes = np.split(np.unique(np.concatenate(of_texts), return_inverse=True)[1],
                      np.cumsum([len(h) for h in of_texts])[:-1])
-    own = [sketches(h) for h in of_texts]
+    own = [sketches(w) for w in words]
     buckets = np.zeros((len(own), max(map(len, own))), "u8")
     for row, names in zip(buckets, own):
         row[:len(names)] = names
     here = rows["sketch"].view("u8")[0]
     said = np.zeros(sum(map(len, codes)), bool)
-    group, n, found = rows["group"], rows["n_kmers"], []
+    group, n, found = rows["group"], rows["n_words"], []
     for i in range(len(texts) - 1):
         others = np.arange(i + 1, len(texts))
         others = others[_fits(rows, i, others)]
@@ -301,10 +334,9 @@ def _joining(rows: dict[str, np.ndarray], texts: list[str]) -> list[tuple[int, i
         said[codes[i]] = True
         both = np.array([np.count_nonzero(said[codes[j]]) for j in others])
         said[codes[i]] = False
-        near = both >= LEAST * (n[i] + n[others] - both)
+        near = both >= LEAST * np.maximum(n[i], n[others])
         for j in others[near][np.argsort(-both[near], kind="stable")]:
-            most = int((1 - LEAST) * max(len(words[i]), len(words[j])) + 1e-9)
-            if group[i] != group[j] and edits_within(words[i].tobytes(), words[j].tobytes(), most) is not None:
+            if group[i] != group[j] and aligned(words[i], words[j]):
                 found.append((rows["id"][i], rows["id"][j]))
                 group[group == group[j]] = group[i]
     return found
@@ -324,15 +356,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links_between(classes: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that join all groups which any pair of texts in the same bucket links."""
     grouped = classes.join(groups, "id", "left").select(
-        "id", F.coalesce("component_id", "id").alias("group"), "n_kmers", *SIGNATURE,
+        "id", F.coalesce("component_id", "id").alias("group"), "n_words", *SIGNATURE,
         F.explode("sketches").alias("sketch"))
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_kmers") / BLOCK_KMERS)).cast("long")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS)).cast("long")
     mixed = grouped.groupBy("sketch").agg(
         parts.alias("parts"), F.min("group").alias("least"), F.max("group").alias("most")).where(
         "least < most").select("sketch", F.least("parts", F.lit(1 << 20)).alias("parts"))
     blocks = (grouped.join(mixed, "sketch").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select("id", "group", "n_kmers", *SIGNATURE, "part", "sketch",
+              .select("id", "group", "n_words", *SIGNATURE, "part", "sketch",
                       F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
     promising = stage(blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
                       .mapInArrow(_promising, blocks.schema), "near-blocks")
@@ -352,29 +384,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.unhex(F.sha2(F.trim(normal_text(F.col("text"))), 256))
                        .alias("same"))
     made = rows.where("doc_id is not null").mapInArrow(
-        _sketched, "doc_id long, same binary, n_kmers long, s0 long, s1 long, s2 long, s3 long,"
+        _sketched, "doc_id long, same binary, n_words long, s0 long, s1 long, s2 long, s3 long,"
         " sketches array<long>").persist(StorageLevel.DISK_ONLY)
     classes = made.groupBy("same").agg(
-        F.min("doc_id").alias("id"), *[F.any_value(s).alias(s) for s in ("n_kmers", *SIGNATURE, "sketches")]
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), *[F.any_value(s).alias(s) for s in ("n_words", *SIGNATURE, "sketches")]
     ).persist(StorageLevel.DISK_ONLY)
-    sketched = classes.select(F.struct("id", "n_kmers", *SIGNATURE).alias("text"), F.explode("sketches").alias("sketch"))
+    sketched = classes.select("id", F.explode("sketches").alias("sketch"))
     shared = sketched.groupBy("sketch").count().where("count > 1").select("sketch")
-    members = sketched.join(shared, "sketch").persist(StorageLevel.DISK_ONLY)
+    members = sketched.join(shared, "sketch").join(classes, "id").select(
+        F.struct("id", "n_words", *SIGNATURE).alias("text"), "sketch").persist(StorageLevel.DISK_ONLY)
 
     # A merge join at any size: the ids can be a large part of all documents.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).hint("merge").join(
         members.select(F.col("text.id").alias("doc_id")).distinct(), "doc_id").persist(StorageLevel.DISK_ONLY)
 
     links = stage(
-        _leaders(members).join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b").sortWithinPartitions("a")
+        _with_texts(stage(_leaders(members), "near-leaders"), texts).sortWithinPartitions("a")
         .mapInArrow(_verified, "a long, b long, linked boolean").where("linked").select("a", "b"), "near-links")
     between = stage(_links_between(classes, components(links), texts), "near-links")
     groups = components(links.unionByName(between))
 
-    ids = made.join(classes.select("same", "id"), "same").select("doc_id", "id").join(groups, "id", "left")
-    known = ids.select("doc_id", F.coalesce("component_id", "id").alias("group_id"))
+    grouped = classes.join(groups, "id", "left").select(
+        "same", F.coalesce("component_id", "id").alias("group_id"), "copies")
+    known = join_groups(made.select("doc_id", "same"), grouped, "same", "copies", made.count()).select(
+        "doc_id", "group_id")
     lost = rows.where("doc_id is null").select("doc_id", F.col("doc_id").alias("group_id"))
     return known.unionByName(lost).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))

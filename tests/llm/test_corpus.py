@@ -3,6 +3,7 @@ with nulls, empty texts, ties, repeated rows and clashing column names."""
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import zlib
@@ -195,28 +196,61 @@ def test_near_copy_behind_more_alike_texts(spark):
     assert (got[100], got[101]) == (100, 100)
 
 
+def test_repeated_words_leave_others_as_they_are():
+    once, twice = (near_dedup.kmers(near_dedup.word_hashes(t), 1) for t in ("a b c", "a b c a a"))
+    assert once.tolist() == twice[:3].tolist() and len(set(twice.tolist())) == 5
+
+
 def test_short_near_copies_share_a_sketch():
     for n in range(1000):
         short = " ".join(f"w{n}x{at}" for at in range(8))
-        a, b = (near_dedup.sketches(near_dedup.kmers(near_dedup.word_hashes(t))) for t in (short, short + " more"))
+        a, b = (near_dedup.sketches(near_dedup.word_hashes(t)) for t in (short, short + " more"))
         assert np.intersect1d(a, b).size
 
 
-def test_edit_distance_within_band():
-    def full(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
-            row = new
-        return row[-1]
+def test_near_duplicates_against_alignment_of_all_pairs(spark):
+    """Made-up texts with 1 to 15% of their words changed, dropped or added."""
+    random = np.random.default_rng(7)
+    texts = []
+    for n in range(60):
+        words = [f"w{w}" for w in random.integers(0, 5000, random.integers(20, 140))]
+        texts.append(words)
+        for share in random.uniform(0.01, 0.15, 2):
+            other = []
+            for word in words:
+                edit = random.integers(0, 3) if random.random() < share else 3
+                other += [["new"], [], [word, "new"], [word]][edit]
+            texts.append(other)
+    linked = set()
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        longer = max(len(texts[a]), len(texts[b]))
+        if len(set(texts[a]) & set(texts[b])) > longer / 2 and edit_distance(texts[a], texts[b]) <= 0.2 * longer:
+            linked.add((a, b))
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    group = dict(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", "group_id").collect())
+    assert len(linked) > 100
+    assert sum(group[a] == group[b] for a, b in linked) >= 0.95 * len(linked)
+    known = {b: a for a, b in sorted(linked, reverse=True)}
+    assert all(n == g or n in known for n, g in group.items())
 
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_edit_distance_within_band():
     random = np.random.default_rng(1)
     for _ in range(500):
         a, b = (bytes(random.integers(0, 3, random.integers(0, 12)).astype("u1")) for _ in "ab")
-        assert near_dedup.edits_within(a, b, 12, width=1) == full(a, b)
-        assert (near_dedup.edits_within(a, b, 2, width=1) is None) == (full(a, b) > 2)
+        assert near_dedup.edits_within(a, b, 12) == edit_distance(a, b)
+        assert (near_dedup.edits_within(a, b, 2) is None) == (edit_distance(a, b) > 2)
 
 
 def test_components_of_a_chain(spark):
