@@ -217,6 +217,21 @@ def period_bars(spark: SparkSession, root: str, period: str = "week") -> DataFra
     return analysis.period_bars(silver_from_feed(spark, root), period)
 
 
+def benchmark_report(spark: SparkSession, root: str, benchmark: str = "ZQZV") -> DataFrame:
+    """How closely and how strongly every ticker's daily returns follow a benchmark ticker's."""
+    return analysis.benchmark_report(gold_from_feed(spark, root), benchmark)
+
+
+def rotation_backtest(spark: SparkSession, root: str, picks: int = 3) -> DataFrame:
+    """What holding last month's strongest tracked tickers would have earned each month."""
+    return analysis.rotation_backtest(gold_from_feed(spark, root), tables.symbols(spark, root), picks)
+
+
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each clean bar with the days on which it held, stored as a table."""
+    return stage(analysis.bar_versions(tables.bar_feed(spark, root)), "bar-versions")
+
+
 # -- Data-quality and delivery reports --------------------------------------------------
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:
@@ -246,6 +261,12 @@ def missing_bars(spark: SparkSession, root: str) -> DataFrame:
     return reports.missing_bars(silver_from_feed(spark, root), tables.market_days(spark, root))
 
 
+def universe_coverage(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    """Tracked tickers' bars against the trading days since their listing: absent, stale or with holes."""
+    return reports.universe_coverage(silver_from_feed(spark, root), tables.symbols(spark, root),
+                                     tables.market_days(spark, root), today)
+
+
 # -- Serving table -------------------------------------------------------------------
 
 def serving_schema(spark: SparkSession, root: str) -> DataFrame:

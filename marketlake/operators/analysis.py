@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.indicators import pct_change
 from marketlake.functions.util import finite_or_null
 from marketlake.operators.kpis import running_window, series_window
+from marketlake.operators.quality import is_valid, typed_columns, winner_order
+from marketlake.operators.reports import run_date
 from marketlake.operators.vendor import universe
 
 PERIODS = ("week", "month", "quarter", "year")
@@ -136,3 +138,81 @@ def period_bars(silver: DataFrame, period: str = "week") -> DataFrame:
         F.sum(F.col("volume").cast("decimal(28,0)")).alias("volume"), F.count(F.lit(1)).alias("bars"))
     before = F.lag("close").over(Window.partitionBy("ticker").orderBy("period_start"))
     return rolled.withColumn("return_pct", pct_change(F.col("close"), before))
+
+
+def benchmark_report(gold: DataFrame, benchmark: str = "ZQZV") -> DataFrame:
+    """How every other ticker's daily returns follow those of `benchmark`, over the dates both have.
+
+    `beta` is the slope against the benchmark's returns. `relative_growth` is the growth of the
+    ticker's close from the first to the last shared date over that of the benchmark's.
+    """
+    returns = gold.where("daily_return_pct is not null").select(
+        "ticker", "date", F.struct("date", "close").alias("bar"), F.col("daily_return_pct").alias("pct"))
+    market = returns.where(F.col("ticker") == benchmark).select(
+        "date", F.col("bar").alias("market_bar"), F.col("pct").alias("market_pct"))
+    # The benchmark has one row per date at most, so it is as small as the calendar.
+    shared = returns.where(F.col("ticker") != benchmark).join(F.broadcast(market), "date")
+    growth = lambda bar: F.max(bar)["close"] / F.min(bar)["close"]
+    varies = lambda c: F.min(c) < F.max(c)
+    together = F.covar_pop("pct", "market_pct")
+    correlation = finite_or_null(F.try_divide(together, F.stddev_pop("pct") * F.stddev_pop("market_pct")))
+    clipped = F.when(correlation.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)))
+    slope = F.when(varies("pct"), finite_or_null(F.try_divide(together, F.var_pop("market_pct")))).otherwise(0.0)
+    return shared.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("days"), F.when(varies("market_pct"), slope).alias("beta"),
+        F.when(varies("market_pct") & varies("pct"), clipped).alias("correlation"),
+        finite_or_null(F.try_divide(growth("bar"), growth("market_bar"))).alias("relative_growth"))
+
+
+def rotation_backtest(gold: DataFrame, symbols: DataFrame, picks: int = 3) -> DataFrame:
+    """What holding the `picks` strongest tracked tickers would have earned each month, against all.
+
+    Tickers are ranked by their 30-row return on the last date before the month, and bought at that
+    date's close. One that has no bar in the month keeps its value.
+    """
+    if picks < 1:
+        raise ValueError(f"picks must be positive, got {picks}")
+    bars = _finite_closes(gold).join(universe(symbols), "ticker", "left_semi").select(
+        F.trunc("date", "month").alias("month"), "ticker", "date", "close", "monthly_return_pct")
+    # One row per calendar month, so one task can order them all.
+    months = bars.groupBy("month").agg(F.max("date").alias("date")).select(
+        F.lead("month").over(Window.orderBy("month")).alias("next"), "date").where("next is not null")
+    sold = bars.groupBy("month", "ticker").agg(F.max(F.struct("date", "close"))["close"].alias("sold"))
+    growths = (bars.where("monthly_return_pct is not null").drop("month").join(F.broadcast(months), "date")
+               .withColumnRenamed("next", "month").join(sold, ["month", "ticker"], "left")
+               .select("month", "ticker", "monthly_return_pct",
+                       F.coalesce(F.col("sold") / F.col("close"), F.lit(1.0)).alias("growth")))
+    place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("monthly_return_pct"), "ticker"))
+    held = growths.withColumn("place", place).where(F.col("place") <= picks).groupBy("month").agg(
+        F.sort_array(F.collect_list(F.struct("place", "ticker")))["ticker"].alias("held"),
+        finite_or_null(F.avg("growth")).alias("held_growth"))
+    everything = growths.groupBy("month").agg(
+        F.count(F.lit(1)).alias("candidates"), finite_or_null(F.avg("growth")).alias("all_growth"))
+    return (months.select(F.col("next").alias("month")).join(everything, "month", "left").join(held, "month", "left")
+            .select("month", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"),
+                    F.coalesce("held", F.array().cast("array<string>")).alias("held"), "held_growth", "all_growth"))
+
+
+def bar_versions(landed: DataFrame) -> DataFrame:
+    """Every version of each clean bar, from the run date that brought it up to the one that replaced it.
+
+    `valid_to` is null for the version that still holds. A copy that loses against the bar as it
+    stands, or repeats its values, starts no version. Copies of one run date are combined before the
+    shuffle, so a bar has one row per run date at most.
+    """
+    per_run = landed.select(run_date().alias("run"), *typed_columns()).where(
+        is_valid() & F.col("run").isNotNull()).groupBy("date", "ticker", "run").agg(F.max(winner_order()).alias("best"))
+    runs = Window.partitionBy("date", "ticker").orderBy("run")
+    so_far = F.max("best").over(runs.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    values = F.struct(*[F.col(f"best.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")])
+    standing = per_run.withColumn("best", so_far).select("date", "ticker", "run", values.alias("bar"))
+    starts = standing.withColumn("before", F.lag("bar").over(runs)).where(~F.col("bar").eqNullSafe(F.col("before")))
+    return starts.select("date", "ticker", "bar.*", F.col("run").alias("valid_from"),
+                         F.lead("run").over(runs).alias("valid_to"))
+
+
+def silver_as_of(versions: DataFrame, day) -> DataFrame:
+    """The clean bars as they stood at the end of `day`, from `bar_versions`."""
+    day = F.lit(day).cast("date")
+    return versions.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).drop(
+        "valid_from", "valid_to")

@@ -100,3 +100,51 @@ GAP_BACKFILL_SQL = ("WITH stored AS (WITH " + SILVER_SQL + f' SELECT "date", tic
       '2026-01-31T18:00:00', strftime(v.day, '%Y'), strftime(v.day, '%m'), strftime(v.day, '%d')
     FROM fetched v WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.ticker = v.symbol AND s."date" = v.day)""")
                     + "\nSELECT * FROM gold")
+
+BENCHMARK_REPORT_SQL = "WITH " + GOLD_SQL + """,
+r AS (SELECT ticker, "date", "close" AS c, daily_return_pct AS p FROM gold WHERE daily_return_pct IS NOT NULL),
+both_returns AS (SELECT r.*, m.c AS mc, m.p AS mp FROM r JOIN r m ON r."date" = m."date" AND m.ticker = 'ZQZV'
+                 WHERE r.ticker <> 'ZQZV')
+SELECT ticker, count(*) AS days,
+  CASE WHEN min(mp) < max(mp) THEN CASE WHEN min(p) < max(p) THEN covar_pop(p, mp) / var_pop(mp) ELSE 0 END END AS beta,
+  CASE WHEN min(mp) < max(mp) AND min(p) < max(p) THEN corr(p, mp) END AS correlation,
+  (arg_max(c, "date") / arg_min(c, "date")) / (arg_max(mc, "date") / arg_min(mc, "date")) AS relative_growth
+FROM both_returns GROUP BY ticker"""
+
+ROTATION_BACKTEST_SQL = "WITH " + GOLD_SQL + """,
+t AS (SELECT *, date_trunc('month', "date")::DATE AS m FROM gold
+      WHERE isfinite("close") AND ticker IN (SELECT ticker FROM symbols WHERE in_universe)),
+months AS (SELECT a.m, (SELECT max("date") FROM t WHERE "date" < a.m) AS ranked_on FROM (SELECT DISTINCT m FROM t) a),
+c AS (SELECT months.m, t.ticker, t.monthly_return_pct AS pct, coalesce((SELECT arg_max(u."close", u."date") FROM t u
+        WHERE u.ticker = t.ticker AND u.m = months.m) / t."close", 1) AS growth
+      FROM months JOIN t ON t."date" = ranked_on WHERE t.monthly_return_pct IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY pct DESC, ticker) AS place FROM c)
+SELECT months.m AS "month", count(ticker) AS candidates,
+  coalesce(list(ticker ORDER BY place) FILTER (WHERE place <= 3), []) AS held,
+  avg(growth) FILTER (WHERE place <= 3) AS held_growth, avg(growth) AS all_growth
+FROM months LEFT JOIN placed USING (m) WHERE ranked_on IS NOT NULL GROUP BY months.m"""
+
+#: The bar that stands after each run date, as the best of all copies landed until then.
+BAR_VERSIONS_SQL = "WITH " + SILVER_SQL + """,
+numbered AS (SELECT *, TRY_CAST("year" || '-' || "month" || '-' || "day" AS DATE) AS run, row_number() OVER (
+    PARTITION BY "date", ticker ORDER BY rn) AS place FROM ranked),
+runs AS (SELECT "date", ticker, run, min(min(place)) OVER (PARTITION BY "date", ticker ORDER BY run) AS place
+         FROM numbered WHERE run IS NOT NULL GROUP BY "date", ticker, run),
+standing AS (SELECT r.run, n."date", n.ticker, {'o': n."open", 'h': n."high", 'l': n."low", 'c': n."close", 'v': n.volume} AS bar
+             FROM runs r JOIN numbered n USING ("date", ticker, place)),
+starts AS (SELECT *, lag(bar) OVER (PARTITION BY "date", ticker ORDER BY run) AS old FROM standing
+           QUALIFY old IS DISTINCT FROM bar)
+SELECT "date", ticker, bar.o AS "open", bar.h AS "high", bar.l AS "low", bar.c AS "close", bar.v AS volume,
+  run AS valid_from, lead(run) OVER (PARTITION BY "date", ticker ORDER BY run) AS valid_to FROM starts"""
+
+UNIVERSE_COVERAGE_SQL = "WITH " + SILVER_SQL + """,
+tracked AS (SELECT ticker, listed_on, least(coalesce(delisted_on, DATE '2025-12-31'), DATE '2025-12-31') AS until
+            FROM symbols WHERE in_universe),
+due AS (SELECT t.ticker, m."day" FROM tracked t JOIN market_days m
+        ON m.session <> 'closed' AND m."day" BETWEEN t.listed_on AND t.until),
+bars AS (SELECT ticker, "date" FROM silver WHERE "date" <= DATE '2025-12-31'),
+lasts AS (SELECT ticker, max("date") AS last_bar FROM bars GROUP BY ticker)
+SELECT t.ticker, count(d."day") AS due_days, count(b."date") AS covered_days, l.last_bar,
+  count(d."day") FILTER (WHERE l.last_bar IS NULL OR d."day" > l.last_bar) AS days_behind
+FROM tracked t LEFT JOIN due d USING (ticker) LEFT JOIN lasts l USING (ticker)
+LEFT JOIN bars b ON b.ticker = t.ticker AND b."date" = d."day" GROUP BY t.ticker, l.last_bar"""

@@ -170,3 +170,28 @@ def missing_bars(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     exploded = gaps.select("ticker", F.explode(F.sequence("lo", "hi")).alias("ordinal"))
     return (exploded.join(ordinals, "ordinal", "inner")
             .select("ticker", F.col("missing_day").alias("date")))
+
+
+def universe_coverage(silver: DataFrame, symbols: DataFrame, calendar: DataFrame, today) -> DataFrame:
+    """Per tracked ticker, the trading days it should have a bar for, and how many it has.
+
+    Due days run from its listing to its delisting or `today`. `days_behind` counts those after its
+    last bar: all of them if it never had one. The trading days are one array, as long as the
+    calendar, so no row per ticker and day is made.
+    """
+    today = F.lit(today).cast("date")
+    tracked = symbols.where("in_universe").select(
+        "ticker", "listed_on", F.least(F.coalesce("delisted_on", today), today).alias("until"))
+    open_days = trading_days(calendar).distinct()
+    bars = silver.where(F.col("date") <= today).select("ticker", "date").join(tracked, "ticker").join(
+        open_days.select(F.col("day").alias("date"), F.lit(True).alias("trades")), "date", "left")
+    had = bars.groupBy("ticker").agg(
+        F.count_if(F.col("trades") & F.col("date").between(F.col("listed_on"), F.col("until"))).alias("covered_days"),
+        F.max("date").alias("last_bar"))
+    days = open_days.agg(F.collect_list("day").alias("days")).scalar()
+    due = F.filter("days", lambda day: (day >= F.col("listed_on")) & (day <= F.col("until")))
+    behind = F.filter("due", lambda day: F.col("last_bar").isNull() | (day > F.col("last_bar")))
+    return tracked.join(had, "ticker", "left").withColumn("days", days).withColumn("due", due).select(
+        "ticker", F.size("due").cast("long").alias("due_days"),
+        F.coalesce("covered_days", F.lit(0).cast("long")).alias("covered_days"), "last_bar",
+        F.size(behind).cast("long").alias("days_behind"))

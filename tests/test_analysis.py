@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from marketlake.operators import analysis, kpis, serving
+from marketlake.operators import analysis, kpis, quality, reports, serving
 from marketlake.schemas import SERVING_SCHEMA, SILVER_SCHEMA
 
 INF, NAN = float("inf"), float("nan")
@@ -94,3 +94,56 @@ def test_snapshots_tell_added_removed_and_changed_keys(spark):
                    (day(5), "NEW"): ("added", []), (day(9), "NEW"): ("removed", [])}
     plan = serving.snapshot_diff(loads)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Join") <= 2  # one with the list of loads, none per load
+
+
+def test_benchmark_without_spread_gives_no_slope(spark):
+    returns = {"M": [1.0, 3.0, None, 5.0], "TWICE": [2.0, 6.0, 9.0, 10.0], "FLAT": [1.0, 1.0, 1.0, 1.0],
+               "ONE": [None, 4.0, 4.0, None], "NEVER": [None, None, 7.0, None]}
+    gold = spark.createDataFrame([(t, day(n), r, n + 1.0) for t, values in returns.items() for n, r in enumerate(values)],
+                                 "ticker string, date date, daily_return_pct double, close double")
+    got = by_ticker(analysis.benchmark_report(gold, "M"))
+    assert got["TWICE"][1:] == (3, pytest.approx(2.0), pytest.approx(1.0), 1.0)
+    assert got["FLAT"][1:] == (3, 0.0, None, 1.0) and got["ONE"][1:] == (1, None, None, 1.0)
+    assert "NEVER" not in got and "M" not in got
+    flat = by_ticker(analysis.benchmark_report(gold, "FLAT"))
+    assert flat["TWICE"].beta is None and flat["TWICE"].correlation is None
+    assert analysis.benchmark_report(gold, "missing").count() == 0
+
+
+def test_rotation_buys_the_strongest_of_the_month_before(spark):
+    jan, feb, april = dt.date(2024, 1, 31), dt.date(2024, 2, 20), dt.date(2024, 4, 2)
+    gold = spark.createDataFrame(
+        [("B", jan, 5.0, 10.0), ("A", jan, 5.0, 10.0), ("C", jan, 1.0, 10.0), ("NEW", jan, None, 1.0), ("OUT", jan, 9.0, 1.0),
+         ("A", feb, None, 20.0), ("C", feb, None, 5.0), ("A", april, 1.0, 1.0)],
+        "ticker string, date date, monthly_return_pct double, close double")
+    symbols = spark.createDataFrame([(t, t != "OUT") for t in ("A", "B", "C", "NEW", "OUT")], "ticker string, in_universe boolean")
+    got = sorted(map(tuple, analysis.rotation_backtest(gold, symbols, 2).collect()))
+    assert got == [(dt.date(2024, 2, 1), 3, ["A", "B"], 1.5, pytest.approx(3.5 / 3)), (dt.date(2024, 4, 1), 0, [], None, None)]
+
+
+def test_versions_give_back_every_earlier_state(spark):
+    """Made-up deliveries of one bar: a loser, a repeat, a correction and one that takes it back."""
+    landed = spark.createDataFrame(
+        [("2024-01-02", "A", close, "7", f"2024-01-{stamp}T00:00:00", "2024", "01", run) for close, stamp, run in [
+            ("1.0", "05", "03"), ("9.0", "04", "04"), ("1.0", "06", "05"), ("2.0", "07", "06"), ("0", "09", "07"), ("1.0", "08", "08")]]
+        + [("2024-01-02", "A", "5.0", "7", "2024-01-30T00:00:00", "2024", "13", "77")],
+        "date string, ticker string, close string, volume string, ingest_ts string, year string, month string, day string"
+    ).selectExpr("*", "close AS open", "'NaN' AS high", "CAST(null AS string) AS low")
+    versions = analysis.bar_versions(landed)
+    spans = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.close) for r in versions.collect())
+    assert spans == [(3, 6, 1.0), (6, 8, 2.0), (8, None, 1.0)]
+    for run in range(2, 10):
+        want = quality.clean_bars(landed.where(f"month = '01' and int(day) <= {run}")).drop("ingest_ts")
+        got = analysis.silver_as_of(versions, dt.date(2024, 1, run)).select(*want.columns)
+        assert list(map(str, got.collect())) == list(map(str, want.collect()))
+
+
+def test_coverage_counts_due_days_from_listing_to_delisting(spark):
+    bars = silver(spark, {"HOLES": [1.0, None, 1.0, None, None, None], "EARLY": [1.0]})
+    calendar = spark.createDataFrame([(day(n), "closed" if n == 3 else "full") for n in range(8)], "day date, session string")
+    symbols = spark.createDataFrame(
+        [("HOLES", day(0), None, True), ("EARLY", day(1), day(2), True), ("NEVER", day(4), None, True),
+         ("LATER", day(9), None, True), ("OUT", day(0), None, False)],
+        "ticker string, listed_on date, delisted_on date, in_universe boolean")
+    got = {r.ticker: tuple(r)[1:] for r in reports.universe_coverage(bars, symbols, calendar, day(5)).collect()}
+    assert got == {"HOLES": (5, 2, day(2), 2), "EARLY": (2, 0, day(0), 2), "NEVER": (2, 0, None, 2), "LATER": (0, 0, None, 0)}

@@ -62,7 +62,8 @@ def _nearly(rows):
 
 
 @pytest.mark.parametrize("name", ["risk_report", "signal_backtest", "sector_correlation", "period_bars",
-                                  "serving_snapshot_diff", "restate_prices", "gap_backfill"])
+                                  "serving_snapshot_diff", "restate_prices", "gap_backfill", "benchmark_report",
+                                  "rotation_backtest", "bar_versions", "universe_coverage"])
 def test_analysis_and_repairs_match_reference(spark, odd_dir, name):
     got = rows_of(getattr(jobs, name)(spark, odd_dir))
     want = duck_rows(odd_dir, getattr(analysis_sql, name.upper() + "_SQL"))
