@@ -58,15 +58,18 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
         "row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
 
 
-def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words a mix of all sources takes from each document; documents that are labelled
-    as good are drawn twice as readily as unlabelled ones, and bad ones half as readily."""
-    quality = read_table(spark, tables, "labels").groupBy("doc_id").agg(
-        F.max("quality").alias("quality"))
-    sizes = read_table(spark, tables, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    docs = sizes.join(quality, "doc_id", "left").withColumn(
+def words_and_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, source, size in words and quality weight of `docs`: documents labelled as good are
+    drawn twice as readily as unlabelled ones, and bad ones half as readily."""
+    quality = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return sizes.join(quality, "doc_id", "left").withColumn(
         "weight", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    docs = words_and_weights(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
     return mixing.mix_plan(docs).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
