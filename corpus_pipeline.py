@@ -9,6 +9,9 @@ as the next one's documents. All but the last return the columns of `documents`.
     copies      keeps one of each group of near-duplicate documents
     mixture     takes each source as often as its weight in the training mix asks for
     pieces      adds the SentencePiece ids of each document
+
+Every stage takes null and empty texts as texts without words, and passes on null values, columns of
+its own names and empty tables. Rows that share a doc_id are one document to `copies` and `mixture`.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import exact_dedup, mixing, near_dedup, pieces, quality
-from marketlake.llm.queries import LEAST_QUALITY, held_out, tokenizer_file
+from marketlake.llm.queries import LEAST_QUALITY, held_out, tokenizer_file, words_and_weights
 from marketlake.sources.storage import stage
 from marketlake.sources.tables import read_table
 
@@ -25,8 +28,9 @@ from marketlake.sources.tables import read_table
 def reject_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose quality score is high enough."""
     model = quality.train(docs, read_table(spark, tables, "labels").where(~held_out()))
-    scored = quality.score_quality(docs, model)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = quality.score_quality(docs.withColumnRenamed("score", "own_score"), model)
+    return scored.where(F.col("score") >= LEAST_QUALITY).drop("score").withColumnRenamed(
+        "own_score", "score").select(*docs.columns)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,12 +46,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or more."""
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
-                        F.lit(1.0).alias("weight"))
-    plan = mixing.mix_plan(sizes).where("copies > 0").select(
-        "doc_id", "copies").distinct()
-    return docs.join(plan, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    plan = mixing.mix_plan(words_and_weights(docs, read_table(spark, tables, "labels"))).where(
+        "copies > 0").select(F.col("doc_id").alias("planned"), "copies").distinct()
+    copies = plan.select("planned", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.select(F.struct("*").alias("row")).join(
+        copies, F.col("row.doc_id").eqNullSafe(F.col("planned"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
