@@ -10,9 +10,12 @@ Descending sorts put nulls first, as the serving database does.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from marketlake.functions.indicators import rounded_mean, volume_ratio
 
@@ -160,15 +163,29 @@ def universe_latest_prices(gold: DataFrame, symbols: DataFrame) -> DataFrame:
 def return_matrix(gold: DataFrame, today=DEFAULT_TODAY, tickers=None) -> DataFrame:
     """Heatmap grid: one row per date, one column per ticker holding the daily return.
 
-    Column names are the tickers. Pass `tickers` to fix the columns (and skip the
-    distinct-ticker pass Spark otherwise runs to find them); the pivot aggregates
-    map-side, so each date's row is assembled from partial results.
+    Column names are the tickers, in order; there may be tens of thousands of them. Pass `tickers`
+    to fix the columns and skip the pass that finds them. Each date's cells are collected and laid
+    out once, so the cost grows with the cells. Spark's pivot visits every column for every cell.
     """
-    recent = trailing(gold, today, days=30).select("date", "ticker", "daily_return_pct")
-    grouped = recent.groupBy("date")
-    pivoted = (grouped.pivot("ticker", list(tickers)) if tickers is not None
-               else grouped.pivot("ticker"))
-    return pivoted.agg(F.max("daily_return_pct")).orderBy("date")
+    recent = trailing(gold, today, days=30)
+    cells = recent.groupBy("date", "ticker").agg(F.max("daily_return_pct").alias("value"))
+    if tickers is None:
+        tickers = [r["ticker"] for r in recent.select("ticker").distinct().orderBy("ticker").collect()]
+    tickers = list(tickers)
+    value = cells.schema["value"].dataType
+    schema = StructType([cells.schema["date"], *[StructField(str(t), value) for t in tickers]])
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [dict(zip(row["ticker"], row["value"])) for row in batch.select(["ticker", "value"]).to_pylist()]
+            kind = batch.schema.field("value").type.value_type
+            yield pa.RecordBatch.from_arrays(
+                [batch["date"], *[pa.array([row.get(t) for row in rows], kind) for t in tickers]],
+                ["date", *map(str, tickers)])
+
+    dates = cells.groupBy("date").agg(F.collect_list(F.struct("ticker", "value")).alias("cells")).select(
+        "date", F.col("cells.ticker").alias("ticker"), F.col("cells.value").alias("value"))
+    return dates.orderBy("date").mapInArrow(lay_out, schema)
 
 
 def dashboard_slice(gold: DataFrame, today=DEFAULT_TODAY) -> DataFrame:

@@ -77,6 +77,17 @@ def test_signal_splits_and_matrix(spark):
     assert m.columns == ["date", "A", "B", "C"] and m.count() == 2
 
 
+def test_matrix_of_more_tickers_than_a_pivot_takes(spark):
+    spark.conf.set("spark.sql.pivotMaxValues", 2)
+    try:
+        g = gold(spark, [dict(ticker=t, daily_return_pct=v) for t, v in (("B", 1.5), ("A", None), ("C", -2.0))]
+                 + [dict(ticker="B", daily_return_pct=3.0, date=TODAY - dt.timedelta(days=1))])
+        rows = [tuple(r) for r in dash.return_matrix(g, TODAY).collect()]
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
+    assert rows == [(TODAY - dt.timedelta(days=1), None, 3.0, None), (TODAY, None, 1.5, -2.0)]
+
+
 def test_empty_period_gives_empty_results(spark):
     g = gold(spark, [dict(ticker="A"), dict(ticker="B")])
     later = TODAY + dt.timedelta(days=400)
