@@ -7,13 +7,15 @@ window stage over `partitionBy("ticker").orderBy("date")`: one shuffle, one sort
 Trailing means do not use sliding frames, which Spark re-aggregates for every row
 (cost rows x frame width). Instead each series carries running sums and counts
 (incremental, constant work per row) and a frame of `n` rows is the running value
-minus its value `n` rows back. Sums are exact integers, so the means are exact.
+minus the one that ends `n` rows back. Sums are exact integers, so the means are exact.
+Only closes too large for that are listed, and added up where a frame holds one.
 A ticker's series holds at most one bar per date, so no window partition can grow
 beyond the length of the calendar, whatever the number of landed copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +34,7 @@ def running_window() -> Window:
     """From a ticker's first bar up to the current one."""
     return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-_PRICE_SUM = "_price_units_sum"
-_PRICE_COUNT = "_price_units_count"
-_VOLUME_SUM = "_volume_sum"
-_ROW = "_row"
+_UNITS, _LARGE, _VOLUME, _ROW = "_price_units", "_large_price", "_volume_units", "_row"
 
 @dataclass
 class TrailingSpec:
@@ -56,60 +55,69 @@ def with_trailing(df: DataFrame, spec: TrailingSpec) -> DataFrame:
     columns plus one column per requested indicator.
     """
     base_cols = [F.col(c) for c in df.columns]
-    series, running = series_window(), running_window()
-    for name, periods in spec.returns.items():
-        _positive(periods, name)
-    for name, (rows, _) in spec.price_means.items():
-        _positive(rows, name)
-    for name, rows in spec.volume_means.items():
-        _positive(rows, name)
+    for name, n in [*spec.returns.items(), *[(k, rows) for k, (rows, _) in spec.price_means.items()],
+                    *spec.volume_means.items()]:
+        _positive(n, name)
+    price_frames = sorted({rows for rows, _ in spec.price_means.values()})
+    volume_frames = sorted(set(spec.volume_means.values()))
 
-    first: list[Column] = [F.lag("close", p).over(series).alias(f"_prev_{p}")
-                           for p in sorted(set(spec.returns.values()))]
-    # A running sum over only nulls is null, not 0 (a series may open with infinite
-    # closes), so empty sums are taken as 0 before lagged values are subtracted.
-    zero = F.lit(0).cast("decimal(38,0)")
+    values: list[Column] = []
+    if spec.price_means:
+        values += [price_units(F.col("close")).alias(_UNITS), large_price(F.col("close")).alias(_LARGE)]
+    if spec.volume_means:
+        values.append(F.col("volume").cast("decimal(20,0)").alias(_VOLUME))
+
+    series, running = series_window(), running_window()
+    totals = [F.lag("close", p).over(series).alias(f"_prev_{p}") for p in sorted(set(spec.returns.values()))]
     if spec.price_means:
-        units = price_units(F.col("close"))
-        first += [F.coalesce(F.sum(units).over(running), zero).alias(_PRICE_SUM),
-                  F.count(units).over(running).alias(_PRICE_COUNT)]
+        # Differences of running sums would lose small closes next to huge ones, so these are listed.
+        totals.append(F.collect_list(_LARGE).over(running).alias(f"{_LARGE}_list"))
+        totals += [total for column, count_only in ((_UNITS, False), (_LARGE, True))
+                   for total in _frame_totals(column, price_frames, count_only)]
     if spec.volume_means:
-        first += [F.coalesce(F.sum(F.col("volume").cast("decimal(20,0)")).over(running), zero)
-                  .alias(_VOLUME_SUM),
-                  F.row_number().over(series).alias(_ROW)]
-    staged = df.select(*base_cols, *first)
-
-    second: list[Column] = []
-    for rows in sorted({r for r, _ in spec.price_means.values()}):
-        second += [F.lag(_PRICE_SUM, rows, 0).over(series).alias(f"_price_sum_back_{rows}"),
-                   F.lag(_PRICE_COUNT, rows, 0).over(series).alias(f"_price_count_back_{rows}")]
-        # Differences of running sums would lose small closes next to huge ones.
-        frame, large = series.rowsBetween(1 - rows, Window.currentRow), large_price(F.col("close"))
-        second += [F.sum(large / F.lit(float(rows))).over(frame).alias(f"_large_part_{rows}"),
-                   F.count(large).over(frame).alias(f"_large_count_{rows}")]
-    for rows in sorted(set(spec.volume_means.values())):
-        second.append(F.lag(_VOLUME_SUM, rows, 0).over(series).alias(f"_volume_sum_back_{rows}"))
-    if second:
-        staged = staged.select("*", *second)
+        totals += [F.row_number().over(series).alias(_ROW), *_frame_totals(_VOLUME, volume_frames)]
+    staged = df.select(*base_cols, *values).select("*", *totals)
 
     out: list[Column] = []
     for name, periods in spec.returns.items():
         out.append(pct_change(F.col("close"), F.col(f"_prev_{periods}")).alias(name))
     for name, (rows, scale) in spec.price_means.items():
-        total = F.col(_PRICE_SUM) - F.col(f"_price_sum_back_{rows}")
-        count = F.col(_PRICE_COUNT) - F.col(f"_price_count_back_{rows}")
+        total, count = F.col(f"{_UNITS}_sum_{rows}"), F.col(f"{_UNITS}_count_{rows}")
         exact = rounded_mean(total, count, scale, unit_scale=PRICE_UNIT_SCALE)
         # Parts are divided before they are added, so that a sum of doubles can't overflow.
-        large, n_large = F.col(f"_large_part_{rows}"), F.col(f"_large_count_{rows}")
+        n_large = F.col(f"{_LARGE}_count_{rows}")
+        large = F.aggregate(_last_of(F.col(f"{_LARGE}_list"), n_large), F.lit(0.0), _add_part(rows))
         n = count + n_large
         rough = total.cast("double") / F.lit(10.0 ** PRICE_UNIT_SCALE) / n + large * (F.lit(float(rows)) / n)
         out.append(F.when(n_large > 0, F.round(rough, scale)).otherwise(exact).alias(name))
     for name, rows in spec.volume_means.items():
-        total = F.col(_VOLUME_SUM) - F.col(f"_volume_sum_back_{rows}")
         count = F.least(F.col(_ROW), F.lit(rows))
-        out.append(rounded_mean(total, count, 0, as_double=False).alias(name))
+        out.append(rounded_mean(F.col(f"{_VOLUME}_sum_{rows}"), count, 0, as_double=False).alias(name))
     return staged.select(*base_cols, *out)
 
+def _frame_totals(column: str, frames: list[int], count_only: bool = False) -> list[Column]:
+    """Sum and count of a decimal column over each row's last `rows` rows, for every frame length.
+
+    A sum over only nulls is null, not 0 (a series may open with infinite closes), so it is taken as 0.
+    """
+    zero = F.lit(0).cast("decimal(38,0)")
+    found = []
+    for rows in frames:
+        before = series_window().rowsBetween(Window.unboundedPreceding, -rows)
+        found.append((F.count(column).over(running_window()) - F.count(column).over(before))
+                     .alias(f"{column}_count_{rows}"))
+        if not count_only:
+            found.append((F.coalesce(F.sum(column).over(running_window()), zero)
+                          - F.coalesce(F.sum(column).over(before), zero)).alias(f"{column}_sum_{rows}"))
+    return found
+
+def _last_of(values: Column, n: Column) -> Column:
+    """The last `n` elements of an array."""
+    return F.slice(values, F.size(values) - n.cast("int") + 1, n.cast("int"))
+
+def _add_part(rows: int) -> Callable[[Column, Column], Column]:
+    return lambda total, value: total + value / F.lit(float(rows))
+
 def _positive(n: int, name: str) -> None:
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"{name}: frame length must be a positive integer, got {n!r}")

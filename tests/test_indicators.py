@@ -129,3 +129,16 @@ def test_series_opening_with_infinite_closes(spark):
     # Row 51's frame (rows 2..51) drops both infinite closes: the mean of 10..59.
     assert g[51]["ma_50"] == 34.5
     assert g[51]["ma_200"] == 34.5
+
+
+def test_one_pass_over_each_series(spark):
+    plan = kpis.compute_kpis(series(spark, [1, 2]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+    # Frames that start a fixed number of rows back are added up anew for every row.
+    assert "RowFrame, -49" not in plan and "RowFrame, -199" not in plan
+
+
+def test_large_closes_count_only_inside_their_frame(spark):
+    closes = [1e12, 3e12] + [10.0] * 60
+    m = kpis.moving_average_series(series(spark, closes), 4, 2).orderBy("date").collect()
+    assert [r["ma"] for r in m[:6]] == [1e12, 2e12, 1333333333336.67, 1000000000005.0, 750000000007.5, 10.0]
