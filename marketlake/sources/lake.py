@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SERVING_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
-from marketlake.sources.folders import add_folders, is_new, mounted_path
+from marketlake.sources.folders import add_folders, is_new, mounted_path, replace_folders
 
 
 @dataclass(frozen=True)
@@ -58,18 +58,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_silver(silver: DataFrame, root: str) -> None:
     """Write Silver bars, replacing only the bar-date partitions present in `silver`.
 
-    Rows are range-partitioned on (date, ticker) first: each task writes a contiguous
-    run of dates, so the number of files stays near the number of tasks instead of
-    tasks times dates, and large dates are split across several tasks. The task count
-    is the session's shuffle partition count, given explicitly so that adaptive
-    execution does not merge the write into a few tasks.
+    Rows are range-partitioned on date first: each task writes a contiguous run of dates, and
+    a date, which has one row per ticker, gets one file. The task count is the session's
+    shuffle partition count, given explicitly so that adaptive execution does not merge the
+    write into a few tasks. `silver` must not be read from `root`.
     """
     tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = silver.select(*SILVER_COLUMNS).repartitionByRange(tasks, "date", "ticker")
+    rows = silver.select(*SILVER_COLUMNS).repartitionByRange(tasks, "date").sortWithinPartitions("date", "ticker")
     mounted = mounted_path(silver.sparkSession, root)
     if mounted is not None and is_new(mounted):
-        add_folders(rows.sortWithinPartitions("date", "ticker"), mounted, ["date"], "parquet")
+        add_folders(rows, mounted, ["date"], "parquet")
         return
+    if mounted is not None:
+        rows = replace_folders(rows, mounted, ["date"], "parquet")
+        if rows is None:
+            return
     (rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -96,6 +99,10 @@ def write_gold(gold: DataFrame, root: str, mode: str = "replace", rows_per_file:
     if mounted is not None and (mode == "append" or mode == "replace" and is_new(mounted)):
         add_folders(rows, mounted, ["ticker"], "parquet", rows_per_file)
         return
+    if mounted is not None and mode == "tickers" and not rows_per_file:
+        rows = replace_folders(rows, mounted, ["ticker"], "parquet")
+        if rows is None:
+            return
     out = rows.write.partitionBy("ticker").option("maxRecordsPerFile", rows_per_file or 0)
     if mode == "replace":
         out.mode("overwrite").option("partitionOverwriteMode", "static").parquet(root)

@@ -8,8 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from marketlake.schemas import BRONZE_SCHEMA
-from marketlake.sources import bronze
+from marketlake.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_COLUMNS
+from marketlake.sources import bronze, lake
 from marketlake.sources.folders import add_folders, mounted_path
 from tests.helpers import rows_of, same_bag
 
@@ -55,6 +55,33 @@ def test_no_process_is_started_per_landed_folder(spark, monkeypatch):
     assert bronze.read_bronze(spark, root, [dt.date(2024, 1, 16), dt.date(2023, 1, 1)]).count() == 2
 
 
+def test_stored_folders_are_replaced_in_place(spark):
+    # Spark's writer, which starts processes, would give new names and add checksum files.
+    silver, gold = f"{tempfile.mkdtemp()}/silver", f"{tempfile.mkdtemp()}/gold"
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+
+    def typed(price: float, dates, columns):
+        rows = spark.createDataFrame([(d, t, price, 7) for d in dates for t in TICKERS], "date date, ticker string, close double, volume long")
+        return rows.select(*[c if c in rows.columns else F.lit(None).alias(c) for c in columns])
+
+    lake.write_silver(typed(1.0, days, SILVER_COLUMNS), silver)
+    lake.write_gold(typed(1.0, days, GOLD_COLUMNS), gold)
+    before = [{f for _, _, names in os.walk(root) for f in names} for root in (silver, gold)]
+    lake.write_silver(typed(2.0, days[:1], SILVER_COLUMNS), silver)
+    lake.write_gold(typed(2.0, days[:1], GOLD_COLUMNS).where("ticker <> '1'"), gold, mode="tickers")
+    assert [{f for _, _, names in os.walk(root) for f in names} for root in (silver, gold)] == before
+    assert same_bag(rows_of(lake.read_silver(spark, silver).select("date", "ticker", "close")),
+                    [(d, t, 2.0 if d == days[0] else 1.0) for d in days for t in TICKERS])
+    assert same_bag(rows_of(lake.read_gold(spark, gold).select("date", "ticker", "close")),
+                    [(days[0], t, 2.0) for t in TICKERS if t != "1"] + [(d, "1", 1.0) for d in days])
+
+    # A ticker with several files gets one again, and the others keep theirs.
+    lake.write_gold(typed(3.0, days[1:2], GOLD_COLUMNS).where("ticker = 'AAA'"), gold, mode="append")
+    lake.write_gold(typed(4.0, days[:1], GOLD_COLUMNS).where("ticker in ('AAA', '')"), gold, mode="tickers")
+    assert same_bag(rows_of(lake.read_gold(spark, gold).select("date", "ticker", "close")),
+                    [(days[0], t, 4.0 if t in ("AAA", "") else 2.0) for t in TICKERS if t != "1"] + [(d, "1", 1.0) for d in days])
+
+
 def test_other_file_systems_are_left_to_spark(spark):
     assert mounted_path(spark, "/data/x y") == mounted_path(spark, "file:///data/x y") == "/data/x y"
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", f"file://{tempfile.mkdtemp()}")
