@@ -1,4 +1,4 @@
-"""How many files a Gold write leaves per ticker."""
+"""How many files a Gold write leaves per ticker, and what it shuffles."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from marketlake.plans import build
+from marketlake.schemas import SILVER_SCHEMA
 from marketlake.sources import lake as lake_io
 
 
@@ -18,3 +20,16 @@ def test_rows_per_file(spark):
     lake_io.write_gold(gold, root, mode="append", rows_per_file=2)
     assert len(os.listdir(f"{root}/ticker=A")) == 3
     assert lake_io.read_gold(spark, root).count() == 5
+
+
+def test_building_gold_shuffles_the_bars_once(spark, monkeypatch):
+    # The shuffle for the indicators also gives each ticker's file to one task.
+    silver = spark.createDataFrame([(dt.date(2024, 1, d), t, 1.0, 1.0, 1.0, float(d), 7, "") for d in (1, 2, 3) for t in "ABC"],
+                                   SILVER_SCHEMA)
+    written = []
+    monkeypatch.setattr(lake_io, "mounted_path", lambda *_: "/new")
+    monkeypatch.setattr(lake_io, "is_new", lambda _: True)
+    monkeypatch.setattr(lake_io, "add_folders", lambda rows, *_: written.append(rows))
+    build.store_kpis(silver, "/new")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticker") == 1 == plan.count("Exchange ")
