@@ -41,18 +41,29 @@ def range_pct(high, low, scale: int = 4) -> Column:
     return pct_change(high, low, scale)
 
 
-def price_units(close) -> Column:
-    """A finite close as an exact integer count of 1e-18 units (decimal(38,0)).
+def price_parts(close) -> list[Column]:
+    """A finite close as three longs: whole units of currency, then the first and the last nine decimal places.
 
-    NaN, infinities and closes of 1e10 or more give null; `large_price` has the last.
+    Each part's sum over any series of daily closes fits a long. NaN, infinities and closes of 1e10 or
+    more give nulls; `large_price` has the last.
     """
     dec = as_column(close).try_cast(PRICE_UNIT_TYPE)
-    return (dec * F.lit(Decimal(10) ** PRICE_UNIT_SCALE)).cast("decimal(38,0)")
+    whole = dec.cast("bigint")
+    places = ((dec - whole.cast("decimal(10,0)")) * F.lit(Decimal(10) ** PRICE_UNIT_SCALE)).cast("bigint")
+    return [whole, _integral_divide(places, F.lit(10 ** 9)), places % F.lit(10 ** 9)]
+
+
+def price_total(parts: list[Column]) -> Column:
+    """Summed `price_parts` as one exact count of 1e-18 units."""
+    whole, nano, atto = [part.cast("decimal(19,0)") for part in parts]
+    nine = F.lit(Decimal(10) ** 9)
+    return ((whole * nine + nano).cast("decimal(29,0)") * nine + atto).cast("decimal(38,0)")
 
 
 def large_price(close) -> Column:
-    """A finite close that `price_units` has no room for, else null."""
-    return F.when(price_units(close).isNull(), finite_or_null(as_column(close)))
+    """A finite close that `price_parts` has no room for, else null."""
+    c = as_column(close)
+    return F.when(c.try_cast(PRICE_UNIT_TYPE).isNull(), finite_or_null(c))
 
 
 def rounded_mean(total, count, scale: int, unit_scale: int = 0, as_double: bool = True) -> Column:
@@ -74,8 +85,24 @@ def rounded_mean(total, count, scale: int, unit_scale: int = 0, as_double: bool
     return scaled / F.lit(float(10 ** scale))
 
 
+def rounded_price_mean(parts: list[Column], count: Column, scale: int, rows: int) -> Column:
+    """`rounded_mean` of up to `rows` closes, from the sums of their `price_parts`.
+
+    With up to 3 places, whole ten-thousandths decide the rounding (what is left is less than one, and
+    the ties lie on whole ones), and those of up to 10,000 closes fit a long.
+    """
+    if not 0 <= scale <= 3 or rows > 10_000:
+        return rounded_mean(price_total(parts), count, scale, unit_scale=PRICE_UNIT_SCALE)
+    whole, nano, atto = parts
+    nanos = nano + _integral_divide(atto, F.lit(10 ** 9))
+    total = whole * F.lit(10 ** 4) + _integral_divide(nanos, F.lit(10 ** 5))
+    step = 10 ** (4 - scale)
+    scaled = _integral_divide(total + count * F.lit(step // 2), count * F.lit(step))
+    return F.when(count > 0, scaled / F.lit(float(10 ** scale)))
+
+
 def _integral_divide(a: Column, b: Column) -> Column:
-    """Exact integer division of two decimals (SQL `a div b`), as a long."""
+    """Exact integer division (SQL `a div b`), as a long."""
     return F.call_function("div", a, b)
 
 

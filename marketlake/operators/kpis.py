@@ -7,7 +7,8 @@ window stage over `partitionBy("ticker").orderBy("date")`: one shuffle, one sort
 Trailing means do not use sliding frames, which Spark re-aggregates for every row
 (cost rows x frame width). Instead each series carries running sums and counts
 (incremental, constant work per row) and a frame of `n` rows is the running value
-minus the one that ends `n` rows back. Sums are exact integers, so the means are exact.
+minus the one that ends `n` rows back. Sums are exact integers, so the means are exact; a
+price is summed in three parts, since 64-bit sums cost far less than decimal ones.
 Only closes too large for that are listed, and added up where a frame holds one.
 A ticker's series holds at most one bar per date, so no window partition can grow
 beyond the length of the calendar, whatever the number of landed copies.
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.indicators import (
-    PRICE_UNIT_SCALE, large_price, pct_change, price_units, range_pct, rounded_mean, trend_signal, volume_spike,
+    PRICE_UNIT_SCALE, large_price, pct_change, price_parts, price_total, range_pct, rounded_mean, rounded_price_mean,
+    trend_signal, volume_spike,
 )
 from marketlake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -34,7 +36,8 @@ def running_window() -> Window:
     """From a ticker's first bar up to the current one."""
     return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-_UNITS, _LARGE, _VOLUME, _ROW = "_price_units", "_large_price", "_volume_units", "_row"
+_PARTS, _LARGE = ("_price_whole", "_price_nano", "_price_atto"), "_large_price"
+_VOLUME, _ROW = "_volume_units", "_row"
 
 @dataclass
 class TrailingSpec:
@@ -63,53 +66,60 @@ def with_trailing(df: DataFrame, spec: TrailingSpec) -> DataFrame:
 
     values: list[Column] = []
     if spec.price_means:
-        values += [price_units(F.col("close")).alias(_UNITS), large_price(F.col("close")).alias(_LARGE)]
+        values += [part.alias(name) for name, part in zip(_PARTS, price_parts("close"))]
+        values.append(large_price("close").alias(_LARGE))
     if spec.volume_means:
         values.append(F.col("volume").cast("decimal(20,0)").alias(_VOLUME))
 
     series, running = series_window(), running_window()
     totals = [F.lag("close", p).over(series).alias(f"_prev_{p}") for p in sorted(set(spec.returns.values()))]
+    counts: list[tuple[str, list[int]]] = []
+    sums: list[tuple[str, list[int]]] = []
     if spec.price_means:
         # Differences of running sums would lose small closes next to huge ones, so these are listed.
         totals.append(F.collect_list(_LARGE).over(running).alias(f"{_LARGE}_list"))
-        totals += [total for column, count_only in ((_UNITS, False), (_LARGE, True))
-                   for total in _frame_totals(column, price_frames, count_only)]
+        counts += [(column, price_frames) for column in (_PARTS[0], _LARGE)]
+        sums += [(column, price_frames) for column in _PARTS]
     if spec.volume_means:
-        totals += [F.row_number().over(series).alias(_ROW), *_frame_totals(_VOLUME, volume_frames)]
-    staged = df.select(*base_cols, *values).select("*", *totals)
+        totals.append(F.row_number().over(series).alias(_ROW))
+        sums.append((_VOLUME, volume_frames))
+    totals += [total for kind, wanted in (("count", counts), ("sum", sums))
+               for column, frames in wanted for total in _running_totals(kind, column, frames)]
+    in_frames = [_frame_total(kind, column, rows) for kind, wanted in (("count", counts), ("sum", sums))
+                 for column, frames in wanted for rows in frames]
+    staged = df.select(*base_cols, *values).select("*", *totals).select("*", *in_frames)
 
     out: list[Column] = []
     for name, periods in spec.returns.items():
         out.append(pct_change(F.col("close"), F.col(f"_prev_{periods}")).alias(name))
     for name, (rows, scale) in spec.price_means.items():
-        total, count = F.col(f"{_UNITS}_sum_{rows}"), F.col(f"{_UNITS}_count_{rows}")
-        exact = rounded_mean(total, count, scale, unit_scale=PRICE_UNIT_SCALE)
+        parts, count = [F.col(f"{c}_sum_{rows}") for c in _PARTS], F.col(f"{_PARTS[0]}_count_{rows}")
+        exact = rounded_price_mean(parts, count, scale, rows)
         # Parts are divided before they are added, so that a sum of doubles can't overflow.
         n_large = F.col(f"{_LARGE}_count_{rows}")
         large = F.aggregate(_last_of(F.col(f"{_LARGE}_list"), n_large), F.lit(0.0), _add_part(rows))
         n = count + n_large
-        rough = total.cast("double") / F.lit(10.0 ** PRICE_UNIT_SCALE) / n + large * (F.lit(float(rows)) / n)
+        rough = price_total(parts).cast("double") / F.lit(10.0 ** PRICE_UNIT_SCALE) / n + large * (F.lit(float(rows)) / n)
         out.append(F.when(n_large > 0, F.round(rough, scale)).otherwise(exact).alias(name))
     for name, rows in spec.volume_means.items():
         count = F.least(F.col(_ROW), F.lit(rows))
         out.append(rounded_mean(F.col(f"{_VOLUME}_sum_{rows}"), count, 0, as_double=False).alias(name))
     return staged.select(*base_cols, *out)
 
-def _frame_totals(column: str, frames: list[int], count_only: bool = False) -> list[Column]:
-    """Sum and count of a decimal column over each row's last `rows` rows, for every frame length.
+def _running_totals(kind: str, column: str, frames: list[int]) -> list[Column]:
+    """Sum or count of a column up to each row, and up to the last row before each of its frames."""
+    total = {"sum": F.sum, "count": F.count}[kind](column)
+    ends = [series_window().rowsBetween(Window.unboundedPreceding, -rows) for rows in frames]
+    return [total.over(running_window()).alias(f"{column}_{kind}"),
+            *[total.over(end).alias(f"{column}_{kind}_before_{rows}") for rows, end in zip(frames, ends)]]
+
+def _frame_total(kind: str, column: str, rows: int) -> Column:
+    """Sum or count of a column over each row's last `rows` rows.
 
     A sum over only nulls is null, not 0 (a series may open with infinite closes), so it is taken as 0.
     """
-    zero = F.lit(0).cast("decimal(38,0)")
-    found = []
-    for rows in frames:
-        before = series_window().rowsBetween(Window.unboundedPreceding, -rows)
-        found.append((F.count(column).over(running_window()) - F.count(column).over(before))
-                     .alias(f"{column}_count_{rows}"))
-        if not count_only:
-            found.append((F.coalesce(F.sum(column).over(running_window()), zero)
-                          - F.coalesce(F.sum(column).over(before), zero)).alias(f"{column}_sum_{rows}"))
-    return found
+    until, before = F.col(f"{column}_{kind}"), F.col(f"{column}_{kind}_before_{rows}")
+    return (F.coalesce(until, F.lit(0)) - F.coalesce(before, F.lit(0))).alias(f"{column}_{kind}_{rows}")
 
 def _last_of(values: Column, n: Column) -> Column:
     """The last `n` elements of an array."""

@@ -55,6 +55,12 @@ def test_half_cent_tie_rounds_up(spark):
     assert g[1]["ma_50"] == 1.01
 
 
+def test_last_decimal_places_decide_a_tie(spark):
+    for closes, mean in (([0.01, 0.02], 0.02), ([0.01, 0.019999999999999997], 0.01),
+                         ([9999999999.99, 9999999999.98], 9999999999.99)):
+        assert gold_rows(spark, closes=closes)[1]["ma_50"] == mean
+
+
 def test_infinite_close_skipped_by_averages(spark):
     g = gold_rows(spark, closes=[10.0, float("inf"), 20.0])
     assert [r["ma_50"] for r in g] == [10.0, 10.0, 15.0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from marketlake import jobs
 from marketlake.operators import kpis, quality
@@ -37,3 +38,10 @@ def test_silver_cutoff_prunes_partitions(spark, odd_dir, tmp_path):
     lake_io.write_silver(jobs.silver_from_feed(spark, odd_dir), root)
     cut = kpis.history_until(lake_io.read_silver(spark, root), dt.date(2020, 1, 1))
     assert "PartitionFilters: [isnotnull(date" in plan_of(cut)
+
+
+def test_no_running_total_is_taken_twice(spark):
+    plan = plan_of(kpis.compute_kpis(lake_io.read_silver(spark, "/no-such-folder")))
+    window = next(line for line in plan.splitlines() if "Window [" in line)
+    totals = re.findall(r"((?:sum|count)\(\w+)#\d+L?\) windowspecdefinition\(.*?specifiedwindowframe\((.*?)\)\)", window)
+    assert len(totals) > 10 and len(set(totals)) == len(totals)
