@@ -216,7 +216,9 @@ class _ParquetFile(_File):
 
     def start(self, schema: pa.Schema) -> None:
         self.make_folder()
-        self.out = pq.ParquetWriter(self.part, schema)
+        # In files this small, dictionaries of numbers take longer to write and read than the numbers.
+        texts = [field.name for field in schema if pa.types.is_string(field.type)]
+        self.out = pq.ParquetWriter(self.part, schema, use_dictionary=texts, store_schema=False)
 
     def write(self, rows: pa.RecordBatch) -> None:
         self.out.write_batch(rows)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from marketlake.operators import kpis, quality
 from marketlake.plans import build, refine, runs
 from marketlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS
@@ -214,3 +216,13 @@ def test_repeated_backfill_takes_in_new_rows(spark):
     runs.backfill(spark, landed_rows(spark, [dict()]), lake, first, last, chunk="year")
     more = landed_rows(spark, [dict(), dict(ticker="BBB")])
     assert runs.backfill(spark, more, lake, first, last, chunk="year").count() == 2
+
+
+def test_numbers_in_small_files_have_no_dictionary(spark):
+    lake = lake_io.Lake.under(fresh_dir())
+    refine.refine(spark, landed_rows(spark, _bars(spark, 40, "AAA")), lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold)
+    file = next(f for f in os.scandir(f"{lake.gold}/ticker=AAA") if f.name.endswith(".parquet"))
+    group = pq.ParquetFile(file.path).metadata.row_group(0)
+    with_dictionary = [c.path_in_schema for c in map(group.column, range(group.num_columns)) if c.has_dictionary_page]
+    assert with_dictionary == ["ma_signal"]
