@@ -218,6 +218,20 @@ def test_repeated_backfill_takes_in_new_rows(spark):
     assert runs.backfill(spark, more, lake, first, last, chunk="year").count() == 2
 
 
+def test_refresh_stages_no_new_row_twice(spark, monkeypatch):
+    lake = lake_io.Lake.under(fresh_dir())
+    refine.refine(spark, landed_rows(spark, _bars(spark, 40, "AAA")), lake.silver)
+    build.build_gold(spark, lake.silver, lake.gold)
+    fix = landed_rows(spark, [dict(date="2023-01-05", close="500", ticker="AAA", ingest_ts="2024-02-01T18:00:00")])
+    report = refine.refine(spark, fix, lake.silver, track_changes=True)
+    staged = []
+    monkeypatch.setattr(build, "remove_own", lambda _, *paths: staged.extend(p for p in paths if p))
+    build.refresh_gold(spark, lake.silver, lake.gold, spark.read.parquet(report.changed_path))
+    dates = [r["date"] for p in staged if "date" in spark.read.parquet(p).columns
+             for r in spark.read.parquet(p).select("date").collect()]
+    assert len(dates) == len(set(dates)) == 40
+
+
 def test_numbers_in_small_files_have_no_dictionary(spark):
     lake = lake_io.Lake.under(fresh_dir())
     refine.refine(spark, landed_rows(spark, _bars(spark, 40, "AAA")), lake.silver)
